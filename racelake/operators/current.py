@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    df: DataFrame, key: str = "race_id", version: str = "file_date", distinct: bool = True
+    df: DataFrame,
+    key: str = "race_id",
+    version: str = "file_date",
+    distinct: bool = True,
+    keep_null_key: bool = False,
 ) -> DataFrame:
-    """Rows of the greatest ``version`` per ``key``; NULL keys are left out.
+    """Rows of the greatest ``version`` per ``key``; NULL keys are left out
+    unless ``keep_null_key``, in which case they form one group.
 
     One shuffle on ``key``: the max over the key's window and the de-duplication
     both run on that partitioning (the distinct groups on all columns, which
@@ -23,7 +28,7 @@ def latest_per_key(
     """
     w = Window.partitionBy(key)
     latest = (
-        df.where(F.col(key).isNotNull())
+        (df if keep_null_key else df.where(F.col(key).isNotNull()))
         .withColumn("__latest", F.max(version).over(w))
         .where(F.col(version) == F.col("__latest"))
         .drop("__latest")

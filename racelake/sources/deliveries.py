@@ -91,6 +91,19 @@ class Deliveries:
             df = df.withColumn("file_date", F.lit(file_date))
         return df
 
+    def results_batches(self, dates: list[str]) -> DataFrame:
+        """The results rows of several delivery dates, each row with its date.
+
+        One filtered scan of a results table, or one read per dated folder.
+        """
+        if self.layout == "tables":
+            return self.read("results").where(F.col("file_date").isin(list(dates)))
+        frames = [self.read("results", d) for d in dates]
+        combined = frames[0]
+        for frame in frames[1:]:
+            combined = combined.unionByName(frame)
+        return combined
+
     def batch_dates(self) -> list[str]:
         """Delivery dates of results, oldest first.
 

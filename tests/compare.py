@@ -6,7 +6,7 @@ import glob
 import math
 import os
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import duckdb
 import pandas as pd
@@ -25,11 +25,19 @@ def duck_query(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    """A comparable form: numbers rounded (integral floats as ints), dates and
+    times as ISO text of a naive UTC datetime."""
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, bool):
+        return v
+    if hasattr(v, "item") and not isinstance(v, (datetime, date)):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            return int(v)
         return round(v, digits)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
@@ -37,21 +45,21 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm(v.item(), digits)
-    if isinstance(v, (pd.Timestamp,)):
-        return str(v)
+    if isinstance(v, date):
+        return datetime(v.year, v.month, v.day).isoformat()
+    if isinstance(v, (int,)):
+        return v
     return v
 
 
 def rows_of(pdf: pd.DataFrame, columns: list[str], digits: int) -> Counter:
-    pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
+    pdf = pdf[columns].astype(object)
     return Counter(tuple(_norm(v, digits) for v in row) for row in pdf.itertuples(index=False))
 
 
 def spark_rows(df) -> pd.DataFrame:
     rows = df.collect()
-    return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
+    return pd.DataFrame([list(r) for r in rows], columns=df.columns, dtype=object)
 
 
 def assert_same(spark_df, expected: pd.DataFrame, ignore: tuple[str, ...] = (), digits: int = 6):
