@@ -17,6 +17,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PROCESSED = "processed"
 PRESENTATION = "presentation"
@@ -122,3 +123,40 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     output file is what the charting tools outside the cluster expect.
     """
     df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+
+
+def replace_by_key(
+    spark: SparkSession, target: str, rows: DataFrame, key: str, buckets: int = 64, keep_old: bool = False
+) -> None:
+    """Make ``rows`` the rows of their keys in a table partitioned by key bucket.
+
+    Only buckets holding a key of ``rows`` are read and rewritten (dynamic
+    partition overwrite). Old rows of those keys are dropped unless
+    ``keep_old`` (then old and new rows are both kept, de-duplicated). The
+    merged buckets are checkpointed before the write, so the write never reads
+    the folder it replaces, and a repeated call with the same rows leaves the
+    same table.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("bucket")
+    incoming = rows.select(*rows.columns, bucket)
+    if path_exists(spark, target):
+        touched = incoming.select("bucket").distinct()
+        existing = spark.read.parquet(target).join(touched, "bucket", "left_semi").select(*incoming.columns)
+        if keep_old:
+            merged = existing.unionByName(incoming).distinct()
+        else:
+            merged = existing.join(incoming.select(key).distinct(), key, "left_anti").unionByName(incoming)
+    else:
+        merged = incoming.distinct() if keep_old else incoming
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(target)
+    )
+
+
+def read_keyed(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(target).select(*columns)
