@@ -8,7 +8,11 @@ weekly batches and are loaded one batch at a time, in date order, either
 
 * appended as delivered (``mode="append"``): a batch loaded twice doubles, or
 * replace-by-race (``mode="replace"``): each batch replaces exactly the race
-  partitions it contains, so reloading any batch changes nothing.
+  partitions it contains, so reloading any batch changes nothing, or
+* replace-by-race into hash buckets of race_id (``mode="merge"``): the same
+  rows, but the table holds a fixed number of bucket folders instead of one
+  folder per race, which keeps file counts bounded as races accumulate. The
+  delivery pipeline uses this layout.
 
 Completed batches are recorded in a load log next to the results table, after
 the batch's write has committed. A restarted load skips logged batches and
@@ -25,7 +29,7 @@ from racelake.functions.columns import stamp_lineage
 from racelake.operators.current import latest_per_key
 from racelake.plans.model import RACE_DATE_SQL
 from racelake.sources.deliveries import RAW_FORMATS, Deliveries
-from racelake.sources.lake import Lake, append, overwrite, path_exists, replace_partitions
+from racelake.sources.lake import Lake, append, overwrite, path_exists, replace_by_key, replace_partitions
 from racelake.sources.processed import processed_columns, to_processed
 
 # Processed tables and their layout.
@@ -37,6 +41,7 @@ COLUMN_TYPES = {"race_year": "int", "race_id": "bigint"}
 DEFAULT_SOURCE = "archive"
 DEFAULT_FILE_DATE = "2021-03-21"
 LOAD_LOG = "_results_load_log"
+RACE_BUCKETS = 64
 
 
 def is_dated(dataset: str) -> bool:
@@ -99,6 +104,8 @@ def load_results_batch(
         append(batch, path, PARTITION_KEYS["results"])
     elif mode == "replace":
         replace_partitions(batch, path, PARTITION_KEYS["results"])
+    elif mode == "merge":
+        replace_by_key(deliveries.spark, path, batch, "race_id", RACE_BUCKETS)
     else:
         raise ValueError(f"unknown results load mode {mode!r}")
     _log_batch(deliveries.spark, lake, file_date, mode)
@@ -141,7 +148,7 @@ def load_results(
 def load_results_backlog(
     deliveries: Deliveries, lake: Lake, dates: list[str], data_source: str = DEFAULT_SOURCE
 ) -> list[str]:
-    """Replace-by-race load of several unlogged batches in one write.
+    """Replace-by-race load (``merge`` layout) of several unlogged batches in one write.
 
     Loading batches one by one in date order leaves, for every race, the rows
     of the latest batch that holds it. This computes exactly that over the
@@ -157,9 +164,9 @@ def load_results_backlog(
         return []
     batches = prepare("results", deliveries.results_batches(pending), data_source, None)
     latest = latest_per_key(batches, "race_id", "file_date", distinct=False, keep_null_key=True)
-    replace_partitions(latest, lake.processed("results"), PARTITION_KEYS["results"])
+    replace_by_key(spark, lake.processed("results"), latest, "race_id", RACE_BUCKETS)
     for file_date in pending:
-        _log_batch(spark, lake, file_date, "replace")
+        _log_batch(spark, lake, file_date, "merge")
     return pending
 
 

@@ -66,7 +66,7 @@ def load_delivery_batch(
 ) -> DataFrame:
     """One delivery run; returns race_id and result_count for the batch's races."""
     load_reference_data(deliveries, lake, file_date, data_source)
-    load_results_batch(deliveries, lake, file_date, "replace", data_source)
+    load_results_batch(deliveries, lake, file_date, "merge", data_source)
     rebuild_presentation(spark, lake)
     return batch_audit(spark, deliveries, lake, file_date)
 
@@ -74,8 +74,7 @@ def load_delivery_batch(
 def batch_audit(spark: SparkSession, deliveries: Deliveries, lake: Lake, file_date: str) -> DataFrame:
     """Rows the processed results hold for each race of one batch.
 
-    The semi join on the partition key lets Spark prune the scan to the
-    batch's race partitions.
+    The semi join on race_id keeps only the batch's races before counting.
     """
     batch_races = deliveries.results(file_date).where(F.col("raceId").isNotNull()).select(
         F.col("raceId").alias("race_id")

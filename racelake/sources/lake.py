@@ -130,7 +130,7 @@ def replace_by_key(
 ) -> None:
     """Make ``rows`` the rows of their keys in a table partitioned by key bucket.
 
-    Only buckets holding a key of ``rows`` are read and rewritten (dynamic
+    A NULL key is one key of its own. Only buckets holding a key of ``rows`` are read and rewritten (dynamic
     partition overwrite). Old rows of those keys are dropped unless
     ``keep_old`` (then old and new rows are both kept, de-duplicated). The
     merged buckets are checkpointed before the write, so the write never reads
@@ -145,7 +145,8 @@ def replace_by_key(
         if keep_old:
             merged = existing.unionByName(incoming).distinct()
         else:
-            merged = existing.join(incoming.select(key).distinct(), key, "left_anti").unionByName(incoming)
+            keys = incoming.select(F.col(key).alias("__key")).distinct()
+            merged = existing.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_anti").unionByName(incoming)
     else:
         merged = incoming.distinct() if keep_old else incoming
     merged = merged.checkpoint(eager=True)

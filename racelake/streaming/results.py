@@ -4,7 +4,7 @@
   result_id (newest delivery wins). The merge is idempotent, so a micro-batch
   replayed after a failure changes nothing.
 * ``stream_live_driver_standings``: every micro-batch is merged into a store
-  of current results partitioned by race (a newer delivery of a race retracts
+  of current results keyed by race (a newer delivery of a race retracts
   its older rows; rows of the same delivery split over micro-batches add up),
   then the standings of the seasons it touched are recomputed and replaced.
 * ``stream_late_results``: rows per race week counted on time or late with a
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from racelake.operators.current import latest_per_key
 from racelake.plans.careers import calendar
 from racelake.plans.model import DRIVER_STANDINGS_SQL, Archive, driver_standings, race_results
+from racelake.plans.ingest import RACE_BUCKETS
 from racelake.plans.quality import RESULTS_UPSERT_LATEST_SQL, read_upserted, upsert_latest, upsert_shape
 from racelake.sources import schemas
 from racelake.sources.lake import Lake, path_exists, read_keyed, replace_by_key, replace_partitions
@@ -53,18 +54,18 @@ def live_driver_standings(spark: SparkSession, stream: DataFrame, archive: Archi
     def merge(batch: DataFrame, _epoch: int) -> None:
         incoming = batch.where(F.col("race_id").isNotNull())
         if path_exists(spark, store):
-            existing = spark.read.parquet(store).join(
+            existing = read_keyed(spark, store, incoming.columns).join(
                 incoming.select("race_id").distinct(), "race_id", "left_semi"
-            ).select(*incoming.columns)
+            )
             candidates = existing.unionByName(incoming)
         else:
             candidates = incoming
-        current = latest_per_key(candidates, "race_id", "file_date").checkpoint(eager=True)
-        replace_partitions(current, store, ["race_id"])
+        current = latest_per_key(candidates, "race_id", "file_date")
+        replace_by_key(spark, store, current, "race_id", RACE_BUCKETS)
 
-        years = races.join(current.select("race_id").distinct(), "race_id", "left_semi").select("race_year").distinct()
+        years = races.join(incoming.select("race_id").distinct(), "race_id", "left_semi").select("race_year").distinct()
         season_races = races.join(years, "race_year", "left_semi").select("race_id")
-        season_rows = spark.read.parquet(store).join(season_races, "race_id", "left_semi")
+        season_rows = read_keyed(spark, store, incoming.columns).join(season_races, "race_id", "left_semi")
         table = driver_standings(race_results(season_rows, races, *dims))
         replace_partitions(table.checkpoint(eager=True), standings, ["race_year"])
 
