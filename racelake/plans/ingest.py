@@ -111,11 +111,13 @@ def load_results_batch(
     _log_batch(deliveries.spark, lake, file_date, mode)
 
 
-def _log_batch(spark: SparkSession, lake: Lake, file_date: str, mode: str) -> None:
-    entry = spark.range(1).select(
-        F.lit(file_date).alias("file_date"), F.lit(mode).alias("mode"), F.current_timestamp().alias("loaded_at")
+def _log_batch(spark: SparkSession, lake: Lake, file_date: str | list[str], mode: str) -> None:
+    """Record committed batches (one date or a list) in the load log, in one write."""
+    dates = [file_date] if isinstance(file_date, str) else list(file_date)
+    entries = spark.createDataFrame([(d,) for d in dates], "file_date string").select(
+        "file_date", F.lit(mode).alias("mode"), F.current_timestamp().alias("loaded_at")
     )
-    entry.write.mode("append").parquet(lake.processed(LOAD_LOG))
+    entries.coalesce(1).write.mode("append").parquet(lake.processed(LOAD_LOG))
 
 
 def loaded_batches(spark: SparkSession, lake: Lake) -> set[str]:
@@ -165,8 +167,7 @@ def load_results_backlog(
     batches = prepare("results", deliveries.results_batches(pending), data_source, None)
     latest = latest_per_key(batches, "race_id", "file_date", distinct=False, keep_null_key=True)
     replace_by_key(spark, lake.processed("results"), latest, "race_id", RACE_BUCKETS)
-    for file_date in pending:
-        _log_batch(spark, lake, file_date, "merge")
+    _log_batch(spark, lake, pending, "merge")
     return pending
 
 
