@@ -132,3 +132,114 @@ def run_teammate_components(spark: SparkSession, source: str) -> DataFrame:
 
 def run_finish_order_pagerank(spark: SparkSession, source: str) -> DataFrame:
     return finish_order_pagerank(finish_places(_current_in_races(Archive(spark, source))), spark)
+
+
+# Elo ratings.
+
+ELO_START = 1500.0
+ELO_K = 32.0
+# Upper bound on result rows one sequential task rates before handing the
+# ratings on; consecutive seasons are grouped up to this size.
+ELO_CHUNK_ROWS = 2_000_000
+
+ELO_STATE = "driver_id long, rating double, races_rated long, peak_rating double"
+
+
+def _rate_chunk(pdf):
+    """Rate one chunk of races in calendar order (pandas, inside one task).
+
+    Input rows: race_id, race_date, driver_id, place, prior rating fields.
+    For a race with n >= 2 drivers, every driver's change is
+    K / (n - 1) * sum over opponents of (score - expected), from ratings
+    before the race; the pairwise terms are a small n x n numpy array.
+    """
+    import numpy as np
+    import pandas as pd
+
+    ratings = dict(zip(pdf.driver_id, pdf.rating))
+    rated = dict(zip(pdf.driver_id, pdf.races_rated))
+    peak = dict(zip(pdf.driver_id, pdf.peak_rating))
+    races = pdf.sort_values(["race_date", "race_id"]).groupby(["race_date", "race_id"], sort=True)
+    for _, race in races:
+        n = len(race)
+        if n < 2:
+            continue
+        ids = race.driver_id.to_numpy()
+        place = race.place.to_numpy()
+        r = np.array([ratings[i] for i in ids])
+        expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
+        score = (place[:, None] < place[None, :]) + 0.5 * (place[:, None] == place[None, :])
+        change = ELO_K / (n - 1) * (score - expected).sum(axis=1)
+        for driver, delta in zip(ids, change):
+            ratings[driver] += delta
+            rated[driver] += 1
+            previous = peak[driver]
+            peak[driver] = ratings[driver] if pd.isna(previous) else max(previous, ratings[driver])
+    drivers = list(ratings)
+    return pd.DataFrame(
+        {
+            "driver_id": drivers,
+            "rating": [ratings[d] for d in drivers],
+            "races_rated": [rated[d] for d in drivers],
+            "peak_rating": [peak[d] for d in drivers],
+        }
+    )
+
+
+def season_chunks(places: DataFrame, max_rows: int = ELO_CHUNK_ROWS) -> list[list[int]]:
+    """Consecutive seasons grouped so each group holds at most ``max_rows`` rows
+    (a larger single season is a group of its own). Only per-season counts,
+    one number per season, reach the driver."""
+    counts = places.groupBy("race_year").count().orderBy("race_year").collect()
+    chunks, current, size = [], [], 0
+    for row in counts:
+        if current and size + row["count"] > max_rows:
+            chunks.append(current)
+            current, size = [], 0
+        current.append(row["race_year"])
+        size += row["count"]
+    if current:
+        chunks.append(current)
+    return chunks
+
+
+def driver_elo_ratings(places: DataFrame, spark: SparkSession, max_rows: int = ELO_CHUNK_ROWS) -> DataFrame:
+    """Elo rating of every driver after the last race, races rated and peak.
+
+    ``places`` has race_id, race_year, race_date, driver_id, place (one row per
+    race and driver).
+    """
+    places = places.checkpoint(eager=True)
+    state = spark.createDataFrame([], ELO_STATE)
+    for years in season_chunks(places, max_rows):
+        rows = places.where(F.col("race_year").isin(years))
+        prior = rows.select("driver_id").distinct().join(state, "driver_id", "left").select(
+            "driver_id",
+            F.coalesce("rating", F.lit(ELO_START)).alias("rating"),
+            F.coalesce("races_rated", F.lit(0)).cast("long").alias("races_rated"),
+            F.col("peak_rating"),
+        )
+        chunk = rows.join(prior, "driver_id").withColumn("__chunk", F.lit(years[0]))
+        rated = chunk.groupBy("__chunk").applyInPandas(_rate_chunk, ELO_STATE)
+        state = (
+            state.join(rated.select("driver_id"), "driver_id", "left_anti")
+            .unionByName(rated)
+            .checkpoint(eager=True)
+        )
+    return state.select(
+        "driver_id", "rating", "races_rated", F.coalesce("peak_rating", F.lit(ELO_START)).alias("peak_rating")
+    )
+
+
+def elo_places(archive: Archive) -> DataFrame:
+    current = archive.current_results().where(F.col("driver_id").isNotNull() & F.col("position").isNotNull())
+    cal = archive.deliveries.races().select(
+        F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("date").alias("race_date")
+    )
+    return current.join(cal, "race_id").groupBy("race_id", "race_year", "race_date", "driver_id").agg(
+        F.min("position").alias("place")
+    )
+
+
+def run_driver_elo_ratings(spark: SparkSession, source: str) -> DataFrame:
+    return driver_elo_ratings(elo_places(Archive(spark, source)), spark)
