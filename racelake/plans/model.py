@@ -62,6 +62,27 @@ class Archive:
             self.table("constructors"),
         )
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Name every processed shape and the presentation tables as temp views.
+
+        Reports can then be written in SQL (``spark.sql``) against
+        ``circuits`` ... ``qualifying``, ``race_results``, ``driver_standings``,
+        ``constructor_standings`` and ``calculated_race_results``. Views are
+        plans, not copies: each query is optimised as a whole.
+        """
+        views = {name: self.table(name) for name in
+                 ("circuits", "races", "constructors", "drivers", "results", "lap_times", "pit_stops", "qualifying")}
+        built = self.race_results()
+        views.update(
+            race_results=built,
+            driver_standings=driver_standings(built),
+            constructor_standings=constructor_standings(built),
+            calculated_race_results=calculated_race_results(built),
+        )
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in views]
+
 
 def race_results(
     current: DataFrame,
