@@ -35,6 +35,9 @@ def longest_runs(
     to the earliest. ``start_col`` names the event column reported as the
     run's start.
     """
+    # Events and islands are each read by two branches below; store them once
+    # instead of re-running the plans that produced them.
+    events = events.repartition(entity, chunk).checkpoint(eager=True)
     key: Column = F.struct(*[F.col(c) for c in order])
     in_chunk = Window.partitionBy(entity, chunk).orderBy(*order)
     numbered = events.select(
@@ -56,6 +59,7 @@ def longest_runs(
         )
         .withColumn("__touch_start", F.col("__first") == 1)
         .withColumn("__touch_end", F.col("__last") == F.col("__n"))
+        .checkpoint(eager=True)
     )
 
     # Position of each chunk in the entity's own sequence of chunks.

@@ -1,10 +1,11 @@
 """Lap timing analytics: fastest laps, circuit records, laps led, pace
 consistency and lap-by-lap position changes.
 
-Lap timing is the largest table (hundreds of rows per race). Per-race work is
-partitioned by race (small groups). Per-circuit records aggregate first (one
-row per circuit, map-side combined) and join the minimum back, so a circuit
-that hosts a large share of races never becomes one ordered partition.
+Lap timing is the largest table (hundreds of rows per race), so each job
+shuffles it once: by race, or by (race, driver), and the de-duplication and
+the window that follow reuse that partitioning. Circuit records are found
+among the fastest laps of each race, so a circuit that hosts a large share of
+races holds one row per race in its partition, not its laps.
 """
 
 from __future__ import annotations
@@ -23,16 +24,22 @@ def timed_laps(lap_times: DataFrame) -> DataFrame:
 
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
-    laps = timed_laps(lap_times).select("race_id", "driver_id", "lap", "milliseconds")
+    """One shuffle by race: the window and the de-duplication share it."""
+    laps = timed_laps(lap_times).select("race_id", "driver_id", "lap", "milliseconds").repartition("race_id")
     best = F.min("milliseconds").over(Window.partitionBy("race_id"))
     return laps.withColumn("__best", best).where(F.col("milliseconds") == F.col("__best")).drop("__best").distinct()
 
 
 def circuit_lap_records(lap_times: DataFrame, cal: DataFrame) -> DataFrame:
-    laps = timed_laps(lap_times).join(cal.select("race_id", "circuit_id", F.col("race_year").alias("year")), "race_id")
-    records = laps.groupBy("circuit_id").agg(F.min("milliseconds").alias("record_ms"))
+    """A circuit's record is among its races' fastest laps, so lap timing is
+    scanned and shuffled once (by race); the per-circuit step runs on one row
+    or so per race."""
+    fastest = fastest_lap_per_race(lap_times).join(
+        cal.select("race_id", "circuit_id", F.col("race_year").alias("year")), "race_id"
+    )
+    per_circuit = Window.partitionBy("circuit_id")
     return (
-        laps.join(records, "circuit_id")
+        fastest.withColumn("record_ms", F.min("milliseconds").over(per_circuit))
         .where(F.col("milliseconds") == F.col("record_ms"))
         .select("circuit_id", "race_id", "year", "driver_id", "lap", "record_ms")
         .distinct()
@@ -53,6 +60,7 @@ def lap_time_consistency(lap_times: DataFrame) -> DataFrame:
         timed_laps(lap_times)
         .where(F.col("lap") > 1)
         .select("race_id", "driver_id", "lap", "milliseconds")
+        .repartition("race_id", "driver_id")
         .distinct()
     )
     return (
@@ -70,6 +78,7 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     laps = (
         lap_times.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
         .select("race_id", "driver_id", "lap", "position")
+        .repartition("race_id", "driver_id")
         .distinct()
     )
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap", "position")

@@ -41,6 +41,7 @@ def points_gap_to_leader(progression: DataFrame) -> DataFrame:
     points after race r equal the largest cumulative total reached in any race
     of the season up to r.
     """
+    progression = progression.checkpoint(eager=True)
     race_best = progression.groupBy("race_year", "race_id", "race_date").agg(
         F.max("cumulative_points").alias("__best")
     )
@@ -67,6 +68,7 @@ def championship_clinch_round(progression: DataFrame) -> DataFrame:
     season times the most points any car scored in one race that season.
     Output: race_year, driver_id, clinch_race_id, races_remaining, lead_points.
     """
+    progression = progression.checkpoint(eager=True)
     final = progression.groupBy("race_year", "driver_id").agg(F.max("cumulative_points").alias("__final"))
     ranked = final.withColumn(
         "__top", F.max("__final").over(Window.partitionBy("race_year"))
