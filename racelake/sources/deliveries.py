@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from racelake.sources import schemas
+from racelake.sources.lake import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,9 @@ class Deliveries:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        # Jobs store intermediate results with DataFrame.checkpoint; make sure
+        # the session has its checkpoint folder before any job plans.
+        checkpoint_root(spark)
 
     def read(self, name: str, file_date: str | None = None) -> DataFrame:
         """The raw rows of one dataset; for dated datasets optionally one batch."""

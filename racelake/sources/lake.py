@@ -13,6 +13,7 @@ is placed in a fresh folder under the session's checkpoint directory
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -24,19 +25,25 @@ PRESENTATION = "presentation"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when none is configured."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster it must be configured, and name shared storage. A local-mode
+    session (one machine) without one gets a new temporary folder, since
+    there every task runs on that machine.
+    """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
-            folder = sc.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a shared folder "
-            "or pass an explicit lake root"
-        )
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="racelake-checkpoints-"))
+        else:
+            raise RuntimeError(
+                "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
+            )
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
