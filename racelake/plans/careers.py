@@ -12,7 +12,7 @@ rows is pre-aggregated on every map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.functions.columns import decade
@@ -31,11 +31,11 @@ def calendar(archive: Archive) -> DataFrame:
     )
 
 
-def _wins(position: str = "position") -> F.Column:
+def _wins(position: str = "position") -> Column:
     return F.count(F.when(F.col(position) == 1, True))
 
 
-def _podiums() -> F.Column:
+def _podiums() -> Column:
     return F.count(F.when(F.col("position").between(1, 3), True))
 
 
@@ -124,7 +124,7 @@ def dnf_rate_by_constructor(current: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def _driver_races(current: DataFrame, cal: DataFrame, flag: F.Column) -> DataFrame:
+def _driver_races(current: DataFrame, cal: DataFrame, flag: Column) -> DataFrame:
     """One row per (driver, race entered) with a per-race flag aggregated over its rows."""
     rows = current.where(F.col("driver_id").isNotNull()).join(cal.select("race_id", "race_year", "race_date"), "race_id")
     return rows.groupBy("driver_id", "race_id", "race_year", "race_date").agg(flag.alias("flag"))

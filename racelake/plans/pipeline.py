@@ -64,11 +64,15 @@ def rebuild_presentation(spark: SparkSession, lake: Lake) -> None:
 def load_delivery_batch(
     spark: SparkSession, deliveries: Deliveries, lake: Lake, file_date: str, data_source: str = DEFAULT_SOURCE
 ) -> DataFrame:
-    """One delivery run; returns race_id and result_count for the batch's races."""
+    """One delivery run; returns race_id and result_count for the batch's races.
+
+    The audit is a stored snapshot (one row per race of the batch), so later
+    runs that rewrite the results table do not change what this run returned.
+    """
     load_reference_data(deliveries, lake, file_date, data_source)
     load_results_batch(deliveries, lake, file_date, "merge", data_source)
     rebuild_presentation(spark, lake)
-    return batch_audit(spark, deliveries, lake, file_date)
+    return batch_audit(spark, deliveries, lake, file_date).checkpoint(eager=True)
 
 
 def batch_audit(spark: SparkSession, deliveries: Deliveries, lake: Lake, file_date: str) -> DataFrame:
