@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from racelake.functions.columns import stamp_lineage
 from racelake.operators.current import latest_per_key
 from racelake.plans.model import RACE_DATE_SQL
+from racelake.sources import schemas
 from racelake.sources.deliveries import RAW_FORMATS, Deliveries
 from racelake.sources.lake import Lake, append, overwrite, path_exists, replace_by_key, replace_partitions
 from racelake.sources.processed import processed_columns, to_processed
@@ -41,6 +42,7 @@ COLUMN_TYPES = {"race_year": "int", "race_id": "bigint"}
 DEFAULT_SOURCE = "archive"
 DEFAULT_FILE_DATE = "2021-03-21"
 LOAD_LOG = "_results_load_log"
+STAGED_RESULTS = "_results_by_delivery"
 RACE_BUCKETS = 64
 
 
@@ -95,10 +97,20 @@ def load_dataset(
 
 
 def load_results_batch(
-    deliveries: Deliveries, lake: Lake, file_date: str, mode: str = "replace", data_source: str = DEFAULT_SOURCE
+    deliveries: Deliveries,
+    lake: Lake,
+    file_date: str,
+    mode: str = "replace",
+    data_source: str = DEFAULT_SOURCE,
+    raw_batch: DataFrame | None = None,
 ) -> None:
-    """Load the results batch of one delivery date and log it as complete."""
-    batch = prepare("results", deliveries.results(file_date), data_source, file_date)
+    """Load the results batch of one delivery date and log it as complete.
+
+    ``raw_batch`` gives the batch's raw rows when they were staged elsewhere;
+    by default they are read from the deliveries.
+    """
+    raw = raw_batch if raw_batch is not None else deliveries.results(file_date)
+    batch = prepare("results", raw, data_source, file_date)
     path = lake.processed("results")
     if mode == "append":
         append(batch, path, PARTITION_KEYS["results"])
@@ -114,10 +126,12 @@ def load_results_batch(
 def _log_batch(spark: SparkSession, lake: Lake, file_date: str | list[str], mode: str) -> None:
     """Record committed batches (one date or a list) in the load log, in one write."""
     dates = [file_date] if isinstance(file_date, str) else list(file_date)
-    entries = spark.createDataFrame([(d,) for d in dates], "file_date string").select(
-        "file_date", F.lit(mode).alias("mode"), F.current_timestamp().alias("loaded_at")
+    entries = spark.range(1).select(
+        F.explode(F.array(*[F.lit(d) for d in dates])).alias("file_date"),
+        F.lit(mode).alias("mode"),
+        F.current_timestamp().alias("loaded_at"),
     )
-    entries.coalesce(1).write.mode("append").parquet(lake.processed(LOAD_LOG))
+    entries.write.mode("append").parquet(lake.processed(LOAD_LOG))
 
 
 def loaded_batches(spark: SparkSession, lake: Lake) -> set[str]:
@@ -141,10 +155,30 @@ def load_results(
     of the log; the append itself never deduplicates.
     """
     done = loaded_batches(deliveries.spark, lake)
-    pending = [d for d in (dates if dates is not None else deliveries.batch_dates()) if d not in done]
-    for file_date in sorted(pending):
-        load_results_batch(deliveries, lake, file_date, mode, data_source)
-    return sorted(pending)
+    pending = sorted(d for d in (dates if dates is not None else deliveries.batch_dates()) if d not in done)
+    read_batch = batch_reader(deliveries, lake) if len(pending) > 1 else deliveries.results
+    for file_date in pending:
+        load_results_batch(deliveries, lake, file_date, mode, data_source, read_batch(file_date))
+    return pending
+
+
+def batch_reader(deliveries: Deliveries, lake: Lake):
+    """A function from delivery date to that batch's raw results rows.
+
+    Dated raw deliveries already sit in one folder per date. A single results
+    table is first staged once into a copy partitioned by ``file_date``, so
+    each batch read prunes to its own folder instead of scanning every
+    delivery again; a replay of N batches reads the table once, not N times.
+    The stage counts as done only once its write has committed (``_SUCCESS``).
+    """
+    if deliveries.layout == "raw":
+        return deliveries.results
+    spark = deliveries.spark
+    staged = lake.processed(STAGED_RESULTS)
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        overwrite(deliveries.results().where(F.col("file_date").isNotNull()), staged, ["file_date"])
+    table = spark.read.schema(schemas.RESULTS).parquet(staged)
+    return lambda file_date: table.where(F.col("file_date") == F.lit(file_date))
 
 
 def load_results_backlog(
