@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from racelake.operators.current import current_results
 from racelake.plans.model import CURRENT_RESULTS_SQL, Archive
 from racelake.sources.deliveries import Deliveries
 from racelake.sources.lake import Lake, overwrite, path_exists

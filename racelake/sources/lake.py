@@ -89,11 +89,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a whole table. Partitions absent from ``df`` disappear."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Replace a whole table. Partitions absent from ``df`` disappear, even in
+    a session whose default partition overwrite mode is dynamic."""
     if partition_by:
         df = df.repartition(*partition_by)
-        writer = df.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 

@@ -27,3 +27,34 @@ def test_sql_over_views_matches_dataframe_job(spark, sf01):
     by_sql = spark.sql(DOMINANT_TEAMS_BY_YEAR_SPARK_SQL)
     assert_same(by_sql, spark_rows(dominance.run_dominant_teams_by_year(spark, sf01)))
     assert spark.sql("SELECT count(*) FROM driver_standings WHERE rank = 1").first()[0] > 0
+
+
+def test_register_stored_table_in_catalog(spark, sf001):
+    from racelake.plans import ingest
+    from racelake.sources.deliveries import Deliveries
+    from racelake.sources.lake import Lake
+
+    lake = Lake.scratch(spark, "catalog")
+    ingest.load_dataset(Deliveries(spark, sf001), lake, "races")
+    lake.register(spark, "processed", "races", "racelake_processed")
+    stored = spark.table("racelake_processed.races")
+    assert stored.count() == Deliveries(spark, sf001).races().count()
+    # Partitioned by season: the catalog knows every season folder.
+    assert spark.sql("SHOW PARTITIONS racelake_processed.races").count() == stored.select("race_year").distinct().count()
+
+
+def test_whole_table_overwrite_drops_missing_seasons(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from racelake.sources.lake import Lake, overwrite
+
+    lake = Lake.scratch(spark, "overwrite")
+    path = lake.processed("seasons")
+    seasons = spark.range(5).select((F.col("id") + 2000).cast("int").alias("race_year"), F.col("id").alias("n"))
+    overwrite(seasons, path, ["race_year"])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        overwrite(seasons.where("race_year < 2002"), path, ["race_year"])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert sorted(r.race_year for r in spark.read.parquet(path).collect()) == [2000, 2001]
