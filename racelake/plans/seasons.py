@@ -4,8 +4,9 @@ the gap to the leader after every race, and the race that settled the title.
 Races are ordered within a season by date, then race id. Running sums use a
 window per (season, driver), so one driver's whole career is never one
 partition. The leader after each race is the running maximum over the
-season's races of the largest standing reached in each race: one row per race
-in the season window, not one per driver.
+season's races of the largest standing reached in each race (one row per race
+in the season window, not one per driver), with drivers whose total falls
+carried forward exactly.
 """
 
 from __future__ import annotations
@@ -37,16 +38,50 @@ def championship_progression(current: DataFrame, cal: DataFrame) -> DataFrame:
 def points_gap_to_leader(progression: DataFrame) -> DataFrame:
     """Gap of every driver who raced to the leader after each race.
 
-    A standing never falls while points are not negative, so the leader's
-    points after race r equal the largest cumulative total reached in any race
-    of the season up to r.
+    A driver's standing after race r is their total at their last race up to
+    r. For a driver whose season total never falls (no negative race score),
+    that equals the largest total they reached up to r, so all such drivers
+    together contribute the running maximum over the season's races of each
+    race's best total: one row per race. Drivers with a negative race score
+    that season (rare; an invalid score) are carried forward race by race
+    over that season's races, which is their standing by definition. The
+    leader's points are the larger of the two.
     """
     progression = progression.checkpoint(eager=True)
-    race_best = progression.groupBy("race_year", "race_id", "race_date").agg(
-        F.max("cumulative_points").alias("__best")
+    order = Window.partitionBy("race_year").orderBy("race_date", "race_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+
+    falling = (
+        progression.where(F.col("points") < 0).select("race_year", "driver_id").distinct()
+    )
+    steady = progression.join(falling, ["race_year", "driver_id"], "left_anti")
+    race_best = steady.groupBy("race_year", "race_id", "race_date").agg(F.max("cumulative_points").alias("__best"))
+    season_races = progression.select("race_year", "race_id", "race_date").distinct()
+    steady_leader = (
+        season_races.join(race_best.select("race_id", "__best"), "race_id", "left")
+        .select("race_year", "race_id", F.max("__best").over(upto).alias("__steady"))
+    )
+
+    carried = (
+        season_races.join(falling, "race_year")
+        .join(progression.select("race_id", "driver_id", "cumulative_points"), ["race_id", "driver_id"], "left")
+        .withColumn(
+            "__standing",
+            F.coalesce(
+                F.last("cumulative_points", ignorenulls=True).over(
+                    Window.partitionBy("race_year", "driver_id")
+                    .orderBy("race_date", "race_id")
+                    .rowsBetween(Window.unboundedPreceding, 0)
+                ),
+                F.lit(0.0),
+            ),
+        )
+        .groupBy("race_id")
+        .agg(F.max("__standing").alias("__carried"))
+    )
+    leaders = steady_leader.join(carried, "race_id", "left").select(
+        "race_id", F.greatest("__steady", "__carried").alias("leader_points")
     )
-    upto = Window.partitionBy("race_year").orderBy("race_date", "race_id").rowsBetween(Window.unboundedPreceding, 0)
-    leaders = race_best.select("race_id", F.max("__best").over(upto).alias("leader_points"))
     return progression.join(leaders, "race_id").select(
         "race_year",
         "race_id",

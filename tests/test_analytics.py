@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from racelake.plans import approx, laps, pits, qualifying, seasons
 from tests.compare import assert_same
@@ -112,3 +114,28 @@ def test_approx_pit_stop_median(spark, duck, sf01):
         values = groups[(r.race_year, r.constructor_id)]
         assert r.stops == len(values)
         assert _position_within(values, r.median_ms_estimate, 0.5, 0.01 * len(values) + 1)
+
+
+def test_gap_to_leader_when_a_total_falls(spark):
+    # Invented season: driver 2 leads after race 1, then scores -8 (an invalid
+    # score), so the leader after race 2 is driver 1, not driver 2's old total.
+    rows = [
+        (2001, 1, "2001-03-01", 1, 5.0),
+        (2001, 1, "2001-03-01", 2, 10.0),
+        (2001, 2, "2001-04-01", 1, 1.0),
+        (2001, 2, "2001-04-01", 2, -8.0),
+        (2001, 3, "2001-05-01", 1, 0.0),
+    ]
+    df = spark.createDataFrame(rows, "race_year int, race_id long, race_date string, driver_id long, points double")
+    df = df.withColumn("race_date", df.race_date.cast("date"))
+
+    from pyspark.sql import Window, functions as F
+
+    w = Window.partitionBy("race_year", "driver_id").orderBy("race_date", "race_id").rowsBetween(Window.unboundedPreceding, 0)
+    progression = df.withColumn("cumulative_points", F.sum("points").over(w))
+    got = {(r.race_id, r.driver_id): (r.leader_points, r.gap) for r in seasons.points_gap_to_leader(progression).collect()}
+    assert got == {
+        (1, 1): (10.0, 5.0), (1, 2): (10.0, 0.0),
+        (2, 1): (6.0, 0.0), (2, 2): (6.0, 4.0),
+        (3, 1): (6.0, 0.0),
+    }
