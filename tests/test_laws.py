@@ -43,3 +43,35 @@ def test_trends_add_up_to_profiles(spark, sf01):
         )
         profile = ranked(spark, sf01).select(entity, "total_races", "total_points")
         assert_same(totals, spark_rows(profile.join(totals.select(entity), entity, "left_semi")))
+
+
+def test_appending_a_batch_twice_doubles_it(spark, sf001):
+    from racelake.plans import ingest
+
+    deliveries = Deliveries(spark, sf001)
+    date = deliveries.batch_dates()[1]
+    lake = Lake.scratch(spark, "append-twice")
+    ingest.load_results_batch(deliveries, lake, date, "append")
+    once = read_processed(spark, lake, "results").count()
+    ingest.load_results_batch(deliveries, lake, date, "append")
+    assert read_processed(spark, lake, "results").count() == 2 * once == 2 * deliveries.results(date).count()
+
+
+def test_driver_and_team_points_agree_per_season(spark, sf01):
+    from racelake.plans.model import Archive, constructor_standings, driver_standings
+
+    built = Archive(spark, sf01).race_results()
+    drivers = driver_standings(built).groupBy("race_year").agg(F.sum("total_points").alias("p"))
+    teams = constructor_standings(built).groupBy("race_year").agg(F.sum("total_points").alias("p"))
+    assert_same(drivers, spark_rows(teams))
+
+
+def test_shuffle_partitioning_does_not_change_results(spark, sf01):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        three = spark_rows(dominance.run_dominant_drivers_by_year(spark, sf01))
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        assert_same(dominance.run_dominant_drivers_by_year(spark, sf01), three)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
