@@ -93,9 +93,9 @@ def finish_order_pagerank(places: DataFrame, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([], "driver_id bigint, score double")
 
     scores = weights.select("driver_id", F.lit(1.0 / n).alias("score"), "out_weight").checkpoint(eager=True)
+    dangling = scores.where(F.col("out_weight") == 0).agg(F.sum("score")).first()[0] or 0.0
     upto_place = by_race.orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
     for _ in range(PAGERANK_MAX_ITERATIONS):
-        dangling = scores.where(F.col("out_weight") == 0).agg(F.sum("score")).first()[0] or 0.0
         share = scores.select(
             "driver_id", F.when(F.col("out_weight") > 0, F.col("score") / F.col("out_weight")).otherwise(0.0).alias("x")
         )
@@ -116,7 +116,11 @@ def finish_order_pagerank(places: DataFrame, spark: SparkSession) -> DataFrame:
             )
             .checkpoint(eager=True)
         )
-        delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0]
+        # One pass gives the change and the next iteration's dangling mass.
+        delta, dangling = updated.agg(
+            F.sum(F.abs(F.col("score") - F.col("__old"))),
+            F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("score"))), F.lit(0.0)),
+        ).first()
         scores = updated.drop("__old")
         if delta < PAGERANK_TOLERANCE:
             break
@@ -145,45 +149,54 @@ ELO_CHUNK_ROWS = 2_000_000
 ELO_STATE = "driver_id long, rating double, races_rated long, peak_rating double"
 
 
-def _rate_chunk(pdf):
-    """Rate one chunk of races in calendar order (pandas, inside one task).
+def chunk_rater(start: float = ELO_START, k: float = ELO_K):
+    """The per-chunk rating function for ``applyInPandas``.
 
-    Input rows: race_id, race_date, driver_id, place, prior rating fields.
-    For a race with n >= 2 drivers, every driver's change is
-    K / (n - 1) * sum over opponents of (score - expected), from ratings
-    before the race; the pairwise terms are a small n x n numpy array.
+    Built in a factory so the function (and its constants) travel to the
+    Python workers by value; workers need no copy of this package.
     """
-    import numpy as np
-    import pandas as pd
-
-    ratings = dict(zip(pdf.driver_id, pdf.rating))
-    rated = dict(zip(pdf.driver_id, pdf.races_rated))
-    peak = dict(zip(pdf.driver_id, pdf.peak_rating))
-    races = pdf.sort_values(["race_date", "race_id"]).groupby(["race_date", "race_id"], sort=True)
-    for _, race in races:
-        n = len(race)
-        if n < 2:
-            continue
-        ids = race.driver_id.to_numpy()
-        place = race.place.to_numpy()
-        r = np.array([ratings[i] for i in ids])
-        expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
-        score = (place[:, None] < place[None, :]) + 0.5 * (place[:, None] == place[None, :])
-        change = ELO_K / (n - 1) * (score - expected).sum(axis=1)
-        for driver, delta in zip(ids, change):
-            ratings[driver] += delta
-            rated[driver] += 1
-            previous = peak[driver]
-            peak[driver] = ratings[driver] if pd.isna(previous) else max(previous, ratings[driver])
-    drivers = list(ratings)
-    return pd.DataFrame(
-        {
-            "driver_id": drivers,
-            "rating": [ratings[d] for d in drivers],
-            "races_rated": [rated[d] for d in drivers],
-            "peak_rating": [peak[d] for d in drivers],
-        }
-    )
+
+    def rate(pdf):
+        """Rate one chunk of races in calendar order (pandas, inside one task).
+
+        Input rows: race_id, race_date, driver_id, place, prior rating fields.
+        For a race with n >= 2 drivers, every driver's change is
+        k / (n - 1) * sum over opponents of (score - expected), from ratings
+        before the race; the pairwise terms are a small n x n numpy array.
+        """
+        import numpy as np
+        import pandas as pd
+
+        ratings = dict(zip(pdf.driver_id, pdf.rating))
+        rated = dict(zip(pdf.driver_id, pdf.races_rated))
+        peak = dict(zip(pdf.driver_id, pdf.peak_rating))
+        races = pdf.sort_values(["race_date", "race_id"]).groupby(["race_date", "race_id"], sort=True)
+        for _, race in races:
+            n = len(race)
+            if n < 2:
+                continue
+            ids = race.driver_id.to_numpy()
+            place = race.place.to_numpy()
+            r = np.array([ratings[i] for i in ids])
+            expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
+            score = (place[:, None] < place[None, :]) + 0.5 * (place[:, None] == place[None, :])
+            change = k / (n - 1) * (score - expected).sum(axis=1)
+            for driver, delta in zip(ids, change):
+                ratings[driver] += delta
+                rated[driver] += 1
+                previous = peak[driver]
+                peak[driver] = ratings[driver] if pd.isna(previous) else max(previous, ratings[driver])
+        drivers = list(ratings)
+        return pd.DataFrame(
+            {
+                "driver_id": drivers,
+                "rating": [ratings[d] for d in drivers],
+                "races_rated": [rated[d] for d in drivers],
+                "peak_rating": [peak[d] for d in drivers],
+            }
+        )
+
+    return rate
 
 
 def season_chunks(places: DataFrame, max_rows: int = ELO_CHUNK_ROWS) -> list[list[int]]:
@@ -220,7 +233,7 @@ def driver_elo_ratings(places: DataFrame, spark: SparkSession, max_rows: int = E
             F.col("peak_rating"),
         )
         chunk = rows.join(prior, "driver_id").withColumn("__chunk", F.lit(years[0]))
-        rated = chunk.groupBy("__chunk").applyInPandas(_rate_chunk, ELO_STATE)
+        rated = chunk.groupBy("__chunk").applyInPandas(chunk_rater(), ELO_STATE)
         state = (
             state.join(rated.select("driver_id"), "driver_id", "left_anti")
             .unionByName(rated)
