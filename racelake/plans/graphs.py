@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from racelake.plans.model import Archive
+from racelake.plans.model import CURRENT_RESULTS_SQL, Archive
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-12
@@ -256,3 +256,26 @@ def elo_places(archive: Archive) -> DataFrame:
 
 def run_driver_elo_ratings(spark: SparkSession, source: str) -> DataFrame:
     return driver_elo_ratings(elo_places(Archive(spark, source)), spark)
+
+
+# Reference SQL (DuckDB, over the raw tables registered under their names):
+# components by reachability over explicit teammate links.
+
+TEAMMATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE members AS (
+    SELECT DISTINCT c.driverId AS driver_id, r.year, c.constructorId
+    FROM ({CURRENT_RESULTS_SQL}) c JOIN races r ON c.raceId = r.raceId
+    WHERE c.driverId IS NOT NULL AND c.constructorId IS NOT NULL
+), links AS (
+    SELECT DISTINCT a.driver_id AS a, b.driver_id AS b
+    FROM members a JOIN members b ON a.year = b.year AND a.constructorId = b.constructorId
+), reach(driver_id, other) AS (
+    SELECT DISTINCT driver_id, driver_id FROM members
+    UNION
+    SELECT reach.driver_id, links.b FROM reach JOIN links ON links.a = reach.other
+), labelled AS (
+    SELECT driver_id, min(other) AS component_id FROM reach GROUP BY driver_id
+)
+SELECT driver_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
+FROM labelled
+"""

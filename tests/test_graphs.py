@@ -112,3 +112,9 @@ def test_elo_matches_sequential_brute_force(spark, duck, sf01):
         assert abs(got[d][0] - rating) < 1e-6
         assert got[d][1] == rated
         assert abs(got[d][2] - peak) < 1e-6
+
+
+def test_components_match_reference_sql(spark, duck, odd):
+    from tests.compare import assert_same
+
+    assert_same(graphs.run_teammate_components(spark, odd), duck(odd, graphs.TEAMMATE_COMPONENTS_SQL))
