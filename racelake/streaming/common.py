@@ -37,7 +37,20 @@ def checkpoint_path(lake: Lake, query: str) -> str:
     return f"{lake.root.rstrip('/')}/_checkpoints/{query}"
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress stays in the checkpoint."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
+    """Start a stream with its checkpoint.
+
+    By default it processes everything available now and stops (a scheduled
+    catch-up run). With ``every`` (e.g. ``"1 minute"``) it keeps running on a
+    processing-time trigger and returns at once; the query is named
+    ``<lake folder>-<job>`` and can be found in ``spark.streams.active``. Either
+    way, progress lives in the checkpoint, so a restart resumes where the
+    last run stopped.
+    """
+    parts = checkpoint.rstrip("/").split("/")
+    name = f"{parts[-3]}-{parts[-1]}"
+    writer = writer.option("checkpointLocation", checkpoint).queryName(name)
+    if every:
+        writer.trigger(processingTime=every).start()
+        return
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -34,7 +34,7 @@ def lap_leader_state(stream: DataFrame) -> DataFrame:
     )
 
 
-def lap_leader(spark: SparkSession, stream: DataFrame, lake: Lake) -> str:
+def lap_leader(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> str:
     target = lake.presentation("lap_leader")
 
     def merge(batch: DataFrame, _epoch: int) -> None:
@@ -48,11 +48,11 @@ def lap_leader(spark: SparkSession, stream: DataFrame, lake: Lake) -> str:
         replace_by_key(spark, target, with_gaps, "race_id")
 
     writer = lap_leader_state(stream).writeStream.outputMode("update").foreachBatch(merge)
-    run_until_caught_up(writer, checkpoint_path(lake, "lap_leader"))
+    run_until_caught_up(writer, checkpoint_path(lake, "lap_leader"), every)
     return target
 
 
-def race_progress(spark: SparkSession, stream: DataFrame, lake: Lake) -> str:
+def race_progress(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> str:
     store = lake.processed("lap_rows_seen")
     target = lake.presentation("race_progress")
 
@@ -71,11 +71,11 @@ def race_progress(spark: SparkSession, stream: DataFrame, lake: Lake) -> str:
         )
         replace_by_key(spark, target, counts, "race_id")
 
-    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "race_progress"))
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "race_progress"), every)
     return target
 
 
-def pit_stop_alerts(stream: DataFrame, lake: Lake) -> str:
+def pit_stop_alerts(stream: DataFrame, lake: Lake, every: str | None = None) -> str:
     target = lake.presentation("pit_stop_alerts")
     alerts = (
         stream.where(
@@ -88,7 +88,7 @@ def pit_stop_alerts(stream: DataFrame, lake: Lake) -> str:
         .dropDuplicates(["race_id", "driver_id", "stop"])
     )
     writer = alerts.writeStream.format("parquet").outputMode("append").option("path", target)
-    run_until_caught_up(writer, checkpoint_path(lake, "pit_stop_alerts"))
+    run_until_caught_up(writer, checkpoint_path(lake, "pit_stop_alerts"), every)
     return target
 
 

@@ -33,18 +33,18 @@ LATE_AFTER_DAYS = 28
 LIVE_PERIOD_START = "2021-03-15"
 
 
-def ingest_upserts(spark: SparkSession, stream: DataFrame, lake: Lake) -> str:
+def ingest_upserts(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> str:
     """Run a results stream (upsert shape) into the keyed table; returns its path."""
     target = lake.processed("results_latest")
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         upsert_latest(spark, target, batch)
 
-    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "results_ingest"))
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "results_ingest"), every)
     return target
 
 
-def live_driver_standings(spark: SparkSession, stream: DataFrame, archive: Archive, lake: Lake) -> str:
+def live_driver_standings(spark: SparkSession, stream: DataFrame, archive: Archive, lake: Lake, every: str | None = None) -> str:
     """Keep driver standings current while results stream in; returns the standings path."""
     store = lake.processed("current_results")
     standings = lake.presentation("driver_standings_live")
@@ -69,7 +69,7 @@ def live_driver_standings(spark: SparkSession, stream: DataFrame, archive: Archi
         table = driver_standings(race_results(season_rows, races, *dims))
         replace_partitions(table.checkpoint(eager=True), standings, ["race_year"])
 
-    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "live_standings"))
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "live_standings"), every)
     return standings
 
 
@@ -85,14 +85,14 @@ def late_results_counts(stream: DataFrame, cal: DataFrame) -> DataFrame:
     )
 
 
-def late_results(spark: SparkSession, stream: DataFrame, cal: DataFrame, lake: Lake) -> str:
+def late_results(spark: SparkSession, stream: DataFrame, cal: DataFrame, lake: Lake, every: str | None = None) -> str:
     target = lake.presentation("late_results")
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         replace_by_key(spark, target, batch, "week_start")
 
     writer = late_results_counts(stream, cal).writeStream.outputMode("update").foreachBatch(merge)
-    run_until_caught_up(writer, checkpoint_path(lake, "late_results"))
+    run_until_caught_up(writer, checkpoint_path(lake, "late_results"), every)
     return target
 
 

@@ -71,3 +71,18 @@ def test_live_standings_with_one_delivery_per_micro_batch(spark, duck, sf001, sp
     path = result_streams.live_driver_standings(spark, stream, Archive(spark, sf001), lake)
     got = spark.read.parquet(path).select(*result_streams.STANDINGS_COLUMNS)
     assert_same(got, duck(sf001, result_streams.STREAM_LIVE_DRIVER_STANDINGS_SQL))
+
+
+def test_continuous_run_keeps_going_and_resumes(spark, sf001, split_results):
+    whole = quality.run_results_upsert_latest(spark, sf001)
+    lake = Lake.scratch(spark, "stream-continuous")
+    path = os.path.join(split_results, "{results.parquet}")
+    stream = quality.upsert_shape(
+        spark.readStream.schema(schemas.RESULTS).option("maxFilesPerTrigger", 3).parquet(path)
+    )
+    target = result_streams.ingest_upserts(spark, stream, lake, every="1 second")
+    name = f"{lake.root.rstrip('/').split('/')[-1]}-results_ingest"
+    query = [q for q in spark.streams.active if q.name == name][0]
+    query.processAllAvailable()
+    query.stop()
+    assert_same(quality.read_upserted(spark, target), spark_rows(whole))
