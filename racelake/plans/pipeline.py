@@ -8,6 +8,9 @@ held for each race of the batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +38,30 @@ from racelake.sources.lake import Lake, overwrite, write_csv_report
 REFERENCE_DATASETS = ("circuits", "races", "constructors", "drivers", "pit_stops", "lap_times", "qualifying")
 
 
+def run_together(tasks: list) -> None:
+    """Run independent Spark jobs from several threads at once.
+
+    Spark schedules jobs from concurrent threads side by side, so small
+    tables load while a large one is still writing instead of queueing
+    behind it. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def load_reference_data(deliveries: Deliveries, lake: Lake, file_date: str, data_source: str) -> None:
-    for dataset in REFERENCE_DATASETS:
-        load_dataset(deliveries, lake, dataset, data_source, file_date)
+    """Replace the seven reference datasets; they are independent, so they load together."""
+    run_together(
+        [partial(load_dataset, deliveries, lake, dataset, data_source, file_date) for dataset in REFERENCE_DATASETS]
+    )
 
 
 def rebuild_presentation(spark: SparkSession, lake: Lake) -> None:
     """Rebuild race_results, then the tables derived from it, from the processed layer.
 
     race_results is stored first and the others read it back, so the joins run
-    once per rebuild.
+    once per rebuild; the three derived tables are written together.
     """
     processed = {name: read_processed(spark, lake, name) for name in ("races", "circuits", "drivers", "constructors")}
     built = race_results(
@@ -56,9 +73,13 @@ def rebuild_presentation(spark: SparkSession, lake: Lake) -> None:
     )
     overwrite(built, lake.presentation("race_results"))
     stored = spark.read.parquet(lake.presentation("race_results"))
-    overwrite(driver_standings(stored), lake.presentation("driver_standings"))
-    overwrite(constructor_standings(stored), lake.presentation("constructor_standings"))
-    overwrite(calculated_race_results(stored), lake.presentation("calculated_race_results"))
+    run_together(
+        [
+            partial(overwrite, driver_standings(stored), lake.presentation("driver_standings")),
+            partial(overwrite, constructor_standings(stored), lake.presentation("constructor_standings")),
+            partial(overwrite, calculated_race_results(stored), lake.presentation("calculated_race_results")),
+        ]
+    )
 
 
 def load_delivery_batch(
