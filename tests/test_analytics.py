@@ -39,15 +39,41 @@ def test_matches_reference_sql(spark, duck, request, folder, job, sql):
     assert_same(job(spark, source), duck(source, sql))
 
 
-def test_clinch_round_is_consistent(spark, sf01, duck):
-    got = {r.race_year: r for r in seasons.run_championship_clinch_round(spark, sf01).collect()}
-    final = duck(sf01, f"""
-        SELECT race_year, driver_id, max(cumulative_points) AS pts
-        FROM ({seasons.CHAMPIONSHIP_PROGRESSION_SQL}) GROUP BY race_year, driver_id""")
-    for year, row in got.items():
-        season = final[final.race_year == year].sort_values("pts", ascending=False)
-        assert season.iloc[0].driver_id == row.driver_id
-        assert row.lead_points > 0 and row.races_remaining >= 0
+def _clinch_brute_force(progression):
+    """Season by season: standings after every race, first race the champion is safe."""
+    out = {}
+    for year, season in progression.groupby("race_year"):
+        races = season[["race_id", "race_date"]].drop_duplicates().sort_values(["race_date", "race_id"])
+        finals = season.groupby("driver_id").cumulative_points.max()
+        top = finals.max()
+        if (finals == top).sum() != 1:
+            continue
+        champion = finals.idxmax()
+        most = season.points.max()
+        standing = {}
+        for i, race_id in enumerate(races.race_id):
+            for row in season[season.race_id == race_id].itertuples():
+                standing[row.driver_id] = row.cumulative_points
+            rivals = [v for d, v in standing.items() if d != champion]
+            lead = standing.get(champion, 0.0) - max(rivals, default=0.0)
+            left = len(races) - i - 1
+            if lead > left * most:
+                out[year] = (champion, race_id, left, lead)
+                break
+    return out
+
+
+def test_clinch_round_matches_brute_force(spark, sf01, duck):
+    progression = duck(sf01, seasons.CHAMPIONSHIP_PROGRESSION_SQL)
+    want = _clinch_brute_force(progression)
+    got = {
+        r.race_year: (r.driver_id, r.clinch_race_id, r.races_remaining, r.lead_points)
+        for r in seasons.run_championship_clinch_round(spark, sf01).collect()
+    }
+    assert got.keys() == want.keys()
+    for year, (driver, race, left, lead) in want.items():
+        assert got[year][:3] == (driver, race, left)
+        assert abs(got[year][3] - lead) < 1e-9
 
 
 def _exact_distinct(duck, folder):
