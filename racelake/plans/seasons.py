@@ -35,8 +35,8 @@ def championship_progression(current: DataFrame, cal: DataFrame) -> DataFrame:
     )
 
 
-def points_gap_to_leader(progression: DataFrame) -> DataFrame:
-    """Gap of every driver who raced to the leader after each race.
+def leaders_after_each_race(progression: DataFrame, season_races: DataFrame) -> DataFrame:
+    """race_id, leader_points: the best standing after every race of ``season_races``.
 
     A driver's standing after race r is their total at their last race up to
     r. For a driver whose season total never falls (no negative race score),
@@ -44,24 +44,16 @@ def points_gap_to_leader(progression: DataFrame) -> DataFrame:
     together contribute the running maximum over the season's races of each
     race's best total: one row per race. Drivers with a negative race score
     that season (rare; an invalid score) are carried forward race by race
-    over that season's races, which is their standing by definition. The
-    leader's points are the larger of the two.
+    over that season's races, which is their standing by definition.
     """
-    progression = progression.checkpoint(eager=True)
     order = Window.partitionBy("race_year").orderBy("race_date", "race_id")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
-
-    falling = (
-        progression.where(F.col("points") < 0).select("race_year", "driver_id").distinct()
-    )
+    falling = progression.where(F.col("points") < 0).select("race_year", "driver_id").distinct()
     steady = progression.join(falling, ["race_year", "driver_id"], "left_anti")
-    race_best = steady.groupBy("race_year", "race_id", "race_date").agg(F.max("cumulative_points").alias("__best"))
-    season_races = progression.select("race_year", "race_id", "race_date").distinct()
-    steady_leader = (
-        season_races.join(race_best.select("race_id", "__best"), "race_id", "left")
-        .select("race_year", "race_id", F.max("__best").over(upto).alias("__steady"))
+    race_best = steady.groupBy("race_id").agg(F.max("cumulative_points").alias("__best"))
+    steady_leader = season_races.join(race_best, "race_id", "left").select(
+        "race_year", "race_id", F.max("__best").over(upto).alias("__steady")
     )
-
     carried = (
         season_races.join(falling, "race_year")
         .join(progression.select("race_id", "driver_id", "cumulative_points"), ["race_id", "driver_id"], "left")
@@ -79,9 +71,17 @@ def points_gap_to_leader(progression: DataFrame) -> DataFrame:
         .groupBy("race_id")
         .agg(F.max("__standing").alias("__carried"))
     )
-    leaders = steady_leader.join(carried, "race_id", "left").select(
+    return steady_leader.join(carried, "race_id", "left").select(
         "race_id", F.greatest("__steady", "__carried").alias("leader_points")
     )
+
+
+def points_gap_to_leader(progression: DataFrame) -> DataFrame:
+    """Gap of every driver who raced to the leader after each race (exact; see
+    ``leaders_after_each_race``)."""
+    progression = progression.checkpoint(eager=True)
+    season_races = progression.select("race_year", "race_id", "race_date").distinct()
+    leaders = leaders_after_each_race(progression, season_races)
     return progression.join(leaders, "race_id").select(
         "race_year",
         "race_id",
@@ -104,7 +104,9 @@ def championship_clinch_round(progression: DataFrame) -> DataFrame:
     Output: race_year, driver_id, clinch_race_id, races_remaining, lead_points.
     """
     progression = progression.checkpoint(eager=True)
-    final = progression.groupBy("race_year", "driver_id").agg(F.max("cumulative_points").alias("__final"))
+    final = progression.groupBy("race_year", "driver_id").agg(
+        F.max_by("cumulative_points", F.struct("race_date", "race_id")).alias("__final")
+    )
     ranked = final.withColumn(
         "__top", F.max("__final").over(Window.partitionBy("race_year"))
     ).where(F.col("__final") == F.col("__top"))
@@ -121,21 +123,19 @@ def championship_clinch_round(progression: DataFrame) -> DataFrame:
     )
     max_per_race = progression.groupBy("race_year").agg(F.max("points").alias("__max_race_points"))
     tagged = progression.join(champions, "race_year")
+    rivals = tagged.where(F.col("driver_id") != F.col("champion")).drop("champion")
+    season_races = races.select("race_year", "race_id", "race_date")
+    rival_best = leaders_after_each_race(rivals, season_races).withColumnRenamed("leader_points", "__rival")
     champ_points = tagged.where(F.col("driver_id") == F.col("champion")).select(
         "race_id", F.col("cumulative_points").alias("__champ_in_race")
     )
-    rival_best = (
-        tagged.where(F.col("driver_id") != F.col("champion"))
-        .groupBy("race_id")
-        .agg(F.max("cumulative_points").alias("__rival_in_race"))
-    )
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     standing = (
         races.join(champions, "race_year")
         .join(champ_points, "race_id", "left")
         .join(rival_best, "race_id", "left")
-        .withColumn("__champ", F.coalesce(F.max("__champ_in_race").over(upto), F.lit(0.0)))
-        .withColumn("__rival", F.coalesce(F.max("__rival_in_race").over(upto), F.lit(0.0)))
+        .withColumn("__champ", F.coalesce(F.last("__champ_in_race", ignorenulls=True).over(upto), F.lit(0.0)))
+        .withColumn("__rival", F.coalesce(F.col("__rival"), F.lit(0.0)))
         .join(max_per_race, "race_year")
         .withColumn("lead_points", F.col("__champ") - F.col("__rival"))
         .where(F.col("lead_points") > F.col("__left") * F.col("__max_race_points"))

@@ -44,7 +44,7 @@ def _clinch_brute_force(progression):
     out = {}
     for year, season in progression.groupby("race_year"):
         races = season[["race_id", "race_date"]].drop_duplicates().sort_values(["race_date", "race_id"])
-        finals = season.groupby("driver_id").cumulative_points.max()
+        finals = season.sort_values(["race_date", "race_id"]).groupby("driver_id").cumulative_points.last()
         top = finals.max()
         if (finals == top).sum() != 1:
             continue
@@ -142,6 +142,23 @@ def test_approx_pit_stop_median(spark, duck, sf01):
         assert _position_within(values, r.median_ms_estimate, 0.5, 0.01 * len(values) + 1)
 
 
+def test_clinch_when_a_total_falls(spark):
+    # Invented season: driver 2 leads early, then an invalid -20 drops him.
+    rows = [
+        (2001, 1, "2001-03-01", 1, 5.0), (2001, 1, "2001-03-01", 2, 10.0),
+        (2001, 2, "2001-04-01", 1, 10.0), (2001, 2, "2001-04-01", 2, -20.0),
+        (2001, 3, "2001-05-01", 1, 10.0), (2001, 3, "2001-05-01", 2, 0.0),
+    ]
+    df = spark.createDataFrame(rows, "race_year int, race_id long, race_date string, driver_id long, points double")
+    df = df.withColumn("race_date", df.race_date.cast("date"))
+    w = Window.partitionBy("race_year", "driver_id").orderBy("race_date", "race_id").rowsBetween(Window.unboundedPreceding, 0)
+    progression = df.withColumn("cumulative_points", F.sum("points").over(w))
+    want = _clinch_brute_force(progression.toPandas())
+    got = {r.race_year: (r.driver_id, r.clinch_race_id, r.races_remaining, r.lead_points)
+           for r in seasons.championship_clinch_round(progression).collect()}
+    assert got == want and want[2001][:2] == (1, 2)
+
+
 def test_gap_to_leader_when_a_total_falls(spark):
     # Invented season: driver 2 leads after race 1, then scores -8 (an invalid
     # score), so the leader after race 2 is driver 1, not driver 2's old total.
