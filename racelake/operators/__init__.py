@@ -1,0 +1 @@
+"""Reusable DataFrame operators: current results, ranks, longest runs."""

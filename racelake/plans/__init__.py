@@ -1,0 +1 @@
+"""The jobs: loaders, presentation tables, reports, analytics, graphs, models."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over results, lap times and pit stops."""
