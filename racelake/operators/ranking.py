@@ -69,3 +69,19 @@ def rank_all(df: DataFrame, measure: str, name: str, ranges: int = DEFAULT_RANGE
 def top_k_with_ties(ranked: DataFrame, rank_col: str, k: int) -> DataFrame:
     """Rows ranked ``k`` or better; ties at the cut are all kept."""
     return ranked.where(F.col(rank_col) <= k)
+
+
+def leaders(df: DataFrame, measure: str, k: int) -> DataFrame:
+    """Rows with ``rank() over (order by measure desc nulls last) <= k``, without ranking.
+
+    rank(v) = 1 + rows with a greater value, so rank <= k exactly when v is at
+    least the k-th largest value counted with repeats. That value comes from
+    Spark's distributed top-k (each partition keeps k rows; k is the report
+    size) and is the only number brought to the driver. NULL ranks below every
+    number, so NULL rows lead only when fewer than k values are non-NULL.
+    """
+    top = df.where(F.col(measure).isNotNull()).orderBy(F.desc(measure)).limit(k)
+    kth, found = top.agg(F.min(measure), F.count(F.lit(1))).first()
+    if found < k:
+        return df
+    return df.where(F.col(measure) >= F.lit(kth))

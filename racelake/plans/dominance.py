@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.operators.ranking import rank_all, top_k_with_ties
+from racelake.operators.ranking import leaders, rank_all
 from racelake.plans.model import CALCULATED_RACE_RESULTS_SQL, Archive, calculated_race_results
 
 
@@ -49,17 +49,16 @@ def ranked(scored: DataFrame, entity: str, rank_name: str, min_races: int = 50)
 def by_year(
     scored: DataFrame, entity: str, rank_name: str, top_k: int, min_races: int = 50
 ) -> DataFrame:
-    """Season-by-season profile of the all-time leaders.
+    """Season-by-season profile of the all-time leaders (rank <= top_k, ties kept).
 
-    Leaders are a semi join, so a repeated name never multiplies rows and a
+    Leaders are found from the k-th best average (``operators.ranking.leaders``)
+    and applied as a semi join, so a repeated name never multiplies rows and a
     NULL name never matches. Ordered by year, then average descending.
+    ``rank_name`` names the rank the leaders are cut on.
     """
-    leaders = top_k_with_ties(
-        rank_all(profile(scored, [entity]).where(F.col("total_races") >= min_races), "avg_points", rank_name),
-        rank_name,
-        top_k,
-    ).select(entity)
-    rows = scored.join(leaders, entity, "left_semi")
+    kept = profile(scored, [entity]).where(F.col("total_races") >= min_races)
+    top = leaders(kept, "avg_points", top_k).select(entity)
+    rows = scored.join(top, entity, "left_semi")
     return (
         profile(rows, [entity, "race_year"])
         .select(entity, "race_year", "total_races", "total_points", "avg_points")

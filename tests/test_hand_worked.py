@@ -89,3 +89,15 @@ def test_rank_all_matches_sql_rank(spark, seed):
     pdf = pd.DataFrame({"v": values})
     want = pdf.v.rank(method="min", ascending=False, na_option="bottom").astype(int)
     assert got == dict(enumerate(want))
+
+
+@pytest.mark.parametrize("k", [1, 3, 10, 5000])
+def test_leaders_match_rank_cut(spark, k):
+    from racelake.operators.ranking import leaders
+
+    rng = random.Random(k)
+    values = [rng.randrange(30) / 3 if rng.random() > 0.02 else None for _ in range(2000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
+    got = sorted(r.id for r in leaders(df, "v", k).collect())
+    ranks = pd.Series(values, dtype="float64").rank(method="min", ascending=False, na_option="bottom")
+    assert got == sorted(i for i, r in enumerate(ranks) if r <= k)
