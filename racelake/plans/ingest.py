@@ -30,7 +30,16 @@ from racelake.operators.current import latest_per_key
 from racelake.plans.model import RACE_DATE_SQL
 from racelake.sources import schemas
 from racelake.sources.deliveries import RAW_FORMATS, Deliveries
-from racelake.sources.lake import Lake, append, overwrite, path_exists, replace_by_key, replace_partitions
+from racelake.sources.lake import (
+    Lake,
+    append,
+    list_names,
+    overwrite,
+    path_exists,
+    replace_by_key,
+    replace_partitions,
+    touch,
+)
 from racelake.sources.processed import processed_columns, to_processed
 
 # Processed tables and their layout.
@@ -124,21 +133,20 @@ def load_results_batch(
 
 
 def _log_batch(spark: SparkSession, lake: Lake, file_date: str | list[str], mode: str) -> None:
-    """Record committed batches (one date or a list) in the load log, in one write."""
+    """Record committed batches (one date or a list) in the load log.
+
+    Each batch gets an empty marker file, ``<log>/<file_date>.<mode>``, created
+    only after its write has committed, like the ``_SUCCESS`` marker of a
+    Spark job. Creating a marker is a file-system call, not a Spark job.
+    """
     dates = [file_date] if isinstance(file_date, str) else list(file_date)
-    entries = spark.range(1).select(
-        F.explode(F.array(*[F.lit(d) for d in dates])).alias("file_date"),
-        F.lit(mode).alias("mode"),
-        F.current_timestamp().alias("loaded_at"),
-    )
-    entries.write.mode("append").parquet(lake.processed(LOAD_LOG))
+    for d in dates:
+        touch(spark, f"{lake.processed(LOAD_LOG)}/{d}.{mode}")
 
 
 def loaded_batches(spark: SparkSession, lake: Lake) -> set[str]:
     """Delivery dates whose results load has committed."""
-    if not path_exists(spark, lake.processed(LOAD_LOG)):
-        return set()
-    return {r.file_date for r in spark.read.parquet(lake.processed(LOAD_LOG)).select("file_date").distinct().collect()}
+    return {name.split(".", 1)[0] for name in list_names(spark, lake.processed(LOAD_LOG))}
 
 
 def load_results(

@@ -82,12 +82,29 @@ class Lake:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (parents included) on the lake's file system."""
+    hpath, fs = _fs_path(spark, path)
+    fs.create(hpath, True).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    hpath, fs = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a whole table. Partitions absent from ``df`` disappear, even in
     a session whose default partition overwrite mode is dynamic."""
