@@ -143,7 +143,7 @@ def run_finish_order_pagerank(spark: SparkSession, source: str) -> DataFrame:
 ELO_START = 1500.0
 ELO_K = 32.0
 # Upper bound on result rows one sequential task rates before handing the
-# ratings on; consecutive seasons are grouped up to this size.
+# ratings on (plus at most one race); chunks end at race boundaries.
 ELO_CHUNK_ROWS = 2_000_000
 
 ELO_STATE = "driver_id long, rating double, races_rated long, peak_rating double"
@@ -199,21 +199,45 @@ def chunk_rater(start: float = ELO_START, k: float = ELO_K):
     return rate
 
 
-def season_chunks(places: DataFrame, max_rows: int = ELO_CHUNK_ROWS) -> list[list[int]]:
-    """Consecutive seasons grouped so each group holds at most ``max_rows`` rows
-    (a larger single season is a group of its own). Only per-season counts,
-    one number per season, reach the driver."""
-    counts = places.groupBy("race_year").count().orderBy("race_year").collect()
-    chunks, current, size = [], [], 0
-    for row in counts:
-        if current and size + row["count"] > max_rows:
-            chunks.append(current)
-            current, size = [], 0
-        current.append(row["race_year"])
-        size += row["count"]
-    if current:
-        chunks.append(current)
-    return chunks
+def race_chunks(places: DataFrame, max_rows: int = ELO_CHUNK_ROWS) -> tuple[DataFrame, int]:
+    """Number races into consecutive chunks of about ``max_rows`` rows.
+
+    Ratings flow race to race, so a chunk may end at any race boundary.
+    Consecutive small seasons share a chunk; a season larger than
+    ``max_rows`` is split at race boundaries by its running row count (a
+    window per season, computed in parallel). No chunk holds more than
+    ``max_rows`` plus one race. Only one count per season reaches the
+    driver. Returns (race_id, chunk) and the number of chunks.
+    """
+    per_race = places.groupBy("race_year", "race_date", "race_id").agg(F.count(F.lit(1)).alias("__rows"))
+    in_season = Window.partitionBy("race_year").orderBy("race_date", "race_id").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    per_race = per_race.withColumn("__cum", F.sum("__rows").over(in_season))
+    plan, chunk, size = [], 0, 0
+    for row in per_race.groupBy("race_year").agg(F.sum("__rows").alias("n")).orderBy("race_year").collect():
+        n = row["n"]
+        if n > max_rows:
+            if size:
+                chunk, size = chunk + 1, 0
+            pieces = (n - 1) // max_rows + 1
+            plan.append((row["race_year"], chunk, True))
+            chunk, size = chunk + pieces, 0
+            continue
+        if size and size + n > max_rows:
+            chunk, size = chunk + 1, 0
+        plan.append((row["race_year"], chunk, False))
+        size += n
+    total = chunk + (1 if size else 0)
+    seasons = places.sparkSession.createDataFrame(plan, "race_year int, __base int, __split boolean")
+    numbered = per_race.join(seasons, "race_year").select(
+        "race_id",
+        (
+            F.col("__base")
+            + F.when(F.col("__split"), F.floor((F.col("__cum") - 1) / F.lit(max_rows))).otherwise(F.lit(0))
+        ).cast("int").alias("chunk"),
+    )
+    return numbered, total
 
 
 def driver_elo_ratings(places: DataFrame, spark: SparkSession, max_rows: int = ELO_CHUNK_ROWS) -> DataFrame:
@@ -222,17 +246,18 @@ def driver_elo_ratings(places: DataFrame, spark: SparkSession, max_rows: int = E
     ``places`` has race_id, race_year, race_date, driver_id, place (one row per
     race and driver).
     """
-    places = places.checkpoint(eager=True)
+    numbered, chunks = race_chunks(places, max_rows)
+    places = places.join(numbered, "race_id").repartition("chunk").checkpoint(eager=True)
     state = spark.createDataFrame([], ELO_STATE)
-    for years in season_chunks(places, max_rows):
-        rows = places.where(F.col("race_year").isin(years))
+    for chunk_id in range(chunks):
+        rows = places.where(F.col("chunk") == chunk_id).drop("chunk")
         prior = rows.select("driver_id").distinct().join(state, "driver_id", "left").select(
             "driver_id",
             F.coalesce("rating", F.lit(ELO_START)).alias("rating"),
             F.coalesce("races_rated", F.lit(0)).cast("long").alias("races_rated"),
             F.col("peak_rating"),
         )
-        chunk = rows.join(prior, "driver_id").withColumn("__chunk", F.lit(years[0]))
+        chunk = rows.join(prior, "driver_id").withColumn("__chunk", F.lit(chunk_id))
         rated = chunk.groupBy("__chunk").applyInPandas(chunk_rater(), ELO_STATE)
         state = (
             state.join(rated.select("driver_id"), "driver_id", "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from racelake.plans import graphs
 from racelake.plans.model import CURRENT_RESULTS_SQL
@@ -95,7 +96,8 @@ def _elo_brute_force(places):
     return {d: (ratings[d], rated[d], 1500.0 if peak[d] is None else peak[d]) for d in ratings}
 
 
-def test_elo_matches_sequential_brute_force(spark, duck, sf01):
+@pytest.mark.parametrize("max_rows", [400, 60])
+def test_elo_matches_sequential_brute_force(spark, duck, sf01, max_rows):
     places = duck(sf01, f"""
         SELECT c.raceId, r.date, c.driverId, min(c.position) AS place
         FROM ({CURRENT_RESULTS_SQL}) c JOIN races r ON c.raceId = r.raceId
@@ -104,8 +106,12 @@ def test_elo_matches_sequential_brute_force(spark, duck, sf01):
     want = _elo_brute_force(places)
     from racelake.plans.model import Archive
 
-    # A small chunk size forces many hand-overs of the ratings between tasks.
-    got_df = graphs.driver_elo_ratings(graphs.elo_places(Archive(spark, sf01)), spark, max_rows=400)
+    # Small chunk sizes force many hand-overs of the ratings between tasks;
+    # 60 rows also splits seasons at race boundaries.
+    places_df = graphs.elo_places(Archive(spark, sf01))
+    _, chunks = graphs.race_chunks(places_df, max_rows)
+    assert chunks > places_df.select("race_year").distinct().count() or max_rows == 400
+    got_df = graphs.driver_elo_ratings(places_df, spark, max_rows=max_rows)
     got = {r.driver_id: (r.rating, r.races_rated, r.peak_rating) for r in got_df.collect()}
     assert set(got) == set(want)
     for d, (rating, rated, peak) in want.items():
