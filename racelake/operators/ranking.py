@@ -34,7 +34,9 @@ def rank_all(df: DataFrame, measure: str, name: str, ranges: int = DEFAULT_RANGE
     df = df.checkpoint(eager=True)
     counts = df.groupBy(measure).agg(F.count(F.lit(1)).alias("__n"))
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(counts.where(F.col(measure).isNotNull()).approxQuantile(measure, probs, 0.001)))
+    # Boundaries come straight from the stored rows; any boundaries are
+    # correct, quantiles only keep the ranges even.
+    bounds = sorted(set(df.where(F.col(measure).isNotNull()).approxQuantile(measure, probs, 0.001)))
 
     value = F.col(measure)
     # Range index grows as values fall; NULLs take the last index.
