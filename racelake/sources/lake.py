@@ -13,7 +13,6 @@ is placed in a fresh folder under the session's checkpoint directory
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -27,24 +26,28 @@ PRESENTATION = "presentation"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster it must be configured, and name shared storage. A local-mode
-    session (one machine) without one gets a new temporary folder, since
-    there every task runs on that machine.
+    A cluster sets it to shared storage. A session without one gets a folder
+    in its warehouse (``spark.sql.warehouse.dir``), which the driver and all
+    executors reach as well.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
-    if not folder:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="racelake-checkpoints-"))
-        else:
-            raise RuntimeError(
-                "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
-            )
-        folder = sc.getCheckpointDir()
-    return folder.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(
+            spark.conf.get("spark.checkpoint.dir", None)
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        )
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def stored(df: DataFrame, **options: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    Cuts the lineage in shared storage, so a lost executor costs no earlier
+    work, and gives later plans the true size of the rows.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/racelake-stored-{uuid.uuid4().hex}"
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @dataclass(frozen=True)
