@@ -11,15 +11,18 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
 #: Pieces remembered per Python worker (about 200 bytes each); common words come early, later ones are encoded again.
-REMEMBERED = 500_000
+REMEMBERED = 1_200_000
 ID_BYTES = 4
 
 # A space with white space before it, and white space or the end after it.
 _UNSAFE_CUT = re.compile(r" (?<=\s )(?!\S)")
+# A word, ASCII marks behind it, and the start of the next line: tokenizers split between these.
+_WORD = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)(?:\n(\S.*))?", re.DOTALL)
 
 
 def tokenizer_json(path: str | None, name: str) -> str:
@@ -33,37 +36,68 @@ def tokenizer_json(path: str | None, name: str) -> str:
         return file.read()
 
 
-class Encoder(dict):
-    """Ids of texts as little-endian unsigned 32-bit integers. As a dictionary: ids of ' ' + piece."""
+class Encoder:
+    """Ids of texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
-        super().__init__()
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._marks = {mark: self._whole(mark) for mark in ".,"}
+        self._known: dict[str, bytes] = {}  # pieces that follow a space
+        self._start = lru_cache(1 << 16)(self._whole)  # pieces that follow none
+        # Each word has one token that opens it with its space, or one that closes it.
+        vocabulary = self._tokenizer.get_vocab()
+        closing = any(token.endswith("</w>") for token in vocabulary)
+        self._edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._edge[[i for token, i in vocabulary.items() if (token.endswith("</w>") if closing else token[0] == "Ġ")]] = True
+        self._closing = closing
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in self._marks and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + self._marks[piece[-1]]
-        else:
-            ids = self._whole(" " + piece)
-        if len(self) < REMEMBERED:
-            self[piece] = ids
-        return ids
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters, each after a space, from one call."""
+        ids = np.frombuffer(self._whole("".join(f" {word}" for word in words)), "<u4")
+        edges = np.flatnonzero(self._edge[ids])
+        if not words or len(edges) != len(words):
+            return {word: self._whole(f" {word}") for word in words}
+        ends = (edges + 1 if self._closing else np.append(edges[1:], len(ids))) * ID_BYTES
+        data = ids.tobytes()
+        return {word: data[a:b] for word, (a, b) in zip(words, pairwise([0, *ends.tolist()]), strict=True)}
+
+    def _new(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of pieces that follow a space and are not known yet."""
+        cut = {piece: _WORD.fullmatch(piece) for piece in pieces}
+        cut = {piece: parts.groups() if parts and parts[1].isalpha() else None for piece, parts in cut.items()}
+        words = self._words([word for word in {parts[0] for parts in cut.values() if parts} if word not in self._known])
+        found = {}
+        for piece, parts in cut.items():
+            if parts:
+                word, marks, line = parts
+                found[piece] = (self._known.get(word) or words[word]) + self._start(marks)
+                if line:
+                    found[piece] += self._start("\n") + self._start(line)
+            else:
+                found[piece] = self._whole(f" {piece}")
+        if len(self._known) < REMEMBERED:
+            self._known |= words
+            self._known |= {p: ids for p, ids in found.items() if p and not p[0].isspace() and "\n" not in p}
+        return found
 
     def ids(self, text: str | None) -> bytes:
         """Ids of a whole text; null is empty."""
         if not text:
             return b""
-        if _UNSAFE_CUT.search(text):
-            return self._whole(text)
         first, *rest = text.split(" ")
-        return self._whole(first) + b"".join(map(self.__getitem__, rest))
+        found = list(map(self._known.get, rest))
+        if None in found:
+            # Pieces that begin with white space are never remembered, so no such text gets past here.
+            if _UNSAFE_CUT.search(text):
+                return self._whole(text)
+            new = self._new({piece for piece, ids in zip(rest, found, strict=True) if ids is None})
+            found = [new[piece] if ids is None else ids for piece, ids in zip(rest, found, strict=True)]
+        return self._start(first) + b"".join(found)
 
 
 @lru_cache(maxsize=2)
