@@ -6,8 +6,9 @@ sends a slice of ``SLICE`` tokens; credit left over carries to later windows.
 A queue's k-th slice is thus due at a time that follows from k and its share
 alone, so sorting the slices by due time gives the order of service at any
 scale, across all windows and partitions. Slices divide a sequence evenly.
-The unfinished slice at the end of each queue is packed last, cut where a
-sequence is full, so only the last sequence needs padding.
+Every partition of the input cuts its share of a queue by itself; the unfinished
+slices at their ends are packed last, cut where a sequence is full, so only the
+last sequence needs padding.
 """
 
 from __future__ import annotations
@@ -28,40 +29,81 @@ END_ID = 1
 SEQUENCE = 2048
 SLICE = 256
 
-_QUEUED = "part int, queue string, doc_id long, place long, doc_tokens long, ids binary"
 _PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, "
-    "queue string, slice long, in_slice long, tail_place long"
+    "part int, queue string, slice long, in_slice long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 )
+_NAMES = [field.split(" ")[0] for field in _PIECES.split(", ")]
+_KINDS = [pa.int32(), pa.string(), *[pa.int64()] * 7, pa.binary()]
 
 
-def _queue_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Ids of every document with its place among its part's tokens of the same source."""
+def _pieces(docs: DataFrame, tokenizer: str, end_id: int, keep_ids: bool) -> DataFrame:
+    """All documents in pieces, none of which crosses a slice of its part's queue.
+
+    Pieces of unfinished slices have no slice number and always keep their ids.
+    """
     end = end_id.to_bytes(ID_BYTES, "little")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sent = encoder(tokenizer).ids, {}
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, finished, part = encoder(tokenizer).ids, [], None
+        slices: dict[str, int] = {}
+        open_pieces: dict[str, list[tuple]] = {}  # of each queue's current slice
+        filled: dict[str, int] = {}
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _KINDS, strict=True)], names=_NAMES)
+
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                piece = batch.slice(at, 1000)
-                whole = [ids(text.as_py()) + end for text in piece["text"]]
-                places = []
-                for queue, data in zip(piece["queue"].to_pylist(), whole, strict=True):
-                    places.append(sent.get(queue, 0))
-                    sent[queue] = places[-1] + len(data) // ID_BYTES
-                yield pa.record_batch(
-                    {
-                        "part": piece["part"], "queue": piece["queue"], "doc_id": piece["doc_id"],
-                        "place": pa.array(places, pa.int64()),
-                        "doc_tokens": pa.array([len(data) // ID_BYTES for data in whole], pa.int64()),
-                        "ids": pa.array(whole, pa.binary()),
-                    }
-                )
+            for part, queue, doc_id, text in (row for at in range(0, batch.num_rows, 100) for row in _rows(batch.slice(at, 100))):
+                data, start = ids(text) + end, 0
+                tokens = len(data) // ID_BYTES
+                while start < tokens:
+                    inside = filled.get(queue, 0)
+                    length = min(tokens - start, SLICE - inside)
+                    piece = data[start * ID_BYTES : (start + length) * ID_BYTES]
+                    held = open_pieces.setdefault(queue, [])
+                    held.append((part, queue, None, inside, doc_id, start, length, zlib.crc32(piece), tokens, piece))
+                    filled[queue] = (inside + length) % SLICE
+                    start += length
+                    if not filled[queue]:
+                        number = slices[queue] = slices.get(queue, -1) + 1
+                        finished += [(*p[:2], number, *p[3:9], p[9] if keep_ids else None) for p in held]
+                        held.clear()
+                if len(finished) > 5_000:
+                    yield batch_of(finished)
+                    finished = []
+        if finished := finished + [p for held in open_pieces.values() for p in held]:
+            yield batch_of(finished)
 
     # The letter in front keeps a null source apart from an empty one.
     queue = F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("null"))
     rows = docs.select(F.spark_partition_id().alias("part"), queue.alias("queue"), F.col("doc_id").cast("long"), "text")
-    return stored(rows.mapInArrow(encode, _QUEUED), compression="zstd")
+    return stored(rows.mapInArrow(cut, _PIECES), compression="zstd")
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in batch.columns), strict=True)
+
+
+def _pack_rest(rest: DataFrame, first: int) -> DataFrame:
+    """Pieces of unfinished slices one after the other from place ``first`` of the stream, cut where a sequence ends."""
+    order = [F.col("queue"), F.col("part"), F.col("in_slice")]
+    placed = with_running_totals(rest, order, {"before": F.col("length")}).withColumn("stream", F.col("before") + first)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for *kept, start, length, _, tokens, ids, stream in _rows(batch):
+                done = 0
+                while done < length:
+                    size = min(length - done, SEQUENCE - (stream + done) % SEQUENCE)
+                    piece = ids[done * ID_BYTES : (done + size) * ID_BYTES]
+                    rows.append((*kept, start + done, size, zlib.crc32(piece), tokens, piece, stream + done))
+                    done += size
+            if rows:
+                columns = zip(zip(*rows, strict=True), [*_KINDS, pa.int64()], strict=True)
+                yield pa.record_batch([pa.array(c, t) for c, t in columns], names=[*_NAMES, "stream"])
+
+    return placed.select(*_NAMES, "stream").mapInArrow(cut, f"{_PIECES}, stream long")
 
 
 def pack_documents(
@@ -79,50 +121,24 @@ def pack_documents(
     one piece. A null or empty text is the end id alone, null sources form a
     queue of their own, and rows with equal ids are packed each for itself.
     """
-    queued = _queue_documents(docs, tokenizer, end_id)
-    by_part = queued.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens"))
+    pieces = _pieces(docs, tokenizer, end_id, keep_ids)
+    by_part = pieces.groupBy("queue", "part").agg(F.sum("length").alias("tokens"), F.max("slice").alias("last"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    by_part = stored(by_part.withColumn("before_part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))))
-
-    queues = by_part.groupBy("queue").agg(F.sum("tokens").alias("queue_tokens"))
-    queues = queues.withColumns({"slices": F.floor(F.col("queue_tokens") / SLICE), "tail": F.col("queue_tokens") % SLICE})
-    queues = stored(with_running_totals(queues, [F.col("queue")], {"tail_start": F.col("tail")}))
-    all_slices = queues.agg(F.coalesce(F.sum("slices"), F.lit(0))).first()[0]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                out = [
-                    (doc, a - first, b - a, zlib.crc32(piece := ids[(a - first) * ID_BYTES : (b - first) * ID_BYTES]), n,
-                     piece if keep_ids else None, queue, *where)
-                    for queue, doc, first, n, ids, slices, tail_start in zip(
-                        *(c.to_pylist() for c in batch.slice(at, 1000).columns), strict=True
-                    )
-                    for a, b, *where in _cuts(first, first + n, slices, all_slices * SLICE + tail_start)
-                ]
-                kinds = [pa.int64()] * 5 + [pa.binary(), pa.string()] + [pa.int64()] * 3
-                names = [field.split(" ")[0] for field in _PIECES.split(", ")]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
-
-    placed = queued.join(by_part.select("queue", "part", "before_part"), ["queue", "part"]).join(
-        queues.select("queue", "slices", "tail_start"), "queue"
-    )
-    first = (F.col("before_part") + F.col("place")).alias("first")
-    pieces = placed.select("queue", "doc_id", first, "doc_tokens", "ids", "slices", "tail_start").mapInArrow(cut, _PIECES)
-    pieces = stored(pieces, compression="zstd")
-
-    # Each full slice has exactly one piece at its start.
-    weight = F.col("queue_tokens").cast("double")
+    before = F.coalesce(F.sum(F.coalesce(F.col("last") + 1, F.lit(0))).over(earlier), F.lit(0))
+    weight = F.sum("tokens").over(Window.partitionBy("queue")).cast("double")
     for source, share in (shares or {}).items():
         weight = F.when(F.col("queue") == f"s{source}", F.lit(float(share))).otherwise(weight)
-    due = (F.col("slice") + 0.5) / F.col("weight")
-    slices = pieces.where((F.col("in_slice") == 0) & F.col("slice").isNotNull()).select("queue", "slice")
-    slices = slices.join(queues.select("queue", weight.alias("weight")), "queue").select("queue", "slice", due.alias("due"))
-    served = numbered(slices, [F.col("due"), F.col("queue")], "turn").select("queue", "slice", "turn")
-
-    full = pieces.where(F.col("slice").isNotNull()).join(served, ["queue", "slice"])
-    full = full.withColumn("stream", F.col("turn") * SLICE + F.col("in_slice")).drop("turn")
-    stream = full.unionByName(pieces.where(F.col("slice").isNull()).withColumn("stream", F.col("tail_place")).select(*full.columns))
+    by_part = stored(by_part.select("queue", "part", before.alias("before"), weight.alias("weight")))
+
+    # Each finished slice has exactly one piece at its start.
+    slices = pieces.where((F.col("in_slice") == 0) & F.col("slice").isNotNull()).select("queue", "part", "slice")
+    due = (F.col("before") + F.col("slice") + 0.5) / F.col("weight")
+    slices = slices.join(by_part, ["queue", "part"]).select("queue", "part", "slice", due.alias("due"))
+    served = numbered(slices, [F.col("due"), F.col("queue")], "turn").select("queue", "part", "slice", "turn")
+
+    stream = pieces.join(served, ["queue", "part", "slice"]).withColumn("stream", F.col("turn") * SLICE + F.col("in_slice"))
+    rest = _pack_rest(pieces.where(F.col("slice").isNull()), served.count() * SLICE)
+    stream = stream.select(*_NAMES, "stream").unionByName(rest)
     return stream.select(
         "doc_id",
         F.when(F.col("queue") != "null", F.substring("queue", 2, 1 << 30)).alias("source"),
@@ -136,24 +152,6 @@ def pack_documents(
     )
 
 
-def _cuts(a: int, end: int, slices: int, tail_at: int) -> Iterator[tuple[int, int, int | None, int | None, int | None]]:
-    """(from, to, slice, place in slice, place in the stream) for a queue's tokens a .. end.
-
-    Full slices leave the stream place open; ``tail_at`` is where the queue's
-    last, unfinished slice begins in the stream.
-    """
-    while a < end:
-        number, inside = divmod(a, SLICE)
-        if number < slices:
-            b = min(end, a + SLICE - inside)
-            yield a, b, number, inside, None
-        else:
-            at = tail_at + a - slices * SLICE
-            b = min(end, a + SEQUENCE - at % SEQUENCE)
-            yield a, b, None, None, at
-        a = b
-
-
 def run_pack_documents(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, mixing sources by their token counts."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
