@@ -82,9 +82,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"caught up {len(deliveries.batch_dates())} deliveries into {args.lake}")
         else:
             date = args.date or deliveries.batch_dates()[-1]
-            pipeline.load_delivery_batch(spark, deliveries, lake, date, args.data_source).orderBy("race_id").show(
-                1000, truncate=False
-            )
+            audit = pipeline.load_delivery_batch(spark, deliveries, lake, date, args.data_source)
+            for row in audit.orderBy("race_id").toLocalIterator():
+                print(*row, sep="\t")
         return 0
 
     jobs = report_jobs()

@@ -3,10 +3,8 @@
 Both are iterative Spark jobs over small per-iteration tables (one row per
 driver) and never build all pairs of a group:
 
-* Components: drivers are linked through memberships (season, team). Label
-  propagation alternates "smallest label per membership group" and "smallest
-  label per driver" until no label changes; the star through each group
-  connects the same drivers as all teammate pairs would.
+* Components: every driver is linked to one driver of each team and season it
+  was in, which connects the same drivers as all teammate pairs would.
 * PageRank: in a race, every driver behind v sends to v. The sum of those
   contributions is a suffix sum over the race's finishing order (race total
   minus the running sum up to v's place), so each iteration is one window per
@@ -19,15 +17,20 @@ executor loss.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from racelake.operators.components import connected_components
 from racelake.plans.model import CURRENT_RESULTS_SQL, Archive
+from racelake.sources.lake import stored
 
 DAMPING = 0.85
+# Largest total error of the scores. Each round shrinks the error, 2 at most, by the
+# damping factor, so this fixes the number of rounds that always suffices.
 PAGERANK_TOLERANCE = 1e-12
-PAGERANK_MAX_ITERATIONS = 300
-COMPONENT_MAX_ITERATIONS = 1000
+PAGERANK_ROUNDS = math.ceil(math.log(PAGERANK_TOLERANCE / 2) / math.log(DAMPING))
 
 
 def _current_in_races(archive: Archive) -> DataFrame:
@@ -42,31 +45,16 @@ def teammate_memberships(current_with_year: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
+def teammate_components(memberships: DataFrame) -> DataFrame:
     """driver_id, component_id (smallest driver id of its component), component_size."""
-    members = memberships.checkpoint(eager=True)
-    labels = members.select("driver_id").distinct().withColumn("label", F.col("driver_id")).checkpoint(eager=True)
-    for _ in range(COMPONENT_MAX_ITERATIONS):
-        group_label = members.join(labels, "driver_id").groupBy("race_year", "constructor_id").agg(
-            F.min("label").alias("group_label")
-        )
-        proposed = members.join(group_label, ["race_year", "constructor_id"]).groupBy("driver_id").agg(
-            F.min("group_label").alias("proposed")
-        )
-        updated = (
-            labels.join(proposed, "driver_id", "left")
-            .select("driver_id", F.least("label", F.coalesce("proposed", "label")).alias("label"), "label")
-            .toDF("driver_id", "label", "old")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("driver_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "driver_id", F.col("label").alias("component_id"), "component_size"
-    )
+    members = stored(memberships)
+    first = members.groupBy("race_year", "constructor_id").agg(F.min("driver_id").alias("first_id"))
+    # Links to one driver of each team and season connect the same drivers as all pairs.
+    roots = connected_components(members.join(first, ["race_year", "constructor_id"]), "driver_id", "first_id")
+    labels = members.select("driver_id").distinct().join(roots.withColumnRenamed("node", "driver_id"), "driver_id", "left")
+    labels = stored(labels.select("driver_id", F.coalesce("component", "driver_id").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("driver_id", "component_id", "component_size")
 
 
 def finish_places(current_with_year: DataFrame) -> DataFrame:
@@ -95,7 +83,7 @@ def finish_order_pagerank(places: DataFrame, spark: SparkSession) -> DataFrame:
     scores = weights.select("driver_id", F.lit(1.0 / n).alias("score"), "out_weight").checkpoint(eager=True)
     dangling = scores.where(F.col("out_weight") == 0).agg(F.sum("score")).first()[0] or 0.0
     upto_place = by_race.orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
-    for _ in range(PAGERANK_MAX_ITERATIONS):
+    for _ in range(PAGERANK_ROUNDS):
         share = scores.select(
             "driver_id", F.when(F.col("out_weight") > 0, F.col("score") / F.col("out_weight")).otherwise(0.0).alias("x")
         )
@@ -131,158 +119,13 @@ def finish_order_pagerank(places: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 def run_teammate_components(spark: SparkSession, source: str) -> DataFrame:
-    return connected_components(teammate_memberships(_current_in_races(Archive(spark, source))))
+    return teammate_components(teammate_memberships(_current_in_races(Archive(spark, source))))
 
 
 def run_finish_order_pagerank(spark: SparkSession, source: str) -> DataFrame:
     return finish_order_pagerank(finish_places(_current_in_races(Archive(spark, source))), spark)
 
 
-# Elo ratings.
-
-ELO_START = 1500.0
-ELO_K = 32.0
-# Upper bound on result rows one sequential task rates before handing the
-# ratings on (plus at most one race); chunks end at race boundaries.
-ELO_CHUNK_ROWS = 2_000_000
-
-ELO_STATE = "driver_id long, rating double, races_rated long, peak_rating double"
-
-
-def chunk_rater(start: float = ELO_START, k: float = ELO_K):
-    """The per-chunk rating function for ``applyInPandas``.
-
-    Built in a factory so the function (and its constants) travel to the
-    Python workers by value; workers need no copy of this package.
-    """
-
-    def rate(pdf):
-        """Rate one chunk of races in calendar order (pandas, inside one task).
-
-        Input rows: race_id, race_date, driver_id, place, prior rating fields.
-        For a race with n >= 2 drivers, every driver's change is
-        k / (n - 1) * sum over opponents of (score - expected), from ratings
-        before the race; the pairwise terms are a small n x n numpy array.
-        """
-        import numpy as np
-        import pandas as pd
-
-        ratings = dict(zip(pdf.driver_id, pdf.rating))
-        rated = dict(zip(pdf.driver_id, pdf.races_rated))
-        peak = dict(zip(pdf.driver_id, pdf.peak_rating))
-        races = pdf.sort_values(["race_date", "race_id"]).groupby(["race_date", "race_id"], sort=True)
-        for _, race in races:
-            n = len(race)
-            if n < 2:
-                continue
-            ids = race.driver_id.to_numpy()
-            place = race.place.to_numpy()
-            r = np.array([ratings[i] for i in ids])
-            expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
-            score = (place[:, None] < place[None, :]) + 0.5 * (place[:, None] == place[None, :])
-            change = k / (n - 1) * (score - expected).sum(axis=1)
-            for driver, delta in zip(ids, change):
-                ratings[driver] += delta
-                rated[driver] += 1
-                previous = peak[driver]
-                peak[driver] = ratings[driver] if pd.isna(previous) else max(previous, ratings[driver])
-        drivers = list(ratings)
-        return pd.DataFrame(
-            {
-                "driver_id": drivers,
-                "rating": [ratings[d] for d in drivers],
-                "races_rated": [rated[d] for d in drivers],
-                "peak_rating": [peak[d] for d in drivers],
-            }
-        )
-
-    return rate
-
-
-def race_chunks(places: DataFrame, max_rows: int = ELO_CHUNK_ROWS) -> tuple[DataFrame, int]:
-    """Number races into consecutive chunks of about ``max_rows`` rows.
-
-    Ratings flow race to race, so a chunk may end at any race boundary.
-    Consecutive small seasons share a chunk; a season larger than
-    ``max_rows`` is split at race boundaries by its running row count (a
-    window per season, computed in parallel). No chunk holds more than
-    ``max_rows`` plus one race. Only one count per season reaches the
-    driver. Returns (race_id, chunk) and the number of chunks.
-    """
-    per_race = places.groupBy("race_year", "race_date", "race_id").agg(F.count(F.lit(1)).alias("__rows"))
-    in_season = Window.partitionBy("race_year").orderBy("race_date", "race_id").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    per_race = per_race.withColumn("__cum", F.sum("__rows").over(in_season))
-    plan, chunk, size = [], 0, 0
-    for row in per_race.groupBy("race_year").agg(F.sum("__rows").alias("n")).orderBy("race_year").collect():
-        n = row["n"]
-        if n > max_rows:
-            if size:
-                chunk, size = chunk + 1, 0
-            pieces = (n - 1) // max_rows + 1
-            plan.append((row["race_year"], chunk, True))
-            chunk, size = chunk + pieces, 0
-            continue
-        if size and size + n > max_rows:
-            chunk, size = chunk + 1, 0
-        plan.append((row["race_year"], chunk, False))
-        size += n
-    total = chunk + (1 if size else 0)
-    seasons = places.sparkSession.createDataFrame(plan, "race_year int, __base int, __split boolean")
-    numbered = per_race.join(seasons, "race_year").select(
-        "race_id",
-        (
-            F.col("__base")
-            + F.when(F.col("__split"), F.floor((F.col("__cum") - 1) / F.lit(max_rows))).otherwise(F.lit(0))
-        ).cast("int").alias("chunk"),
-    )
-    return numbered, total
-
-
-def driver_elo_ratings(places: DataFrame, spark: SparkSession, max_rows: int = ELO_CHUNK_ROWS) -> DataFrame:
-    """Elo rating of every driver after the last race, races rated and peak.
-
-    ``places`` has race_id, race_year, race_date, driver_id, place (one row per
-    race and driver).
-    """
-    numbered, chunks = race_chunks(places, max_rows)
-    places = places.join(numbered, "race_id").repartition("chunk").checkpoint(eager=True)
-    state = spark.createDataFrame([], ELO_STATE)
-    for chunk_id in range(chunks):
-        rows = places.where(F.col("chunk") == chunk_id).drop("chunk")
-        prior = rows.select("driver_id").distinct().join(state, "driver_id", "left").select(
-            "driver_id",
-            F.coalesce("rating", F.lit(ELO_START)).alias("rating"),
-            F.coalesce("races_rated", F.lit(0)).cast("long").alias("races_rated"),
-            F.col("peak_rating"),
-        )
-        chunk = rows.join(prior, "driver_id").withColumn("__chunk", F.lit(chunk_id))
-        rated = chunk.groupBy("__chunk").applyInPandas(chunk_rater(), ELO_STATE)
-        state = (
-            state.join(rated.select("driver_id"), "driver_id", "left_anti")
-            .unionByName(rated)
-            .checkpoint(eager=True)
-        )
-    return state.select(
-        "driver_id", "rating", "races_rated", F.coalesce("peak_rating", F.lit(ELO_START)).alias("peak_rating")
-    )
-
-
-def elo_places(archive: Archive) -> DataFrame:
-    current = archive.current_results().where(F.col("driver_id").isNotNull() & F.col("position").isNotNull())
-    cal = archive.deliveries.races().select(
-        F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("date").alias("race_date")
-    )
-    return current.join(cal, "race_id").groupBy("race_id", "race_year", "race_date", "driver_id").agg(
-        F.min("position").alias("place")
-    )
-
-
-def run_driver_elo_ratings(spark: SparkSession, source: str) -> DataFrame:
-    return driver_elo_ratings(elo_places(Archive(spark, source)), spark)
-
-
 # Reference SQL (DuckDB, over the raw tables registered under their names):
 # components by reachability over explicit teammate links.
 

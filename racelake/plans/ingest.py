@@ -35,9 +35,9 @@ from racelake.sources.lake import (
     append,
     list_names,
     overwrite,
-    path_exists,
     replace_by_key,
     replace_partitions,
+    stored,
     touch,
 )
 from racelake.sources.processed import processed_columns, to_processed
@@ -51,7 +51,6 @@ COLUMN_TYPES = {"race_year": "int", "race_id": "bigint"}
 DEFAULT_SOURCE = "archive"
 DEFAULT_FILE_DATE = "2021-03-21"
 LOAD_LOG = "_results_load_log"
-STAGED_RESULTS = "_results_by_delivery"
 RACE_BUCKETS = 64
 
 
@@ -121,6 +120,8 @@ def load_results_batch(
     raw = raw_batch if raw_batch is not None else deliveries.results(file_date)
     batch = prepare("results", raw, data_source, file_date)
     path = lake.processed("results")
+    if mode != "append":
+        batch = _without_superseded(deliveries.spark, lake, batch, file_date)
     if mode == "append":
         append(batch, path, PARTITION_KEYS["results"])
     elif mode == "replace":
@@ -132,6 +133,21 @@ def load_results_batch(
     _log_batch(deliveries.spark, lake, file_date, mode)
 
 
+def _without_superseded(spark: SparkSession, lake: Lake, batch: DataFrame, oldest: str) -> DataFrame:
+    """The rows of ``batch`` (delivered from ``oldest`` on) whose race is not stored from a later delivery.
+
+    Makes loads safe in any order: an old delivery loaded again, or late,
+    leaves later corrections in place. Without a later load there is nothing
+    to compare.
+    """
+    if all(date <= oldest for date in loaded_batches(spark, lake)):
+        return batch
+    kept = spark.read.schema(batch.schema).parquet(lake.processed("results")).groupBy("race_id").agg(F.max("file_date").alias("__kept"))
+    kept = stored(kept).withColumnRenamed("race_id", "__race")
+    later = batch["race_id"].eqNullSafe(kept["__race"]) & (kept["__kept"] > batch["file_date"])
+    return batch.join(kept, later, "left_anti")
+
+
 def _log_batch(spark: SparkSession, lake: Lake, file_date: str | list[str], mode: str) -> None:
     """Record committed batches (one date or a list) in the load log.
 
@@ -158,34 +174,32 @@ def load_results(
 ) -> list[str]:
     """Load every results batch not yet logged, oldest first; returns the dates loaded.
 
-    Safe to rerun after a stop at any point: logged batches are skipped and an
-    interrupted batch is redone. For append mode a rerun is only safe because
-    of the log; the append itself never deduplicates.
+    Logged batches are skipped and an interrupted batch is redone. In the
+    replacing modes that is safe after a stop at any point. An append never
+    deduplicates: a stop after its write and before its log entry leaves rows
+    that a rerun would add again, so append only where that can be checked.
     """
     done = loaded_batches(deliveries.spark, lake)
     pending = sorted(d for d in (dates if dates is not None else deliveries.batch_dates()) if d not in done)
-    read_batch = batch_reader(deliveries, lake) if len(pending) > 1 else deliveries.results
+    read_batch = batch_reader(deliveries, pending) if len(pending) > 1 else deliveries.results
     for file_date in pending:
         load_results_batch(deliveries, lake, file_date, mode, data_source, read_batch(file_date))
     return pending
 
 
-def batch_reader(deliveries: Deliveries, lake: Lake):
-    """A function from delivery date to that batch's raw results rows.
+def batch_reader(deliveries: Deliveries, dates: list[str]):
+    """A function from each of ``dates`` to that batch's raw results rows.
 
-    Dated raw deliveries already sit in one folder per date. A single results
-    table is first staged once into a copy partitioned by ``file_date``, so
-    each batch read prunes to its own folder instead of scanning every
-    delivery again; a replay of N batches reads the table once, not N times.
-    The stage counts as done only once its write has committed (``_SUCCESS``).
+    Dated raw deliveries already sit in one folder per date. From a single
+    results table, the batches about to be loaded are first copied to scratch
+    storage partitioned by ``file_date``, so each batch read prunes to its own
+    folder: a replay of N batches reads the table once, not N times.
     """
     if deliveries.layout == "raw":
         return deliveries.results
-    spark = deliveries.spark
-    staged = lake.processed(STAGED_RESULTS)
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        overwrite(deliveries.results().where(F.col("file_date").isNotNull()), staged, ["file_date"])
-    table = spark.read.schema(schemas.RESULTS).parquet(staged)
+    staged = Lake.scratch(deliveries.spark, "results-by-delivery").processed("results")
+    overwrite(deliveries.results_batches(dates), staged, ["file_date"])
+    table = deliveries.spark.read.schema(schemas.RESULTS).parquet(staged)
     return lambda file_date: table.where(F.col("file_date") == F.lit(file_date))
 
 
@@ -208,6 +222,7 @@ def load_results_backlog(
         return []
     batches = prepare("results", deliveries.results_batches(pending), data_source, None)
     latest = latest_per_key(batches, "race_id", "file_date", distinct=False, keep_null_key=True)
+    latest = _without_superseded(spark, lake, latest, pending[0])
     replace_by_key(spark, lake.processed("results"), latest, "race_id", RACE_BUCKETS)
     _log_batch(spark, lake, pending, "merge")
     return pending

@@ -37,9 +37,9 @@ def circuit_lap_records(lap_times: DataFrame, cal: DataFrame) -> DataFrame:
     fastest = fastest_lap_per_race(lap_times).join(
         cal.select("race_id", "circuit_id", F.col("race_year").alias("year")), "race_id"
     )
-    per_circuit = Window.partitionBy("circuit_id")
+    records = fastest.groupBy("circuit_id").agg(F.min("milliseconds").alias("record_ms"))
     return (
-        fastest.withColumn("record_ms", F.min("milliseconds").over(per_circuit))
+        fastest.join(records, "circuit_id")
         .where(F.col("milliseconds") == F.col("record_ms"))
         .select("circuit_id", "race_id", "year", "driver_id", "lap", "record_ms")
         .distinct()

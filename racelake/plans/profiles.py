@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from racelake.plans.model import Archive
 
-MIN_LAPS = 10
 CLUSTERS = 4
 SEED = 7
 SLOW_FACTOR = 1.2
@@ -50,7 +49,7 @@ def profile_features(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
     feats = scaled.groupBy(*key).agg(
         F.count(F.lit(1)).alias("laps"),
-        (F.covar_pop("__frac", "__rel") / F.var_pop("__frac")).alias("trend"),
+        F.try_divide(F.covar_pop("__frac", "__rel"), F.var_pop("__frac")).alias("trend"),
         F.stddev_pop("__rel").alias("spread"),
         F.avg((F.col("__rel") >= SLOW_FACTOR).cast("double")).alias("slow_share"),
         (
@@ -59,8 +58,7 @@ def profile_features(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
         ).alias("late_vs_early"),
     )
     return (
-        feats.where(F.col("laps") >= MIN_LAPS)
-        .join(stops, key, "left")
+        feats.join(stops, key, "left")
         .withColumn("stops", F.coalesce(F.col("stops"), F.lit(0)).cast("double"))
         .fillna(0.0, subset=["trend", "late_vs_early"])
     )

@@ -156,13 +156,13 @@ def upsert_latest(spark: SparkSession, target: str, batch: DataFrame, buckets: i
     incoming = batch.where(F.col("result_id").isNotNull()).select(*UPSERT_COLUMNS).withColumn("bucket", bucket)
     if path_exists(spark, target):
         touched = incoming.select("bucket").distinct()
-        existing = spark.read.parquet(target).join(touched, "bucket", "left_semi").select(*UPSERT_COLUMNS, "bucket")
-        candidates = existing.unionByName(incoming)
+        existing = spark.read.schema(incoming.schema).parquet(target).join(touched, "bucket", "left_semi")
+        candidates = existing.select(*UPSERT_COLUMNS, "bucket").unionByName(incoming)
+        merged = latest_by_result(candidates).withColumn("bucket", bucket).checkpoint(eager=True)
     else:
-        candidates = incoming
-    merged = latest_by_result(candidates).withColumn("bucket", bucket).checkpoint(eager=True)
+        merged = latest_by_result(incoming).withColumn("bucket", bucket)
     (
-        merged.repartition("bucket")
+        merged.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

@@ -168,8 +168,18 @@ def run_points_gap_to_leader(spark: SparkSession, source: str) -> DataFrame:
     return points_gap_to_leader(_progression(spark, source))
 
 
+def finished_seasons(progression: DataFrame, cal: DataFrame) -> DataFrame:
+    """race_year of the seasons without a scheduled race after the last one that has results."""
+    last = progression.groupBy("race_year").agg(F.max("race_date").alias("__last"))
+    planned = cal.groupBy("race_year").agg(F.max("race_date").alias("__planned"))
+    return last.join(planned, "race_year").where(F.col("__planned") <= F.col("__last")).select("race_year")
+
+
 def run_championship_clinch_round(spark: SparkSession, source: str) -> DataFrame:
-    return championship_clinch_round(_progression(spark, source))
+    """Clinch rounds of finished seasons; while races are still to come there is no champion."""
+    a = Archive(spark, source)
+    progression = championship_progression(a.current_results(), calendar(a))
+    return championship_clinch_round(progression.join(finished_seasons(progression, calendar(a)), "race_year", "left_semi"))
 
 
 # Reference SQL (DuckDB, over the raw tables registered under their names).

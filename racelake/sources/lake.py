@@ -112,7 +112,7 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     """Replace a whole table. Partitions absent from ``df`` disappear, even in
     a session whose default partition overwrite mode is dynamic."""
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -122,7 +122,7 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to a table, creating it on first use; nothing is deduplicated."""
     if partition_by:
-        df.repartition(*partition_by).write.mode("append").format("parquet").partitionBy(
+        df.hint("rebalance", *partition_by).write.mode("append").format("parquet").partitionBy(
             *partition_by
         ).save(path)
     else:
@@ -136,7 +136,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     retried or repeated write leaves exactly the rows of ``df`` in them.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format("parquet")
@@ -151,7 +151,9 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     Reports are small aggregates (one row per leader and season), so a single
     output file is what the charting tools outside the cluster expect.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    df.coalesce(1).write.mode("overwrite").options(
+        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(path)
 
 
 def replace_by_key(
@@ -170,17 +172,18 @@ def replace_by_key(
     incoming = rows.select(*rows.columns, bucket)
     if path_exists(spark, target):
         touched = incoming.select("bucket").distinct()
-        existing = spark.read.parquet(target).join(touched, "bucket", "left_semi").select(*incoming.columns)
+        # The declared schema also reads a folder whose first write was cut off.
+        existing = spark.read.schema(incoming.schema).parquet(target).join(touched, "bucket", "left_semi").select(*incoming.columns)
         if keep_old:
             merged = existing.unionByName(incoming).distinct()
         else:
             keys = incoming.select(F.col(key).alias("__key")).distinct()
             merged = existing.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_anti").unionByName(incoming)
+        merged = merged.checkpoint(eager=True)
     else:
         merged = incoming.distinct() if keep_old else incoming
-    merged = merged.checkpoint(eager=True)
     (
-        merged.repartition("bucket")
+        merged.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

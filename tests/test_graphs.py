@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from racelake.plans import graphs
 from racelake.plans.model import CURRENT_RESULTS_SQL
@@ -73,53 +72,6 @@ def test_pagerank_matches_power_iteration(spark, duck, sf001):
         assert abs(got[d] - pr[index[d]]) < 1e-9
 
 
-def _elo_brute_force(places):
-    ratings, rated, peak = {}, {}, {}
-    for d in places.driverId.unique():
-        ratings[d], rated[d], peak[d] = 1500.0, 0, None
-    for _, race in places.sort_values(["date", "raceId"]).groupby(["date", "raceId"], sort=True):
-        n = len(race)
-        if n < 2:
-            continue
-        before = {d: ratings[d] for d in race.driverId}
-        for a, pa in zip(race.driverId, race.place):
-            total = 0.0
-            for b, pb in zip(race.driverId, race.place):
-                if a == b:
-                    continue
-                expected = 1 / (1 + 10 ** ((before[b] - before[a]) / 400))
-                score = 1.0 if pa < pb else 0.5 if pa == pb else 0.0
-                total += score - expected
-            ratings[a] = before[a] + 32 / (n - 1) * total
-            rated[a] += 1
-            peak[a] = ratings[a] if peak[a] is None else max(peak[a], ratings[a])
-    return {d: (ratings[d], rated[d], 1500.0 if peak[d] is None else peak[d]) for d in ratings}
-
-
-@pytest.mark.parametrize("max_rows", [400, 60])
-def test_elo_matches_sequential_brute_force(spark, duck, sf01, max_rows):
-    places = duck(sf01, f"""
-        SELECT c.raceId, r.date, c.driverId, min(c.position) AS place
-        FROM ({CURRENT_RESULTS_SQL}) c JOIN races r ON c.raceId = r.raceId
-        WHERE c.driverId IS NOT NULL AND c.position IS NOT NULL
-        GROUP BY c.raceId, r.date, c.driverId""")
-    want = _elo_brute_force(places)
-    from racelake.plans.model import Archive
-
-    # Small chunk sizes force many hand-overs of the ratings between tasks;
-    # 60 rows also splits seasons at race boundaries.
-    places_df = graphs.elo_places(Archive(spark, sf01))
-    _, chunks = graphs.race_chunks(places_df, max_rows)
-    assert chunks > places_df.select("race_year").distinct().count() or max_rows == 400
-    got_df = graphs.driver_elo_ratings(places_df, spark, max_rows=max_rows)
-    got = {r.driver_id: (r.rating, r.races_rated, r.peak_rating) for r in got_df.collect()}
-    assert set(got) == set(want)
-    for d, (rating, rated, peak) in want.items():
-        assert abs(got[d][0] - rating) < 1e-6
-        assert got[d][1] == rated
-        assert abs(got[d][2] - peak) < 1e-6
-
-
 def test_components_match_reference_sql(spark, duck, odd):
     from tests.compare import assert_same
 

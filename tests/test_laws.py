@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from racelake.plans import dominance, pipeline
+from racelake.plans import dominance, ingest, pipeline
 from racelake.plans.ingest import read_processed
 from racelake.sources.deliveries import Deliveries
 from racelake.sources.lake import Lake
@@ -46,7 +46,6 @@ def test_trends_add_up_to_profiles(spark, sf01):
 
 
 def test_appending_a_batch_twice_doubles_it(spark, sf001):
-    from racelake.plans import ingest
 
     deliveries = Deliveries(spark, sf001)
     date = deliveries.batch_dates()[1]
@@ -75,3 +74,24 @@ def test_shuffle_partitioning_does_not_change_results(spark, sf01):
         assert_same(dominance.run_dominant_drivers_by_year(spark, sf01), three)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_deliveries_load_in_any_order_and_in_several_runs(spark, sf001):
+    """Old deliveries loaded late or again leave corrections in place, and later runs find new deliveries."""
+    deliveries = Deliveries(spark, sf001)
+    dates = deliveries.batch_dates()
+    rows = lambda lake: sorted(
+        tuple(r) for r in ingest.read_processed(spark, lake, "results").select("result_id", "position_order", "file_date").collect()
+        if r.result_id is not None
+    )
+    in_order, mixed = Lake.scratch(spark, "in-order"), Lake.scratch(spark, "mixed")
+    ingest.load_results_backlog(deliveries, in_order, dates)
+    ingest.load_results_backlog(deliveries, mixed, dates[-3:])
+    ingest.load_results_backlog(deliveries, mixed, dates)
+    assert rows(mixed) == rows(in_order)
+    ingest.load_results_batch(deliveries, mixed, dates[0], "merge")
+    assert rows(mixed) == rows(in_order)
+    some, rest = Lake.scratch(spark, "some"), dates[-5:]
+    assert ingest.load_results(deliveries, some, "append", dates=rest[:2]) == rest[:2]
+    assert ingest.load_results(deliveries, some, "append", dates=rest) == rest[2:]
+    assert ingest.read_processed(spark, some, "results").count() == deliveries.results_batches(rest).count()

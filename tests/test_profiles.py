@@ -16,7 +16,7 @@ def test_profile_clusters(spark, sf01, duck):
                                           WHERE milliseconds IS NOT NULL) l
             WHERE NOT EXISTS (SELECT 1 FROM pit_stops p WHERE p.raceId = l.raceId AND p.driverId = l.driverId
                               AND p.lap = l.lap)
-            GROUP BY raceId, driverId HAVING count(*) >= {profiles.MIN_LAPS})""").n[0]
+            GROUP BY raceId, driverId)""").n[0]
     assert len(got) == eligible
     assert got.groupby(["race_id", "driver_id"]).size().max() == 1
     assert set(got.cluster) <= set(range(profiles.CLUSTERS))
@@ -25,4 +25,6 @@ def test_profile_clusters(spark, sf01, duck):
     total = ((x - x.mean(axis=0)) ** 2).sum()
     within = sum(((g - g.mean(axis=0)) ** 2).sum() for _, g in
                  ((c, x[got.cluster.to_numpy() == c]) for c in set(got.cluster)))
-    assert within < total
+    labels = np.random.default_rng(1).permutation(got.cluster.to_numpy())
+    shuffled = sum(((x[labels == c] - x[labels == c].mean(axis=0)) ** 2).sum() for c in set(labels))
+    assert within < 0.8 * shuffled <= 0.8 * total
