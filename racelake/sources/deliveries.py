@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from racelake.sources import schemas
-from racelake.sources.lake import checkpoint_root
+from racelake.sources.lake import checkpoint_root, list_names, path_exists
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,8 @@ class RawFormat:
 
 
 RAW_FORMATS = {
-    "circuits": RawFormat("csv", "circuits.csv", True, {"header": "true"}),
-    "races": RawFormat("csv", "races.csv", True, {"header": "true"}),
+    "circuits": RawFormat("csv", "circuits.csv", True, {"header": "true", "escape": '"', "multiLine": "true"}),
+    "races": RawFormat("csv", "races.csv", True, {"header": "true", "escape": '"', "multiLine": "true"}),
     "constructors": RawFormat("json", "constructors.json", True),
     "drivers": RawFormat("json", "drivers.json", True),
     "results": RawFormat("json", "results.json", True),
@@ -75,7 +75,12 @@ class Deliveries:
         checkpoint_root(spark)
 
     def read(self, name: str, file_date: str | None = None) -> DataFrame:
-        """The raw rows of one dataset; for dated datasets optionally one batch."""
+        """The raw rows of one dataset; for dated datasets optionally one batch.
+
+        Without ``file_date``, raw results are read from all dated folders at
+        once, each row with its folder's date, and other dated datasets from
+        the latest folder that has them.
+        """
         schema = schemas.RAW[name]
         if self.layout == "tables":
             df = read_files(self.spark, f"{self.root}/{name}.parquet", schema, "parquet")
@@ -83,9 +88,13 @@ class Deliveries:
                 df = df.where(F.col("file_date") == F.lit(file_date))
             return df
         spec = RAW_FORMATS[name]
+        if name == "results" and file_date is None:
+            every = read_files(self.spark, f"{self.root}/*/{spec.path}", schemas.RESULT_FIELDS, spec.fmt, spec.options)
+            folder = F.regexp_extract("_metadata.file_path", rf"([^/]+)/{spec.path}(/[^/]*)?$", 1)
+            return every.select("*", folder.alias("file_date"))
         if spec.dated:
             if file_date is None:
-                raise ValueError(f"{name} is delivered per date; give file_date")
+                file_date = max(self._dated_folders(spec.path))
             path = f"{self.root}/{file_date}/{spec.path}"
         else:
             path = f"{self.root}/{spec.path}"
@@ -124,10 +133,11 @@ class Deliveries:
                 .collect()
             )
             return [r.file_date for r in rows]
-        jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = jvm_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(jvm_path) if s.isDirectory()]
-        return sorted(n for n in names if fs.exists(jvm_path.suffix(f"/{n}/results.json")))
+        return self._dated_folders(RAW_FORMATS["results"].path)
+
+    def _dated_folders(self, file: str) -> list[str]:
+        """Names of the folders under the root that hold ``file``, oldest first."""
+        return sorted(n for n in list_names(self.spark, self.root) if path_exists(self.spark, f"{self.root}/{n}/{file}"))
 
     # Convenience accessors for the eight datasets.
     def circuits(self) -> DataFrame:
