@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,8 +70,8 @@ def sample_share(labelled: DataFrame, label: str, per_label: int) -> Column:
     return wanted
 
 
-def collect_features(sample: DataFrame, label: str, most: int) -> list[tuple[object, np.ndarray, np.ndarray]]:
-    """(label, buckets, counts) of at most ``most`` rows of ``text``, computed by the executors."""
+def features(sample: DataFrame, label: str, most: int) -> DataFrame:
+    """label, buckets, counts (both as little-endian unsigned 32-bit integers) of at most ``most`` rows of ``text``."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,9 +86,34 @@ def collect_features(sample: DataFrame, label: str, most: int) -> list[tuple[obj
                 )
 
     rows = sample.select(F.col(label).alias("label"), "text").limit(most)
-    kind = dict(rows.dtypes)["label"]
-    found = rows.mapInArrow(extract, f"label {kind}, buckets binary, counts binary").collect()
+    return rows.mapInArrow(extract, f"label {dict(rows.dtypes)['label']}, buckets binary, counts binary")
+
+
+def collect_features(sample: DataFrame, label: str, most: int) -> list[tuple[object, np.ndarray, np.ndarray]]:
+    """(label, buckets, counts) of at most ``most`` rows of ``text``, computed by the executors."""
+    found = features(sample, label, most).collect()
     return sorted(
         ((r.label, np.frombuffer(r.buckets, "<u4"), np.frombuffer(r.counts, "<u4")) for r in found),
         key=lambda x: (str(x[0]), len(x[1]), x[1].tobytes()),
     )
+
+
+def collect_rates(sample: DataFrame, label: str, most: int) -> dict[object, np.ndarray]:
+    """Per label the sum of its texts' feature shares, one number per bucket.
+
+    The executors add up the texts of each label, so the driver receives one
+    row per label whatever the length of the texts. Labels whose texts have no
+    features are left out.
+    """
+
+    def add_up(texts: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(BUCKETS)
+        for buckets, counts in sorted(zip(texts["buckets"], texts["counts"])):
+            shares = np.frombuffer(counts, "<u4")
+            total[np.frombuffer(buckets, "<u4")] += shares / max(1, shares.sum())
+        return pd.DataFrame({"label": texts["label"].iloc[:1], "total": [total.astype("<f8").tobytes()]})
+
+    found = features(sample, label, most)
+    totals = found.groupBy("label").applyInPandas(add_up, f"label {dict(found.dtypes)['label']}, total binary").collect()
+    rates = {r.label: np.frombuffer(r.total, "<f8") for r in totals}
+    return {value: total for value, total in rates.items() if total.any()}

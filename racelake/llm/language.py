@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.llm.features import BUCKETS, collect_features, held_out, mean_rows, sample_share
+from racelake.llm.features import BUCKETS, collect_rates, held_out, mean_rows, sample_share
 
 #: Documents per language that the classifiers learn from (about as many).
 SAMPLE_PER_LANGUAGE = 1_000
@@ -90,12 +90,10 @@ class LanguageModel:
         return predict(F.col(text))
 
 
-def fit(rows: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageModel:
-    """Train the bit classifiers on (language, buckets, counts): log-odds of each feature's rate with and without the bit."""
-    languages = sorted({r[0] for r in rows})
-    seen = np.zeros((max(1, len(languages)), BUCKETS))
-    for language, buckets, counts in rows:
-        seen[languages.index(language), buckets] += counts / counts.sum()
+def fit(totals: dict[str, np.ndarray]) -> LanguageModel:
+    """Train the bit classifiers on each language's feature totals: log-odds of each feature's rate with and without the bit."""
+    languages = sorted(totals)
+    seen = np.stack([totals[name] for name in languages]) if languages else np.zeros((1, BUCKETS))
     rates = seen / np.maximum(seen.sum(1, keepdims=True), 1e-9)
     code = codewords(len(languages))
     weights = np.zeros((BUCKETS, code.shape[1]), np.float32)
@@ -110,7 +108,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
     chosen = known.where(sample_share(known, "lang", per_language))
     languages = known.select("lang").distinct().count()
-    return fit([r for r in collect_features(chosen, "lang", 2 * per_language * max(1, languages)) if len(r[1])])
+    return fit(collect_rates(chosen, "lang", 2 * per_language * max(1, languages)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
