@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,8 @@ BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
 GRAM = 4
 _NEW, _REPEATED = 0, 1
+#: A text's feature shares add up to this whole number.
+WHOLE = 1 << 36
 
 #: Words are runs of letters, digits and non-ASCII bytes.
 _words = WordHasher(bytes_outside((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)))
@@ -70,50 +71,67 @@ def sample_share(labelled: DataFrame, label: str, per_label: int) -> Column:
     return wanted
 
 
-def features(sample: DataFrame, label: str, most: int) -> DataFrame:
-    """label, buckets, counts (both as little-endian unsigned 32-bit integers) of at most ``most`` rows of ``text``."""
+def _counted(text: bytes) -> np.ndarray:
+    """How often each bucket occurs among a text's features."""
+    return np.bincount(np.concatenate([b[s[0] : e[0]] for b, s, e in _buckets([text])]), minlength=BUCKETS)
+
+
+def collect_features(sample: DataFrame, label: str) -> list[tuple[object, np.ndarray, np.ndarray]]:
+    """(label, buckets, counts) of each document in ``sample`` (doc_id, text and the label), computed by the executors.
+
+    Rows with the same id and label count once, so a bound on the ids bounds the result.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(encoded(batch["text"].to_pylist())):
-                buckets, counts = np.unique(np.concatenate([b[s[0] : e[0]] for b, s, e in _buckets([text])]), return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "label": batch["label"].slice(i, 1),
-                        "buckets": pa.array([buckets.astype("<u4").tobytes()], pa.binary()),
-                        "counts": pa.array([counts.astype("<u4").tobytes()], pa.binary()),
-                    }
-                )
-
-    rows = sample.select(F.col(label).alias("label"), "text").limit(most)
-    return rows.mapInArrow(extract, f"label {dict(rows.dtypes)['label']}, buckets binary, counts binary")
-
-
-def collect_features(sample: DataFrame, label: str, most: int) -> list[tuple[object, np.ndarray, np.ndarray]]:
-    """(label, buckets, counts) of at most ``most`` rows of ``text``, computed by the executors."""
-    found = features(sample, label, most).collect()
+                counts = _counted(text)
+                buckets = np.flatnonzero(counts)
+                found = [pa.array([values.astype("<u4").tobytes()], pa.binary()) for values in (buckets, counts[buckets])]
+                yield pa.record_batch([*batch.slice(i, 1).select(["doc_id", "label"]).columns, *found], names=["doc_id", "label", "buckets", "counts"])
+
+    rows = sample.select("doc_id", F.col(label).alias("label"), "text")
+    kinds = dict(rows.dtypes)
+    found = rows.mapInArrow(extract, f"doc_id {kinds['doc_id']}, label {kinds['label']}, buckets binary, counts binary")
+    once = found.groupBy("doc_id", "label").agg(F.min(F.struct("buckets", "counts")).alias("features")).select("label", "features.*")
     return sorted(
-        ((r.label, np.frombuffer(r.buckets, "<u4"), np.frombuffer(r.counts, "<u4")) for r in found),
+        ((r.label, np.frombuffer(r.buckets, "<u4"), np.frombuffer(r.counts, "<u4")) for r in once.collect()),
         key=lambda x: (str(x[0]), len(x[1]), x[1].tobytes()),
     )
 
 
-def collect_rates(sample: DataFrame, label: str, most: int) -> dict[object, np.ndarray]:
+def collect_rates(sample: DataFrame, label: str) -> dict[object, np.ndarray]:
     """Per label the sum of its texts' feature shares, one number per bucket.
 
-    The executors add up the texts of each label, so the driver receives one
-    row per label whatever the length of the texts. Labels whose texts have no
-    features are left out.
+    Each task adds up its own texts and Spark adds up the tasks, so the driver
+    receives one number per label and bucket, whatever the number and length of
+    the texts. Shares are whole multiples of 1 / ``WHOLE``, which makes the sums
+    the same in any order. Labels whose texts have no features are left out.
     """
 
-    def add_up(texts: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(BUCKETS)
-        for buckets, counts in sorted(zip(texts["buckets"], texts["counts"])):
-            shares = np.frombuffer(counts, "<u4")
-            total[np.frombuffer(buckets, "<u4")] += shares / max(1, shares.sum())
-        return pd.DataFrame({"label": texts["label"].iloc[:1], "total": [total.astype("<f8").tobytes()]})
-
-    found = features(sample, label, most)
-    totals = found.groupBy("label").applyInPandas(add_up, f"label {dict(found.dtypes)['label']}, total binary").collect()
-    rates = {r.label: np.frombuffer(r.total, "<f8") for r in totals}
-    return {value: total for value, total in rates.items() if total.any()}
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[object, np.ndarray] = {}
+        for batch in batches:
+            for value, text in zip(batch["label"].to_pylist(), encoded(batch["text"].to_pylist()), strict=True):
+                counts = _counted(text)
+                shares = np.rint(counts * (WHOLE / max(1, counts.sum()))).astype(np.int64)
+                totals[value] = totals.get(value, 0) + shares
+        for value, total in totals.items():
+            buckets = np.flatnonzero(total)
+            yield pa.record_batch(
+                {
+                    "label": pa.array([value] * len(buckets), batch["label"].type),
+                    "bucket": pa.array(buckets, pa.int32()),
+                    "total": pa.array(total[buckets], pa.int64()),
+                }
+            )
+
+    rows = sample.select(F.col(label).alias("label"), "text")
+    sums = rows.mapInArrow(add_up, f"label {dict(rows.dtypes)['label']}, bucket int, total long").groupBy("label", "bucket").agg(F.sum("total").alias("total"))
+    rates: dict[object, np.ndarray] = {}
+    for batch in sums.toArrow().to_batches():
+        values, buckets, totals = batch["label"].to_numpy(zero_copy_only=False), *(batch[c].to_numpy() for c in ("bucket", "total"))
+        for value in set(values):
+            own = values == value
+            rates.setdefault(value, np.zeros(BUCKETS))[buckets[own]] = totals[own] / WHOLE
+    return rates

@@ -107,8 +107,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     """Learn from the text and non-null lang of documents that are not held out."""
     known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
     chosen = known.where(sample_share(known, "lang", per_language))
-    languages = known.select("lang").distinct().count()
-    return fit(collect_rates(chosen, "lang", 2 * per_language * max(1, languages)))
+    return fit(collect_rates(chosen, "lang"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

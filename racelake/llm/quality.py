@@ -85,7 +85,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     chosen = known.where(sample_share(known, "quality", per_label)).distinct().limit(4 * per_label)
     # At most 4 * per_label ids and labels, so they can be sent to every executor.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return fit(collect_features(sample, "quality", 4 * per_label), counts.get(1, 0) / sum(counts.values()))
+    return fit(collect_features(sample, "quality"), counts.get(1, 0) / sum(counts.values()))
 
 
 def score_documents(docs: DataFrame, model: QualityModel, good_from: float = GOOD_FROM) -> DataFrame:
