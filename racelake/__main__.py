@@ -61,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--date")
     load.add_argument("--all", action="store_true")
     load.add_argument("--data-source", default="archive")
+    load.add_argument("--database", help="name the loaded tables database.table in the session's catalog")
     report = sub.add_parser("report", help="write one report")
     report.add_argument("name")
     report.add_argument("--source", required=True)
@@ -85,6 +86,8 @@ def main(argv: list[str] | None = None) -> int:
             audit = pipeline.load_delivery_batch(spark, deliveries, lake, date, args.data_source)
             for row in audit.orderBy("race_id").toLocalIterator():
                 print(*row, sep="\t")
+        if args.database:
+            lake.register_all(spark, args.database)
         return 0
 
     jobs = report_jobs()

@@ -222,12 +222,16 @@ def load_results_backlog(
         return []
     batches = prepare("results", deliveries.results_batches(pending), data_source, None)
     latest = latest_per_key(batches, "race_id", "file_date", distinct=False, keep_null_key=True)
-    latest = _without_superseded(spark, lake, latest, pending[0])
-    replace_by_key(spark, lake.processed("results"), latest, "race_id", RACE_BUCKETS)
-    _log_batch(spark, lake, pending, "merge")
+    store_results(spark, lake, _without_superseded(spark, lake, latest, pending[0]), pending)
     return pending
 
 
+def store_results(spark: SparkSession, lake: Lake, batches: DataFrame, dates: list[str]) -> None:
+    """Make prepared rows the stored results of their races (``merge`` layout) and log their delivery dates."""
+    replace_by_key(spark, lake.processed("results"), batches, "race_id", RACE_BUCKETS)
+    _log_batch(spark, lake, dates, "merge")
+
+
 def results_per_race(results: DataFrame) -> DataFrame:
     """Load audit: result rows per race, highest race id first, NULL last."""
     return (
@@ -247,63 +251,65 @@ def _load_one(spark: SparkSession, source: str, dataset: str, lake: Lake | None,
 
 
 def run_ingest_circuits(
-    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, file_date: str = DEFAULT_FILE_DATE
+    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, file_date: str = DEFAULT_FILE_DATE, lake: Lake | None = None
 ) -> DataFrame:
-    return _load_one(spark, source, "circuits", None, data_source=data_source, file_date=file_date)
+    return _load_one(spark, source, "circuits", lake, data_source=data_source, file_date=file_date)
 
 
 def run_ingest_races(
-    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, file_date: str = DEFAULT_FILE_DATE
+    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, file_date: str = DEFAULT_FILE_DATE, lake: Lake | None = None
 ) -> DataFrame:
-    return _load_one(spark, source, "races", None, data_source=data_source, file_date=file_date)
+    return _load_one(spark, source, "races", lake, data_source=data_source, file_date=file_date)
 
 
 def run_ingest_constructors(
-    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, file_date: str = DEFAULT_FILE_DATE
+    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, file_date: str = DEFAULT_FILE_DATE, lake: Lake | None = None
 ) -> DataFrame:
-    return _load_one(spark, source, "constructors", None, data_source=data_source, file_date=file_date)
+    return _load_one(spark, source, "constructors", lake, data_source=data_source, file_date=file_date)
 
 
 def run_ingest_drivers(
-    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, file_date: str = DEFAULT_FILE_DATE
+    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, file_date: str = DEFAULT_FILE_DATE, lake: Lake | None = None
 ) -> DataFrame:
-    return _load_one(spark, source, "drivers", None, data_source=data_source, file_date=file_date)
+    return _load_one(spark, source, "drivers", lake, data_source=data_source, file_date=file_date)
 
 
-def run_ingest_pit_stops(spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE) -> DataFrame:
-    return _load_one(spark, source, "pit_stops", None, data_source=data_source)
+def run_ingest_pit_stops(spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, lake: Lake | None = None) -> DataFrame:
+    return _load_one(spark, source, "pit_stops", lake, data_source=data_source)
 
 
-def run_ingest_lap_times(spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE) -> DataFrame:
-    return _load_one(spark, source, "lap_times", None, data_source=data_source)
+def run_ingest_lap_times(spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, lake: Lake | None = None) -> DataFrame:
+    return _load_one(spark, source, "lap_times", lake, data_source=data_source)
 
 
-def run_ingest_qualifying(spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE) -> DataFrame:
-    return _load_one(spark, source, "qualifying", None, data_source=data_source)
+def run_ingest_qualifying(spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, lake: Lake | None = None) -> DataFrame:
+    return _load_one(spark, source, "qualifying", lake, data_source=data_source)
 
 
-def run_ingest_results_append(spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE) -> DataFrame:
+def run_ingest_results_append(spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, lake: Lake | None = None) -> DataFrame:
     """Every batch appended in date order, as delivered."""
-    lake = Lake.scratch(spark, "results-append")
+    lake = lake or Lake.scratch(spark, "results-append")
     load_results(Deliveries(spark, source), lake, "append", data_source)
     return read_processed(spark, lake, "results")
 
 
 def run_ingest_results_replace_races(
-    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE
+    spark: SparkSession, source: str, data_source: str = DEFAULT_SOURCE, lake: Lake | None = None
 ) -> DataFrame:
     """Every batch in date order, each replacing the races it holds."""
-    lake = Lake.scratch(spark, "results-replace")
+    lake = lake or Lake.scratch(spark, "results-replace")
     load_results(Deliveries(spark, source), lake, "replace", data_source)
     return read_processed(spark, lake, "results")
 
 
-def run_results_per_race(spark: SparkSession, source: str) -> DataFrame:
-    """Rows per race over every delivered results row.
+def run_results_per_race(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
+    """Rows per race of the results that ``lake`` holds, which shows what a load left behind.
 
-    The appended processed table holds exactly the delivered rows, so the audit
-    is computed over the deliveries themselves, without replaying the appends.
+    Without a lake the delivered rows are counted; those are what an appending
+    load stores.
     """
+    if lake:
+        return results_per_race(read_processed(spark, lake, "results"))
     raw = Deliveries(spark, source).results()
     return results_per_race(raw.select(F.col("raceId").alias("race_id")))
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from racelake.plans.ingest import DEFAULT_SOURCE, prepare, store_results
 from racelake.plans.model import CURRENT_RESULTS_SQL, Archive
 from racelake.sources.deliveries import Deliveries
 from racelake.sources.lake import Lake, overwrite, path_exists
@@ -217,14 +218,18 @@ def race_duration_check(current: DataFrame, lap_times: DataFrame) -> DataFrame:
 
 
 def run_validate_results(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
-    """Validate every delivered row; store the quarantine and the valid rows."""
+    """Validate every delivered row; quarantine the bad ones and load the others into the processed results.
+
+    The valid rows of all deliveries are stored, and their dates are logged as
+    loaded, so later loads bring in new deliveries only. A race without any
+    valid row keeps what is stored.
+    """
     d = Deliveries(spark, source)
     lake = lake or Lake.scratch(spark, "validate")
     validated = validate_results(d.results(), d.races(), d.drivers(), d.constructors()).checkpoint(eager=True)
     overwrite(quarantine(validated), lake.processed("results_quarantine"))
-    overwrite(
-        validated.where(F.col("reason").isNull()).drop("reason"), lake.processed("results_valid")
-    )
+    valid = validated.where(F.col("reason").isNull()).drop("reason")
+    store_results(spark, lake, prepare("results", valid, DEFAULT_SOURCE, None), d.batch_dates())
     return spark.read.parquet(lake.processed("results_quarantine"))
 
 

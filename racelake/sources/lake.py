@@ -81,7 +81,15 @@ class Lake:
         spark.catalog.createTable(
             f"{database}.{table}", path=self.path(layer, table), source="parquet"
         )
-        spark.catalog.recoverPartitions(f"{database}.{table}")
+        if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{table}")):
+            spark.catalog.recoverPartitions(f"{database}.{table}")
+
+    def register_all(self, spark: SparkSession, database: str) -> None:
+        """Expose every stored table of both layers to SQL as ``database.table``."""
+        for layer in (PROCESSED, PRESENTATION):
+            for table in list_names(spark, f"{self.root.rstrip('/')}/{layer}"):
+                if not table.startswith("_"):
+                    self.register(spark, layer, table, database)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from racelake.plans import ingest, pipeline
-from tests.compare import assert_same
+from racelake.sources.lake import Lake
+from tests.compare import assert_same, spark_rows
 
 LOADERS = [
     (ingest.run_ingest_circuits, ingest.INGEST_CIRCUITS_SQL),
@@ -63,3 +64,15 @@ def test_export_reports_round_trip(spark, duck, sf01):
     assert_same(got, duck(sf01, pipeline.EXPORT_DOMINANCE_REPORTS_SQL))
     rows = [(r.race_year, r.avg_points) for r in got.collect()]
     assert rows == sorted(rows, key=lambda r: (r[0], -r[1]))
+
+
+def test_loads_into_one_lake_replace_its_tables(spark, sf001):
+    lake = Lake.scratch(spark, "lasting")
+    for _ in range(2):
+        races = ingest.run_ingest_races(spark, sf001, lake=lake)
+        circuits = ingest.run_ingest_circuits(spark, sf001, lake=lake)
+        lake.register_all(spark, "lasting_tables")
+    assert_same(spark.table("lasting_tables.races").select(*races.columns), spark_rows(races))
+    assert_same(spark.table("lasting_tables.circuits"), spark_rows(circuits))
+    assert races.count() == spark.read.parquet(f"{sf001}/races.parquet").count()
+    spark.sql("DROP DATABASE lasting_tables CASCADE")

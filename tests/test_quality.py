@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from racelake.plans import quality
+from racelake.plans.ingest import load_results_backlog, read_processed, run_results_per_race
 from racelake.sources.deliveries import Deliveries
 from racelake.sources.lake import Lake
 from tests.compare import assert_same, spark_rows
@@ -45,7 +46,11 @@ def test_upsert_batch_by_batch_in_any_order_equals_one_merge(spark, sf001):
 def test_valid_rows_are_the_rest(spark, odd):
     lake = Lake.scratch(spark, "validate-check")
     bad = quality.run_validate_results(spark, odd, lake)
-    valid = spark.read.parquet(lake.processed("results_valid"))
+    valid = read_processed(spark, lake, "results")
     total = Deliveries(spark, odd).results().count()
     assert bad.count() + valid.count() == total
-    assert valid.where(F.col("points") < 0).count() == 0
+    assert valid.where((F.col("points") < 0) | F.col("ingestion_date").isNull()).count() == 0
+    per_race = run_results_per_race(spark, odd, lake)
+    assert per_race.agg(F.sum("result_count")).first()[0] == valid.count() < total
+    # Their deliveries count as loaded, so a later load does not bring the bad rows in.
+    assert load_results_backlog(Deliveries(spark, odd), lake, Deliveries(spark, odd).batch_dates()) == []
