@@ -154,8 +154,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     marked = stored(docs.select("*", fingerprint("text", shingle_words).alias("__fp"), row), compression="zstd")
     small = marked.select(F.col("__fp").alias("fp"), F.struct(F.col("doc_id").isNull(), "doc_id", "__row").alias("member"))
     first = small.groupBy("fp").agg(F.min("member").alias("member")).join(_groups(small, max_distance), "fp")
-    kept = first.groupBy("root").agg(F.min("member")["__row"].alias("__row")).select("__row")
-    return marked.join(stored(kept), "__row", "left_semi").select(*docs.columns)
+    kept = first.groupBy("root").agg(F.min("member")["__row"].alias("__row"))
+    # Most documents have no copies, so the rows to drop are the shorter list to meet the texts with.
+    dropped = stored(small.select("member.__row").join(kept, "__row", "left_anti"))
+    return marked.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
