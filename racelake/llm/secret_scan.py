@@ -1,7 +1,10 @@
 """Finds leaked credentials in documents and removes the false alarms with a random forest.
 
-Candidates are long runs of key-like characters with a digit among them. A
-random forest, trained on findings labelled as real or harmless, judges each by
+Candidates are all values assigned to a credential word (``password=...``), of
+any length and with any punctuation, and everywhere else long runs of key-like
+characters that are no plain words. An assigned value ends at its closing quote
+or, without quotes, at white space. A random forest, trained on findings
+labelled as real or harmless, judges each candidate by
 its length, its changes between digits, capitals and small letters, how much of
 it dictionary words cover, the path of the document, and the words around it.
 The trained trees become nested CASE expressions, so scanning is one pass of
@@ -18,7 +21,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![\w+/\-])(?=[A-Za-z_+/\-]*+[0-9])[A-Za-z0-9_+/\-]{12,}+={0,2}"
+_ISSUERS = r"AKIA|ASIA|AIza|gh[opsu]_|glpat-|xox[abp]-|sk-|sk_live_"
+# A credential word with what may follow it in a name, and the sign or word that assigns a value.
+_ASSIGNED = (
+    r"(?=[PpSsTtAaCcBb])(?i:pass(?:word|wd|phrase|code)|(?<![a-z])pass|pwd|secret|token|(?:api|access|private)[_. \-]?key|credential|(?<![a-z])auth(?:orization)?|bearer)"
+    r"(?:[sS]?(?:[_.\-0-9][\w.\-]{0,30}+)?|(?<=[a-z])[A-Z]\w{0,30}+)[\"'\])]{0,2}"
+    r"(?:\s{0,3}(?::=|=>|={1,3}|:)\s{0,3}|\s{1,3}is:?\s{1,3})(?:(?i:bearer|basic)\s{1,3})?"
+)
+_VALUE = (
+    r"(?:(?<=\")[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+){0,50}+(?<!\")(?=\")|(?<=')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+){0,50}+(?<!')(?=')"
+    r"|(?![\"'])\S*[^\s.,;:)\]}>\"'])"
+)
+# A run needs a digit, a capital inside or an issuer's prefix, and is not itself the name that a value is assigned to.
+_RUN = (
+    rf"(?<![\w+/\-])(?=[A-Za-z_+/\-]*+[0-9]|[A-Za-z][a-z_+/\-]*+[A-Z]|{_ISSUERS})(?=[A-Za-z0-9_+/\-]{{12}})"
+    rf"(?![\w+/\-]{{0,200}}?{_ASSIGNED}[\"']?[^\s\"'])[A-Za-z0-9_+/\-]{{12,}}+={{0,2}}"
+)
+#: The first group is the name before an assigned value, which is not part of the value.
+CANDIDATE = rf"({_ASSIGNED}[\"']?){_VALUE}|{_RUN}"
 REPLACEMENT = "[SECRET]"
 #: Characters of context kept before and after a candidate.
 BEFORE, AFTER = 40, 20
@@ -36,14 +56,18 @@ DICTIONARY = (
     "state step stop store string style sub table tag task team temp test text the time title top track tree two type update user "
     "value version video view web week west white with word work world year zone"
 )
-SECRET_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|auth|bearer)\W{0,6}$"
+SECRET_WORDS = r"(?i)(pass(word|wd|phrase|code)?|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)s?([_.\-0-9][\w.\-]{0,30})?(\W{1,3}is)?\W{0,6}$"
 HARMLESS_WORDS = r"(?i)(sha-?\d*|md5|commit|checksum|digest|hash|uuid|guid|isbn|version|phone|tel|card|build|revision|etag|order|invoice|id|no|ref)\W{0,6}$"
-ISSUED = r"^(AKIA|ASIA|AIza|gh[opsu]_|glpat-|xox[abp]-|sk-|sk_live_)"
+ISSUED = rf"^({_ISSUERS})"
+# Calls, dotted names and places to fill in, which stand where a value would.
+EXPRESSION = r"^(\$\w*[({]|[{<%]|[A-Za-z_.]+[(\[]|[A-Za-z_]+(\.[A-Za-z_]+)+$)"
 HARMLESS_PATHS = r"(?i)(^|[/_.\-])(tests?|examples?|docs?|samples?|fixtures?|vendor|locks?)([/_.\-]|$)"
 
 _HEX, _DIGITS = "0123456789abcdef", "0123456789"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _MIXED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+_SMALL = "abcdefghijklmnopqrstuvwxyz"
+_TYPED = _MIXED + "!@#$%&*?!@#$%&*?"
 
 # Invented findings to start from: text before, prefix, alphabet, shortest and longest value, path, whether it is a secret.
 EXAMPLES = [
@@ -60,6 +84,12 @@ EXAMPLES = [
     ("access to storage with ", "AKIA", _CAPITALS, 16, 16, "src/upload", True),
     ("clone with ", "ghp_", _MIXED, 36, 36, "wiki/setup", True),
     ("use ", "sk_live_", _MIXED, 24, 40, "src/pay", True),
+    ("db_password=", "", _TYPED, 8, 16, "src/db", True),
+    ('passwd: "', "", _TYPED, 8, 14, "web/page", True),
+    ("my password is ", "", _TYPED, 8, 14, "wiki/setup", True),
+    ("PASSWORD: ", "", _MIXED, 8, 12, "conf/login", True),
+    ("login password=", "", _DIGITS, 7, 12, "web/page", True),
+    ('db.password = "', "", _SMALL, 8, 16, "src/db", True),
     ("call us on ", "", _DIGITS, 12, 14, "web/page", False),
     ("paid with card ", "", _DIGITS, 15, 16, "web/page", False),
     ("and then of ", "", _DIGITS, 12, 20, "web/page", False),
@@ -76,6 +106,16 @@ EXAMPLES = [
     ("open ", "images/home/photo_", _DIGITS, 3, 9, "web/page", False),
     ("token = ", "example-token-value-", _DIGITS, 1, 4, "docs/start", False),
     ('password = "', "test_user_password_", _DIGITS, 1, 3, "tests/login", False),
+    ("the secret: ", "", _SMALL, 2, 12, "web/page", False),
+    ("Token: ", "", _SMALL, 2, 14, "src/app", False),
+    ("this password is ", "", _SMALL, 2, 12, "wiki/setup", False),
+    ("max_tokens = ", "", _DIGITS, 1, 5, "src/app", False),
+    ("token = ", "self.", _SMALL, 4, 12, "src/app", False),
+    ("password = ", "read_password(", _SMALL, 1, 8, "src/db", False),
+    ('secret: "', "your-secret-", _SMALL, 1, 4, "web/page", False),
+    ('api_key: "', "${", _SMALL, 4, 12, "conf/settings", False),
+    ("and the ", "", _SMALL[:20].upper(), 12, 18, "web/page", False),
+    ("class ", "ListViewItem", _SMALL, 1, 8, "src/app", False),
 ]
 
 
@@ -107,6 +147,10 @@ def _features(candidate: Column, before: Column, path: Column) -> Column:
         flag(before, SECRET_WORDS),
         flag(before, HARMLESS_WORDS),
         flag(before, r"[=:]\s*[\"']?$"),
+        flag(before, r"[\"']$"),
+        share(r"[^A-Za-z0-9_+/\-]"),
+        share("[^\\x00-\\x7F]"),
+        flag(candidate, EXPRESSION),
     )
 
 
@@ -140,10 +184,17 @@ def _with_findings(docs: DataFrame, model: RandomForestClassificationModel, path
     """``docs`` with __between (text around the candidates) and __found (candidate, before, score of each)."""
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     text = F.coalesce("text", F.lit(""))
-    split = docs.withColumn("__candidates", F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    split = split.withColumn("__between", F.when(F.size("__candidates") > 0, F.split(text, CANDIDATE, -1)))
-    pairs = F.arrays_zip(
-        F.col("__candidates").alias("candidate"), F.slice("__between", 1, F.size("__candidates")).alias("before")
+    split = docs.withColumn("__matches", F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
+    some = F.size("__matches") > 0
+    split = split.withColumn("__between", F.when(some, F.split(text, CANDIDATE, -1)))
+    split = split.withColumn("__names", F.when(some, F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(1))))
+    pairs = F.transform(
+        F.arrays_zip(
+            F.col("__matches").alias("match"), F.col("__names").alias("name"), F.slice("__between", 1, F.size("__matches")).alias("before")
+        ),
+        lambda p: F.struct(
+            F.substr(p["match"], F.length(p["name"]) + 1).alias("candidate"), F.concat(p["before"], p["name"]).alias("before")
+        ),
     )
     judged = F.transform(
         pairs,
