@@ -34,11 +34,11 @@ _VALUE = (
 )
 # A run needs a digit, a capital inside or an issuer's prefix, and is not itself the name that a value is assigned to.
 _RUN = (
-    rf"(?<![\w+/\-])(?=[A-Za-z_+/\-]*+[0-9]|[A-Za-z][a-z_+/\-]*+[A-Z]|{_ISSUERS})(?=[A-Za-z0-9_+/\-]{{12}})"
+    rf"(?<![\w+/\-])(?=[A-Za-z0-9_+/\-]{{12}})(?=[A-Za-z_+/\-]*+[0-9]|[A-Za-z][a-z_+/\-]*+[A-Z]|{_ISSUERS})"
     rf"(?![\w+/\-]{{0,200}}?{_ASSIGNED}[\"']?[^\s\"'])[A-Za-z0-9_+/\-]{{12,}}+={{0,2}}"
 )
-#: The first group is the name before an assigned value, which is not part of the value.
-CANDIDATE = rf"({_ASSIGNED}[\"']?){_VALUE}|{_RUN}"
+#: An assigned value is matched together with the name before it.
+CANDIDATE = rf"{_ASSIGNED}[\"']?{_VALUE}|{_RUN}"
 REPLACEMENT = "[SECRET]"
 #: Characters of context kept before and after a candidate.
 BEFORE, AFTER = 40, 20
@@ -56,8 +56,15 @@ DICTIONARY = (
     "state step stop store string style sub table tag task team temp test text the time title top track tree two type update user "
     "value version video view web week west white with word work world year zone"
 )
-SECRET_WORDS = r"(?i)(pass(word|wd|phrase|code)?|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)s?([_.\-0-9][\w.\-]{0,30})?(\W{1,3}is)?\W{0,6}$"
-HARMLESS_WORDS = r"(?i)(sha-?\d*|md5|commit|checksum|digest|hash|uuid|guid|isbn|version|phone|tel|card|build|revision|etag|order|invoice|id|no|ref)\W{0,6}$"
+_SECRET = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)s?"
+_HARMLESS = r"(?:sha-?\d*|md5|commit|checksum|digest|hash|uuid|guid|isbn|version|phone|tel|card|build|revision|etag|order|invoice|id|no|ref)"
+# A word in closed brackets belongs to the value before it, unless a sign assigns the next one.
+_GAP = r"(?:[^\w)]{0,6}|\W{0,3}[=:]\W{0,4})$"
+SECRET_WORDS = rf"(?i){_SECRET}(?:[_.\-0-9][\w.\-]{{0,30}})?(?:\W{{1,3}}is)?{_GAP}"
+HARMLESS_WORDS = rf"(?i){_HARMLESS}{_GAP}"
+SECRET_AFTER, HARMLESS_AFTER = (rf"(?i)^\W{{0,4}}(?:\w+\W){{0,2}}{words}\b" for words in (_SECRET, _HARMLESS))
+#: The last word before a candidate, which tells of that one and not of the candidate before.
+_NEXT_NAME = r"[\w.\-]+[ \t:=#\"']{0,6}$"
 ISSUED = rf"^({_ISSUERS})"
 # Calls, dotted names and places to fill in, which stand where a value would.
 EXPRESSION = r"^(\$\w*[({]|[{<%]|[A-Za-z_.]+[(\[]|[A-Za-z_]+(\.[A-Za-z_]+)+$)"
@@ -117,19 +124,33 @@ EXAMPLES = [
     ("and the ", "", _SMALL[:20].upper(), 12, 18, "web/page", False),
     ("class ", "ListViewItem", _SMALL, 1, 8, "src/app", False),
 ]
+# The same with the text after the value, which tells more than the text before or is beside the point.
+FOLLOWED_EXAMPLES = [
+    ("", "", _HEX, 40, 40, "web/page", True, " (access token)"),
+    ("", "", _HEX, 40, 40, "web/page", False, " (commit)"),
+    ("use ", "", _MIXED, 20, 40, "wiki/setup", True, " as password"),
+    ("use ", "", _MIXED, 20, 40, "wiki/setup", False, " as order id"),
+    ("here ", "", _HEX, 32, 64, "src/app", True, " is the api key"),
+    ("here ", "", _HEX, 32, 64, "src/app", False, " is the checksum"),
+    ('token = "', "", _HEX, 40, 40, "src/app", True, '" # see commit'),
+    ("commit ", "", _HEX, 40, 40, "src/changes", False, " adds a token"),
+]
 
 
 def example_findings(spark: SparkSession, per_example: int = 60) -> DataFrame:
-    """Labelled findings invented from ``EXAMPLES``: candidate, before, path, is_secret."""
-    kinds = spark.createDataFrame(EXAMPLES, "before string, prefix string, alphabet string, low int, high int, path string, is_secret boolean")
+    """Labelled findings invented from the examples: candidate, before, after, path, is_secret."""
+    kinds = spark.createDataFrame(
+        [(*example, "") for example in EXAMPLES] + FOLLOWED_EXAMPLES,
+        "before string, prefix string, alphabet string, low int, high int, path string, is_secret boolean, after string",
+    )
     rows = kinds.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(per_example))))
     length = F.col("low") + F.pmod(F.xxhash64("before", "prefix", "n"), F.col("high") - F.col("low") + 1)
     letter = lambda i: F.substring("alphabet", (F.pmod(F.xxhash64("before", "prefix", "n", i), F.length("alphabet")) + 1).cast("int"), F.lit(1))
     value = F.array_join(F.transform(F.sequence(F.lit(1), length.cast("int")), letter), "")
-    return rows.select(F.concat("prefix", value).alias("candidate"), "before", "path", "is_secret")
+    return rows.select(F.concat("prefix", value).alias("candidate"), "before", "after", "path", "is_secret")
 
 
-def _features(candidate: Column, before: Column, path: Column) -> Column:
+def _features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
     """What the forest judges by, as an array of doubles."""
     length = F.length(candidate)
     share = lambda pattern: F.regexp_count(candidate, F.lit(pattern)) / length
@@ -146,6 +167,8 @@ def _features(candidate: Column, before: Column, path: Column) -> Column:
         flag(path, HARMLESS_PATHS),
         flag(before, SECRET_WORDS),
         flag(before, HARMLESS_WORDS),
+        flag(after, SECRET_AFTER),
+        flag(after, HARMLESS_AFTER),
         flag(before, r"[=:]\s*[\"']?$"),
         flag(before, r"[\"']$"),
         share(r"[^A-Za-z0-9_+/\-]"),
@@ -155,9 +178,10 @@ def _features(candidate: Column, before: Column, path: Column) -> Column:
 
 
 def train(labelled: DataFrame, seed: int = 5) -> RandomForestClassificationModel:
-    """A forest from labelled findings (candidate, before, path, is_secret)."""
+    """A forest from labelled findings (candidate, before, path, is_secret, and after if there is such a column)."""
+    after = F.col("after") if "after" in labelled.columns else F.lit("")
     rows = labelled.select(
-        array_to_vector(_features(F.col("candidate"), F.col("before"), F.col("path"))).alias("features"),
+        array_to_vector(_features(F.col("candidate"), F.col("before"), after, F.col("path"))).alias("features"),
         F.col("is_secret").cast("double").alias("label"),
     )
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=seed, featureSubsetStrategy="onethird").fit(rows)
@@ -185,15 +209,24 @@ def _with_findings(docs: DataFrame, model: RandomForestClassificationModel, path
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     text = F.coalesce("text", F.lit(""))
     split = docs.withColumn("__matches", F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    some = F.size("__matches") > 0
-    split = split.withColumn("__between", F.when(some, F.split(text, CANDIDATE, -1)))
-    split = split.withColumn("__names", F.when(some, F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(1))))
+    split = split.withColumn("__between", F.when(F.size("__matches") > 0, F.split(text, CANDIDATE, -1)))
+    split = split.withColumn("__names", F.transform("__matches", lambda m: F.regexp_extract(m, rf"^({_ASSIGNED}[\"']?)(?s:.)", 1)))
+    number = F.size("__matches")
+    after = F.transform(
+        F.slice("__between", 2, number),
+        lambda t, i: F.when(i + 1 < number, F.regexp_replace(F.left(t, F.lit(2 * AFTER)), _NEXT_NAME, "")).otherwise(t),
+    )
     pairs = F.transform(
         F.arrays_zip(
-            F.col("__matches").alias("match"), F.col("__names").alias("name"), F.slice("__between", 1, F.size("__matches")).alias("before")
+            F.col("__matches").alias("match"),
+            F.col("__names").alias("name"),
+            F.slice("__between", 1, number).alias("before"),
+            after.alias("after"),
         ),
         lambda p: F.struct(
-            F.substr(p["match"], F.length(p["name"]) + 1).alias("candidate"), F.concat(p["before"], p["name"]).alias("before")
+            F.substr(p["match"], F.length(p["name"]) + 1).alias("candidate"),
+            F.concat(p["before"], p["name"]).alias("before"),
+            F.left(p["after"], F.lit(AFTER)).alias("after"),
         ),
     )
     judged = F.transform(
@@ -201,7 +234,7 @@ def _with_findings(docs: DataFrame, model: RandomForestClassificationModel, path
         lambda p: F.struct(
             p["candidate"].alias("candidate"),
             p["before"].alias("before"),
-            _features(p["candidate"], F.right(p["before"], F.lit(BEFORE)), where).alias("features"),
+            _features(p["candidate"], F.right(p["before"], F.lit(BEFORE)), p["after"], where).alias("features"),
         ),
     )
     scored = F.transform(judged, lambda p: F.struct(p["candidate"], p["before"], _score(model, p["features"]).alias("score")))
@@ -215,7 +248,8 @@ def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, path:
     that tells where a document comes from. Null and empty texts have no rows.
     """
     found = _with_findings(docs.select("doc_id", "text", *([path] if path else [])), model, path)
-    rows = found.select("doc_id", F.posexplode("__found").alias("nth", "f"))
+    # Without "outer", Spark would filter by the whole expression first and search each text many times.
+    rows = found.select("doc_id", F.posexplode_outer("__found").alias("nth", "f")).where(F.col("f").isNotNull())
     return rows.select(
         "doc_id",
         (F.col("nth") + 1).alias("nth"),
