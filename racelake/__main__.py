@@ -35,6 +35,7 @@ from racelake.plans import (
 )
 from racelake.sources.deliveries import Deliveries
 from racelake.sources.lake import Lake
+from racelake.sources.stored import register_tables
 
 REPORT_MODULES = (
     model, dominance, careers, seasons, laps, pits, qualifying, quality, approx, graphs, models, profiles, pipeline,
@@ -87,7 +88,7 @@ def main(argv: list[str] | None = None) -> int:
             for row in audit.orderBy("race_id").toLocalIterator():
                 print(*row, sep="\t")
         if args.database:
-            lake.register_all(spark, args.database)
+            register_tables(spark, lake, args.database)
         return 0
 
     jobs = report_jobs()

@@ -9,15 +9,15 @@ weekly batches and are loaded one batch at a time, in date order, either
 * appended as delivered (``mode="append"``): a batch loaded twice doubles, or
 * replace-by-race (``mode="replace"``): each batch replaces exactly the race
   partitions it contains, so reloading any batch changes nothing, or
-* replace-by-race into hash buckets of race_id (``mode="merge"``): the same
-  rows, but the table holds a fixed number of bucket folders instead of one
-  folder per race, which keeps file counts bounded as races accumulate. The
-  delivery pipeline uses this layout.
-
-Completed batches are recorded in a load log next to the results table, after
-the batch's write has committed. A restarted load skips logged batches and
-redoes the first unlogged one, whose partition replacement overwrites any
-rows a cut-off write left behind.
+* side by side (``mode="merge"``): each batch is a partition of its own, and
+  readers take the latest batch of each race. The rows are the same as with
+  ``replace``, but a small batch never rewrites stored files, and a delivery can
+  be withdrawn again. The delivery pipeline uses this layout.
+
+A batch is logged next to the results table after its write has committed. A
+restarted load skips logged batches and redoes the first unlogged one, whose
+write replaces all that a cut-off one left behind, in every mode. How the tables
+are laid out and read is described in ``sources.stored``.
 """
 
 from __future__ import annotations
@@ -26,55 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.functions.columns import stamp_lineage
-from racelake.operators.current import latest_per_key
 from racelake.plans.model import RACE_DATE_SQL
 from racelake.sources import schemas
-from racelake.sources.deliveries import RAW_FORMATS, Deliveries
-from racelake.sources.lake import (
-    Lake,
-    append,
-    list_names,
-    overwrite,
-    replace_by_key,
-    replace_partitions,
-    stored,
-    touch,
-)
-from racelake.sources.processed import processed_columns, to_processed
-
-# Processed tables and their layout.
+from racelake.sources.deliveries import Deliveries
+from racelake.sources.lake import Lake, overwrite, replace_partitions, stored
+from racelake.sources.processed import to_processed
+from racelake.sources.stored import is_dated, load_events, log_event, processed_order, read_processed
+
+# Processed tables that are partitioned. Results loaded side by side are partitioned by delivery instead.
 PARTITION_KEYS = {"races": ["race_year"], "results": ["race_id"]}
-LINEAGE_DATED = ["ingestion_date", "data_source", "file_date"]
-LINEAGE_UNDATED = ["ingestion_date", "data_source"]
-COLUMN_TYPES = {"race_year": "int", "race_id": "bigint"}
 
 DEFAULT_SOURCE = "archive"
 DEFAULT_FILE_DATE = "2021-03-21"
-LOAD_LOG = "_results_load_log"
-RACE_BUCKETS = 64
-
-
-def is_dated(dataset: str) -> bool:
-    return RAW_FORMATS[dataset].dated
-
-
-def processed_order(dataset: str) -> list[str]:
-    """Column order of a processed table, lineage last."""
-    return processed_columns(dataset) + (LINEAGE_DATED if is_dated(dataset) else LINEAGE_UNDATED)
-
-
-def read_processed(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
-    """A processed table in its declared column order.
-
-    Partition columns come back last and with inferred types from a path read,
-    so they are put back in place and cast.
-    """
-    df = spark.read.parquet(lake.processed(dataset))
-    cols = [
-        F.col(c).cast(COLUMN_TYPES[c]).alias(c) if c in PARTITION_KEYS.get(dataset, []) else F.col(c)
-        for c in processed_order(dataset)
-    ]
-    return df.select(*cols)
 
 
 def prepare(dataset: str, raw: DataFrame, data_source: str, file_date: str | None) -> DataFrame:
@@ -120,17 +83,17 @@ def load_results_batch(
     raw = raw_batch if raw_batch is not None else deliveries.results(file_date)
     batch = prepare("results", raw, data_source, file_date)
     path = lake.processed("results")
-    if mode != "append":
-        batch = _without_superseded(deliveries.spark, lake, batch, file_date)
     if mode == "append":
-        append(batch, path, PARTITION_KEYS["results"])
+        # A load that was cut off before its log entry finds the same number of entries and replaces its own folder.
+        load_id = f"{file_date}_{len(load_events(deliveries.spark, lake).get(file_date, []))}"
+        overwrite(batch, f"{path}/load_id={load_id}", PARTITION_KEYS["results"])
     elif mode == "replace":
-        replace_partitions(batch, path, PARTITION_KEYS["results"])
+        replace_partitions(_without_superseded(deliveries.spark, lake, batch, file_date), path, PARTITION_KEYS["results"])
     elif mode == "merge":
-        replace_by_key(deliveries.spark, path, batch, "race_id", RACE_BUCKETS)
+        replace_partitions(batch, path, ["file_date"])
     else:
         raise ValueError(f"unknown results load mode {mode!r}")
-    _log_batch(deliveries.spark, lake, file_date, mode)
+    log_event(deliveries.spark, lake, [file_date], mode)
 
 
 def _without_superseded(spark: SparkSession, lake: Lake, batch: DataFrame, oldest: str) -> DataFrame:
@@ -148,21 +111,9 @@ def _without_superseded(spark: SparkSession, lake: Lake, batch: DataFrame, oldes
     return batch.join(kept, later, "left_anti")
 
 
-def _log_batch(spark: SparkSession, lake: Lake, file_date: str | list[str], mode: str) -> None:
-    """Record committed batches (one date or a list) in the load log.
-
-    Each batch gets an empty marker file, ``<log>/<file_date>.<mode>``, created
-    only after its write has committed, like the ``_SUCCESS`` marker of a
-    Spark job. Creating a marker is a file-system call, not a Spark job.
-    """
-    dates = [file_date] if isinstance(file_date, str) else list(file_date)
-    for d in dates:
-        touch(spark, f"{lake.processed(LOAD_LOG)}/{d}.{mode}")
-
-
 def loaded_batches(spark: SparkSession, lake: Lake) -> set[str]:
-    """Delivery dates whose results load has committed."""
-    return {name.split(".", 1)[0] for name in list_names(spark, lake.processed(LOAD_LOG))}
+    """Delivery dates whose results load has committed, also if they were withdrawn since."""
+    return set(load_events(spark, lake))
 
 
 def load_results(
@@ -174,10 +125,8 @@ def load_results(
 ) -> list[str]:
     """Load every results batch not yet logged, oldest first; returns the dates loaded.
 
-    Logged batches are skipped and an interrupted batch is redone. In the
-    replacing modes that is safe after a stop at any point. An append never
-    deduplicates: a stop after its write and before its log entry leaves rows
-    that a rerun would add again, so append only where that can be checked.
+    Logged batches are skipped and an interrupted batch is redone, which is safe
+    after a stop at any point.
     """
     done = loaded_batches(deliveries.spark, lake)
     pending = sorted(d for d in (dates if dates is not None else deliveries.batch_dates()) if d not in done)
@@ -206,30 +155,22 @@ def batch_reader(deliveries: Deliveries, dates: list[str]):
 def load_results_backlog(
     deliveries: Deliveries, lake: Lake, dates: list[str], data_source: str = DEFAULT_SOURCE
 ) -> list[str]:
-    """Replace-by-race load (``merge`` layout) of several unlogged batches in one write.
-
-    Loading batches one by one in date order leaves, for every race, the rows
-    of the latest batch that holds it. This computes exactly that over the
-    backlog (one shuffle on race_id) and replaces those race partitions once,
-    then logs every date. A catch-up of N weekly deliveries becomes one job
-    instead of N; a cut-off run is redone whole because no date is logged
-    before the single commit.
+    """Load several unlogged batches side by side in one write; returns their dates.
+
+    A catch-up of N weekly deliveries is one job instead of N. A cut-off run is
+    redone whole, because no date is logged before the single commit.
     """
-    spark = deliveries.spark
-    done = loaded_batches(spark, lake)
+    done = loaded_batches(deliveries.spark, lake)
     pending = sorted(d for d in dates if d not in done)
-    if not pending:
-        return []
-    batches = prepare("results", deliveries.results_batches(pending), data_source, None)
-    latest = latest_per_key(batches, "race_id", "file_date", distinct=False, keep_null_key=True)
-    store_results(spark, lake, _without_superseded(spark, lake, latest, pending[0]), pending)
+    if pending:
+        store_deliveries(deliveries.spark, lake, prepare("results", deliveries.results_batches(pending), data_source, None), pending)
     return pending
 
 
-def store_results(spark: SparkSession, lake: Lake, batches: DataFrame, dates: list[str]) -> None:
-    """Make prepared rows the stored results of their races (``merge`` layout) and log their delivery dates."""
-    replace_by_key(spark, lake.processed("results"), batches, "race_id", RACE_BUCKETS)
-    _log_batch(spark, lake, dates, "merge")
+def store_deliveries(spark: SparkSession, lake: Lake, rows: DataFrame, dates: list[str]) -> None:
+    """Make prepared rows the stored rows of their deliveries and log these as loaded."""
+    replace_partitions(rows, lake.processed("results"), ["file_date"])
+    log_event(spark, lake, dates, "merge")
 
 
 def results_per_race(results: DataFrame) -> DataFrame:

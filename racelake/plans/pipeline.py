@@ -18,10 +18,10 @@ from racelake.operators.current import current_results
 from racelake.plans import dominance
 from racelake.plans.ingest import (
     DEFAULT_SOURCE,
+    INGEST_RESULTS_REPLACE_RACES_SQL,
     load_dataset,
     load_results_backlog,
     load_results_batch,
-    read_processed,
 )
 from racelake.plans.model import (
     RACE_RESULTS_COLUMNS,
@@ -34,6 +34,7 @@ from racelake.plans.model import (
 )
 from racelake.sources.deliveries import Deliveries
 from racelake.sources.lake import Lake, overwrite, write_csv_report
+from racelake.sources.stored import WITHDRAWN, log_event, read_processed
 
 REFERENCE_DATASETS = ("circuits", "races", "constructors", "drivers", "pit_stops", "lap_times", "qualifying")
 
@@ -127,6 +128,18 @@ def load_all_deliveries(
     return spark.read.parquet(lake.presentation("race_results")).select(*RACE_RESULTS_COLUMNS)
 
 
+def withdraw_delivery(spark: SparkSession, lake: Lake, file_date: str) -> DataFrame:
+    """Take a results delivery back out of a loaded lake; returns the processed results afterwards.
+
+    Deliveries are stored side by side, so its races show their latest other
+    delivery again and nothing is loaded. Loading the delivery again brings it
+    back; a catch-up run leaves it out.
+    """
+    log_event(spark, lake, [file_date], WITHDRAWN)
+    rebuild_presentation(spark, lake)
+    return read_processed(spark, lake, "results")
+
+
 def export_dominance_reports(scored: DataFrame, folder: str) -> tuple[str, str]:
     """Write the driver (top 10) and team (top 5) yearly trends as CSV with headers."""
     drivers_path = f"{folder.rstrip('/')}/dominant_drivers_by_year"
@@ -158,6 +171,17 @@ def run_load_all_deliveries(spark: SparkSession, source: str, data_source: str =
     return load_all_deliveries(spark, Deliveries(spark, source), Lake.scratch(spark, "catch-up"), data_source)
 
 
+def run_withdraw_delivery(spark: SparkSession, source: str, file_date: str | None = None, data_source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Load everything, then withdraw one delivery (default: the latest)."""
+    deliveries = Deliveries(spark, source)
+    lake = Lake.scratch(spark, "withdraw")
+    dates = deliveries.batch_dates()
+    tables = ("races", "circuits", "drivers", "constructors")
+    run_together([partial(load_dataset, deliveries, lake, name, data_source, dates[-1]) for name in tables])
+    load_results_backlog(deliveries, lake, dates, data_source)
+    return withdraw_delivery(spark, lake, file_date or dates[-1])
+
+
 def run_export_dominance_reports(spark: SparkSession, source: str) -> DataFrame:
     """Write both trend reports and return the driver trend as read back from its file."""
     lake = Lake.scratch(spark, "reports")
@@ -177,4 +201,9 @@ GROUP BY raceId
 
 LOAD_ALL_DELIVERIES_SQL = RACE_RESULTS_SQL
 
+WITHDRAW_DELIVERY_SQL = f"""
+WITH results AS (SELECT * FROM results WHERE file_date < (SELECT max(file_date) FROM results))
+{INGEST_RESULTS_REPLACE_RACES_SQL}
+"""
+
 EXPORT_DOMINANCE_REPORTS_SQL = dominance.DOMINANT_DRIVERS_BY_YEAR_SQL

@@ -6,11 +6,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from racelake.plans.ingest import DEFAULT_SOURCE, prepare, store_results
+from racelake.plans.ingest import DEFAULT_SOURCE, prepare, store_deliveries
 from racelake.plans.model import CURRENT_RESULTS_SQL, Archive
+from racelake.sources import schemas
+from racelake.sources.batches import BatchTable
 from racelake.sources.deliveries import Deliveries
-from racelake.sources.lake import Lake, overwrite, path_exists
+from racelake.sources.lake import Lake, overwrite
 from racelake.sources.processed import RESULTS_WITH_STATUS, results_snake
 
 
@@ -124,8 +127,6 @@ UPSERT_COLUMNS = [
     "file_date",
 ]
 
-UPSERT_BUCKETS = 64
-
 
 def latest_by_result(rows: DataFrame) -> DataFrame:
     """One row per non-NULL result_id: the newest delivery wins.
@@ -145,34 +146,14 @@ def latest_by_result(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest(spark: SparkSession, target: str, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> None:
-    """Merge a batch (upsert shape) into a result_id-keyed target table.
+def latest_results(lake: Lake) -> BatchTable:
+    """The lake's table of results with one row per result_id, the newest delivery winning.
 
-    The target is partitioned by a hash bucket of result_id. Only buckets the
-    batch touches are read, merged and replaced (dynamic partition overwrite),
-    so a small batch rewrites a small part of a large table. The merged rows
-    are checkpointed before the write so the write never reads its own target.
+    Batches can be added in any order and repeatedly.
     """
-    bucket = F.pmod(F.xxhash64("result_id"), F.lit(buckets)).cast("int")
-    incoming = batch.where(F.col("result_id").isNotNull()).select(*UPSERT_COLUMNS).withColumn("bucket", bucket)
-    if path_exists(spark, target):
-        touched = incoming.select("bucket").distinct()
-        existing = spark.read.schema(incoming.schema).parquet(target).join(touched, "bucket", "left_semi")
-        candidates = existing.select(*UPSERT_COLUMNS, "bucket").unionByName(incoming)
-        merged = latest_by_result(candidates).withColumn("bucket", bucket).checkpoint(eager=True)
-    else:
-        merged = latest_by_result(incoming).withColumn("bucket", bucket)
-    (
-        merged.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-
-
-def read_upserted(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+    source = {dst: src for dst, src in RESULTS_WITH_STATUS}
+    schema = StructType([StructField(c, schemas.RESULTS[source[c]].dataType) for c in UPSERT_COLUMNS])
+    return BatchTable(lake.processed("results_latest"), schema, "result_id", latest_by_result)
 
 
 def upsert_shape(raw_results: DataFrame) -> DataFrame:
@@ -220,16 +201,16 @@ def race_duration_check(current: DataFrame, lap_times: DataFrame) -> DataFrame:
 def run_validate_results(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
     """Validate every delivered row; quarantine the bad ones and load the others into the processed results.
 
-    The valid rows of all deliveries are stored, and their dates are logged as
-    loaded, so later loads bring in new deliveries only. A race without any
-    valid row keeps what is stored.
+    The valid rows of all deliveries are stored side by side, so that each race
+    shows those of its latest delivery, and their dates are logged as loaded, so
+    that later loads bring in new deliveries only.
     """
     d = Deliveries(spark, source)
     lake = lake or Lake.scratch(spark, "validate")
     validated = validate_results(d.results(), d.races(), d.drivers(), d.constructors()).checkpoint(eager=True)
     overwrite(quarantine(validated), lake.processed("results_quarantine"))
     valid = validated.where(F.col("reason").isNull()).drop("reason")
-    store_results(spark, lake, prepare("results", valid, DEFAULT_SOURCE, None), d.batch_dates())
+    store_deliveries(spark, lake, prepare("results", valid, DEFAULT_SOURCE, None), d.batch_dates())
     return spark.read.parquet(lake.processed("results_quarantine"))
 
 
@@ -246,12 +227,11 @@ def run_results_upsert_latest(spark: SparkSession, source: str, lake: Lake | Non
     """Merge every delivery into the keyed target.
 
     Merging batches one at a time in any order gives the same table as merging
-    them together, so the whole archive is merged in one pass.
+    them together, so the whole archive is merged as one batch.
     """
-    lake = lake or Lake.scratch(spark, "upsert")
-    target = lake.processed("results_latest")
-    upsert_latest(spark, target, upsert_shape(Deliveries(spark, source).results()))
-    return read_upserted(spark, target)
+    target = latest_results(lake or Lake.scratch(spark, "upsert"))
+    target.add(latest_by_result(upsert_shape(Deliveries(spark, source).results())), "archive")
+    return target.rows(spark)
 
 
 def run_lap_count_check(spark: SparkSession, source: str) -> DataFrame:

@@ -74,22 +74,21 @@ class Lake:
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
         return path_exists(spark, self.path(layer, table))
 
-    def register(self, spark: SparkSession, layer: str, table: str, database: str) -> None:
-        """Expose a stored table to SQL as ``database.table`` (an external table)."""
+    def register(self, spark: SparkSession, layer: str, table: str, database: str, name: str | None = None) -> None:
+        """Expose a stored table to SQL as ``database.table`` (an external table), or under another name."""
+        name = f"{database}.{name or table}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        spark.catalog.createTable(
-            f"{database}.{table}", path=self.path(layer, table), source="parquet"
-        )
-        if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{table}")):
-            spark.catalog.recoverPartitions(f"{database}.{table}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=self.path(layer, table), source="parquet")
+        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
 
-    def register_all(self, spark: SparkSession, database: str) -> None:
-        """Expose every stored table of both layers to SQL as ``database.table``."""
+    def register_all(self, spark: SparkSession, database: str, names: dict[str, str] | None = None) -> None:
+        """Expose every stored table of both layers to SQL as ``database.table``, some of them under other ``names``."""
         for layer in (PROCESSED, PRESENTATION):
             for table in list_names(spark, f"{self.root.rstrip('/')}/{layer}"):
                 if not table.startswith("_"):
-                    self.register(spark, layer, table, database)
+                    self.register(spark, layer, table, database, (names or {}).get(table))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -162,42 +161,3 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").options(
         header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(path)
-
-
-def replace_by_key(
-    spark: SparkSession, target: str, rows: DataFrame, key: str, buckets: int = 64, keep_old: bool = False
-) -> None:
-    """Make ``rows`` the rows of their keys in a table partitioned by key bucket.
-
-    A NULL key is one key of its own. Only buckets holding a key of ``rows`` are read and rewritten (dynamic
-    partition overwrite). Old rows of those keys are dropped unless
-    ``keep_old`` (then old and new rows are both kept, de-duplicated). The
-    merged buckets are checkpointed before the write, so the write never reads
-    the folder it replaces, and a repeated call with the same rows leaves the
-    same table.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("bucket")
-    incoming = rows.select(*rows.columns, bucket)
-    if path_exists(spark, target):
-        touched = incoming.select("bucket").distinct()
-        # The declared schema also reads a folder whose first write was cut off.
-        existing = spark.read.schema(incoming.schema).parquet(target).join(touched, "bucket", "left_semi").select(*incoming.columns)
-        if keep_old:
-            merged = existing.unionByName(incoming).distinct()
-        else:
-            keys = incoming.select(F.col(key).alias("__key")).distinct()
-            merged = existing.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_anti").unionByName(incoming)
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = incoming.distinct() if keep_old else incoming
-    (
-        merged.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-
-
-def read_keyed(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)

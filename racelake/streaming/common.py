@@ -3,8 +3,7 @@
 Deliveries land as Parquet files; a stream reads a landing folder (or a
 glob) with the declared raw schema, so new files are picked up as they
 arrive. Every query keeps its progress in a checkpoint folder under the lake,
-and every sink is idempotent per micro-batch (keyed replacement or Spark's
-exactly-once file sink), so a restarted query neither loses nor repeats rows.
+and every micro-batch is stored under its own number, so a restarted query neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -37,6 +36,15 @@ def checkpoint_path(lake: Lake, query: str) -> str:
     return f"{lake.root.rstrip('/')}/_checkpoints/{query}"
 
 
+def batch_name(epoch: int) -> str:
+    """The name under which a micro-batch is stored; a replayed one has the same.
+
+    The numbers come from the checkpoint, so start a table anew together with
+    its checkpoint, never one of them alone.
+    """
+    return f"{epoch:012d}"
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
     """Start a stream with its checkpoint.
 

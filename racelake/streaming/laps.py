@@ -1,116 +1,111 @@
 """Streaming jobs over lap timing and pit stops.
 
-* ``lap_leader``: a streaming aggregation per race keeps the last lap seen and
-  the (lap, driver) pairs of position-one rows; each race's state is bounded
-  by its laps. Updated races replace their rows in the target.
+* ``lap_leader``: each micro-batch adds the leaders on its last lap of every
+  race, and readers take those of the last lap over all batches. No streaming
+  state is kept, so finished races cost nothing.
 * ``race_progress``: each micro-batch adds its distinct (race, driver, lap)
   rows to a keyed store, then the touched races' counts are recomputed from
   the store, so resent rows count once whatever micro-batch they arrive in.
-* ``pit_stop_alerts``: long stops, de-duplicated on (race, driver, stop) in
-  streaming state and written by the exactly-once file sink, so each alert is
-  emitted once across restarts.
+* ``pit_stop_alerts``: each micro-batch adds its long stops that no earlier one
+  has reported, so each alert is emitted once across restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from racelake.plans.pits import LONG_STOP_MS
-from racelake.sources.lake import Lake, read_keyed, replace_by_key
-from racelake.streaming.common import checkpoint_path, landing, read_stream, run_until_caught_up
-
-LEADER_COLUMNS = ["race_id", "last_lap", "leader_driver_id"]
-PROGRESS_COLUMNS = ["race_id", "laps_timed", "cars", "lap_rows", "missing_ms_rows"]
-ALERT_COLUMNS = ["race_id", "driver_id", "stop", "lap", "milliseconds", "duration"]
-
-
-def lap_leader_state(stream: DataFrame) -> DataFrame:
-    leaders = F.collect_set(F.when(F.col("position") == 1, F.struct("lap", "driver_id")))
-    return (
-        stream.where(F.col("race_id").isNotNull())
-        .groupBy("race_id")
-        .agg(F.max("lap").alias("last_lap"), leaders.alias("__leaders"))
-    )
-
-
-def lap_leader(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> str:
-    target = lake.presentation("lap_leader")
-
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.select("race_id", "last_lap", F.explode("__leaders").alias("__l")).where(
-            F.col("__l.lap") == F.col("last_lap")
-        ).select("race_id", "last_lap", F.col("__l.driver_id").alias("leader_driver_id"))
-        # Races whose last lap has no leader lose any earlier row.
-        keys = batch.select("race_id", F.lit(None).cast("int").alias("last_lap"),
-                            F.lit(None).cast("long").alias("leader_driver_id"))
-        with_gaps = rows.unionByName(keys.join(rows.select("race_id"), "race_id", "left_anti"))
-        replace_by_key(spark, target, with_gaps, "race_id")
-
-    writer = lap_leader_state(stream).writeStream.outputMode("update").foreachBatch(merge)
-    run_until_caught_up(writer, checkpoint_path(lake, "lap_leader"), every)
+from racelake.sources.batches import BatchTable, newest_batch
+from racelake.sources.lake import Lake
+from racelake.streaming.common import batch_name, checkpoint_path, landing, read_stream, run_until_caught_up
+
+ALERT_KEY = ["race_id", "driver_id", "stop"]
+
+
+def last_lap_leaders(rows: DataFrame) -> DataFrame:
+    """race_id, last_lap, leader_driver_id: the cars in first place on each race's last lap.
+
+    All other cars of that lap give one row without a leader, which shows that
+    the lap was timed.
+    """
+    race = Window.partitionBy("race_id")
+    last = rows.where(F.col("race_id").isNotNull()).withColumn("last_lap", F.max("lap").over(race)).where(F.col("lap") == F.col("last_lap"))
+    return last.select("race_id", "last_lap", F.when(F.col("position") == 1, F.col("driver_id")).alias("leader_driver_id")).distinct()
+
+
+def _on_last_lap(written: DataFrame) -> DataFrame:
+    last = F.max("last_lap").over(Window.partitionBy("race_id"))
+    kept = written.drop("batch").withColumn("__last", last).where(F.col("last_lap") == F.col("__last"))
+    return kept.drop("__last").distinct()
+
+
+def lap_leader(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> BatchTable:
+    target = BatchTable(lake.presentation("lap_leader"), _schema("race_id bigint, last_lap int, leader_driver_id bigint"), "race_id", _on_last_lap)
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        target.add(last_lap_leaders(batch), batch_name(epoch))
+
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "lap_leader"), every)
     return target
 
 
-def race_progress(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> str:
-    store = lake.processed("lap_rows_seen")
-    target = lake.presentation("race_progress")
+def race_progress(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> BatchTable:
+    seen_schema = _schema("race_id bigint, driver_id bigint, lap int, missing_ms boolean")
+    store = BatchTable(lake.processed("lap_rows_seen"), seen_schema, "race_id", lambda rows: rows.drop("batch").distinct())
+    schema = _schema("race_id bigint, laps_timed int, cars bigint, lap_rows bigint, missing_ms_rows bigint")
+    target = BatchTable(lake.presentation("race_progress"), schema, "race_id", newest_batch("race_id"))
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        seen = batch.where(F.col("race_id").isNotNull()).select(
-            "race_id", "driver_id", "lap", F.col("milliseconds").isNull().alias("missing_ms")
-        ).distinct()
-        replace_by_key(spark, store, seen, "race_id", keep_old=True)
-        touched = seen.select("race_id").distinct()
-        rows = spark.read.parquet(store).join(touched, "race_id", "left_semi")
-        counts = rows.groupBy("race_id").agg(
+    def merge(batch: DataFrame, epoch: int) -> None:
+        seen = batch.where(F.col("race_id").isNotNull()).withColumn("missing_ms", F.col("milliseconds").isNull())
+        store.add(seen.select(*seen_schema.fieldNames()).distinct(), batch_name(epoch))
+        counts = store.rows(spark, of=seen).groupBy("race_id").agg(
             F.max("lap").alias("laps_timed"),
             F.countDistinct("driver_id").alias("cars"),
             F.count(F.when(F.col("driver_id").isNotNull(), True)).alias("lap_rows"),
             F.count(F.when(F.col("driver_id").isNotNull() & F.col("missing_ms"), True)).alias("missing_ms_rows"),
         )
-        replace_by_key(spark, target, counts, "race_id")
+        target.add(counts, batch_name(epoch))
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "race_progress"), every)
     return target
 
 
-def pit_stop_alerts(stream: DataFrame, lake: Lake, every: str | None = None) -> str:
-    target = lake.presentation("pit_stop_alerts")
-    alerts = (
-        stream.where(
-            (F.col("milliseconds") >= LONG_STOP_MS)
-            & F.col("race_id").isNotNull()
-            & F.col("driver_id").isNotNull()
-            & F.col("stop").isNotNull()
-        )
-        .select(*ALERT_COLUMNS)
-        .dropDuplicates(["race_id", "driver_id", "stop"])
-    )
-    writer = alerts.writeStream.format("parquet").outputMode("append").option("path", target)
-    run_until_caught_up(writer, checkpoint_path(lake, "pit_stop_alerts"), every)
+def pit_stop_alerts(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> BatchTable:
+    schema = _schema("race_id bigint, driver_id bigint, stop string, lap int, milliseconds int, duration string")
+    target = BatchTable(lake.presentation("pit_stop_alerts"), schema, "race_id", lambda rows: rows)
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        long_stops = batch.where(F.col("milliseconds") >= LONG_STOP_MS).dropna(subset=ALERT_KEY).dropDuplicates(ALERT_KEY)
+        known = target.rows(spark, of=long_stops, but=batch_name(epoch)).select(*ALERT_KEY)
+        target.add(long_stops.join(known, ALERT_KEY, "left_anti"), batch_name(epoch))
+
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "pit_stop_alerts"), every)
     return target
 
 
+def _schema(columns: str) -> StructType:
+    return StructType.fromDDL(columns)
+
+
 # Jobs over a delivery folder: stream the deliveries to completion.
 
 
 def run_stream_lap_leader(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     lake = Lake.scratch(spark, "stream-leader")
-    path = lap_leader(spark, read_stream(spark, landing(source, "lap_times"), "lap_times", max_files), lake)
-    return read_keyed(spark, path, LEADER_COLUMNS).where(F.col("leader_driver_id").isNotNull())
+    leaders = lap_leader(spark, read_stream(spark, landing(source, "lap_times"), "lap_times", max_files), lake)
+    return leaders.rows(spark).where(F.col("leader_driver_id").isNotNull())
 
 
 def run_stream_race_progress(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     lake = Lake.scratch(spark, "stream-progress")
-    path = race_progress(spark, read_stream(spark, landing(source, "lap_times"), "lap_times", max_files), lake)
-    return read_keyed(spark, path, PROGRESS_COLUMNS)
+    return race_progress(spark, read_stream(spark, landing(source, "lap_times"), "lap_times", max_files), lake).rows(spark)
 
 
 def run_stream_pit_stop_alerts(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     lake = Lake.scratch(spark, "stream-alerts")
-    path = pit_stop_alerts(read_stream(spark, landing(source, "pit_stops"), "pit_stops", max_files), lake)
-    return spark.read.parquet(path).select(*ALERT_COLUMNS)
+    return pit_stop_alerts(spark, read_stream(spark, landing(source, "pit_stops"), "pit_stops", max_files), lake).rows(spark)
 
 
 # Reference SQL (DuckDB, over the raw tables registered under their names):

@@ -1,9 +1,9 @@
 """Streaming jobs over results deliveries.
 
-* ``stream_results_ingest``: every micro-batch is merged into a table keyed by
-  result_id (newest delivery wins). The merge is idempotent, so a micro-batch
-  replayed after a failure changes nothing.
-* ``stream_live_driver_standings``: every micro-batch is merged into a store
+* ``stream_results_ingest``: every micro-batch is added to a table keyed by
+  result_id (newest delivery wins). A micro-batch replayed after a failure
+  replaces itself and changes nothing.
+* ``stream_live_driver_standings``: every micro-batch is added to a store
   of current results keyed by race (a newer delivery of a race retracts
   its older rows; rows of the same delivery split over micro-batches add up),
   then the standings of the seasons it touched are recomputed and replaced.
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from racelake.operators.current import latest_per_key
 from racelake.plans.careers import calendar
 from racelake.plans.model import DRIVER_STANDINGS_SQL, Archive, driver_standings, race_results
-from racelake.plans.ingest import RACE_BUCKETS
-from racelake.plans.quality import RESULTS_UPSERT_LATEST_SQL, read_upserted, upsert_latest, upsert_shape
+from racelake.plans.quality import RESULTS_UPSERT_LATEST_SQL, latest_results, upsert_shape
 from racelake.sources import schemas
-from racelake.sources.lake import Lake, path_exists, read_keyed, replace_by_key, replace_partitions
-from racelake.streaming.common import checkpoint_path, landing, read_stream, run_until_caught_up
+from racelake.sources.batches import BatchTable, newest_batch
+from racelake.sources.lake import Lake, replace_partitions
+from racelake.streaming.common import batch_name, checkpoint_path, landing, read_stream, run_until_caught_up
 
 STANDINGS_COLUMNS = [
     "race_year", "driver_name", "driver_nationality", "team", "total_points", "wins", "rank",
@@ -33,12 +33,12 @@ LATE_AFTER_DAYS = 28
 LIVE_PERIOD_START = "2021-03-15"
 
 
-def ingest_upserts(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> str:
-    """Run a results stream (upsert shape) into the keyed table; returns its path."""
-    target = lake.processed("results_latest")
+def ingest_upserts(spark: SparkSession, stream: DataFrame, lake: Lake, every: str | None = None) -> BatchTable:
+    """Run a results stream (upsert shape) into the table of latest results."""
+    target = latest_results(lake)
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        upsert_latest(spark, target, batch)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        target.add(batch, batch_name(epoch))
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "results_ingest"), every)
     return target
@@ -46,27 +46,19 @@ def ingest_upserts(spark: SparkSession, stream: DataFrame, lake: Lake, every: st
 
 def live_driver_standings(spark: SparkSession, stream: DataFrame, archive: Archive, lake: Lake, every: str | None = None) -> str:
     """Keep driver standings current while results stream in; returns the standings path."""
-    store = lake.processed("current_results")
+    store = BatchTable(
+        lake.processed("current_results"), stream.schema, "race_id", lambda rows: latest_per_key(rows.drop("batch"), "race_id", "file_date")
+    )
     standings = lake.presentation("driver_standings_live")
     races = archive.table("races")
     dims = (archive.table("circuits"), archive.table("drivers"), archive.table("constructors"))
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
+    def merge(batch: DataFrame, epoch: int) -> None:
         incoming = batch.where(F.col("race_id").isNotNull())
-        if path_exists(spark, store):
-            existing = read_keyed(spark, store, incoming.columns).join(
-                incoming.select("race_id").distinct(), "race_id", "left_semi"
-            )
-            candidates = existing.unionByName(incoming)
-        else:
-            candidates = incoming
-        current = latest_per_key(candidates, "race_id", "file_date")
-        replace_by_key(spark, store, current, "race_id", RACE_BUCKETS)
-
+        store.add(incoming, batch_name(epoch))
         years = races.join(incoming.select("race_id").distinct(), "race_id", "left_semi").select("race_year").distinct()
-        season_races = races.join(years, "race_year", "left_semi").select("race_id")
-        season_rows = read_keyed(spark, store, incoming.columns).join(season_races, "race_id", "left_semi")
-        table = driver_standings(race_results(season_rows, races, *dims))
+        season_races = races.join(years, "race_year", "left_semi")
+        table = driver_standings(race_results(store.rows(spark, of=season_races), races, *dims))
         replace_partitions(table.checkpoint(eager=True), standings, ["race_year"])
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_path(lake, "live_standings"), every)
@@ -85,13 +77,14 @@ def late_results_counts(stream: DataFrame, cal: DataFrame) -> DataFrame:
     )
 
 
-def late_results(spark: SparkSession, stream: DataFrame, cal: DataFrame, lake: Lake, every: str | None = None) -> str:
-    target = lake.presentation("late_results")
+def late_results(spark: SparkSession, stream: DataFrame, cal: DataFrame, lake: Lake, every: str | None = None) -> BatchTable:
+    counts = late_results_counts(stream, cal)
+    target = BatchTable(lake.presentation("late_results"), counts.schema, "week_start", newest_batch("week_start"))
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        replace_by_key(spark, target, batch, "week_start")
+    def merge(batch: DataFrame, epoch: int) -> None:
+        target.add(batch, batch_name(epoch))
 
-    writer = late_results_counts(stream, cal).writeStream.outputMode("update").foreachBatch(merge)
+    writer = counts.writeStream.outputMode("update").foreachBatch(merge)
     run_until_caught_up(writer, checkpoint_path(lake, "late_results"), every)
     return target
 
@@ -105,7 +98,7 @@ def run_stream_results_ingest(spark: SparkSession, source: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = upsert_shape(reader.parquet(landing(source, "results")))
-    return read_upserted(spark, ingest_upserts(spark, stream, lake))
+    return ingest_upserts(spark, stream, lake).rows(spark)
 
 
 def run_stream_live_driver_standings(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -118,8 +111,7 @@ def run_stream_live_driver_standings(spark: SparkSession, source: str, max_files
 def run_stream_late_results(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     lake = Lake.scratch(spark, "stream-late")
     stream = read_stream(spark, landing(source, "results"), "results", max_files)
-    path = late_results(spark, stream, calendar(Archive(spark, source)), lake)
-    return read_keyed(spark, path, ["week_start", "on_time_rows", "late_rows"])
+    return late_results(spark, stream, calendar(Archive(spark, source)), lake).rows(spark)
 
 
 # Reference SQL (DuckDB, over the raw tables registered under their names):

@@ -3,12 +3,13 @@ trends add up to the all-time profiles of the leaders."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from racelake.plans import dominance, ingest, pipeline
-from racelake.plans.ingest import read_processed
+from racelake.plans import dominance, ingest, pipeline, quality
 from racelake.sources.deliveries import Deliveries
 from racelake.sources.lake import Lake
+from racelake.sources.stored import WITHDRAWN, log_event, read_processed, register_tables
 from tests.compare import assert_same, spark_rows
 
 
@@ -46,7 +47,6 @@ def test_trends_add_up_to_profiles(spark, sf01):
 
 
 def test_appending_a_batch_twice_doubles_it(spark, sf001):
-
     deliveries = Deliveries(spark, sf001)
     date = deliveries.batch_dates()[1]
     lake = Lake.scratch(spark, "append-twice")
@@ -95,3 +95,64 @@ def test_deliveries_load_in_any_order_and_in_several_runs(spark, sf001):
     assert ingest.load_results(deliveries, some, "append", dates=rest[:2]) == rest[:2]
     assert ingest.load_results(deliveries, some, "append", dates=rest) == rest[2:]
     assert ingest.read_processed(spark, some, "results").count() == deliveries.results_batches(rest).count()
+
+
+def test_an_append_cut_off_before_its_log_entry_is_not_doubled(spark, sf001, monkeypatch):
+    deliveries = Deliveries(spark, sf001)
+    dates = deliveries.batch_dates()[:3]
+    lake = Lake.scratch(spark, "append-cut")
+    ingest.load_results(deliveries, lake, "append", dates=dates[:1])
+    with monkeypatch.context() as cut, pytest.raises(OSError):
+        cut.setattr(ingest, "log_event", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        ingest.load_results(deliveries, lake, "append", dates=dates)
+    assert ingest.load_results(deliveries, lake, "append", dates=dates) == dates[1:]
+    assert read_processed(spark, lake, "results").count() == deliveries.results_batches(dates).count()
+
+
+def _files(spark, folder):
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return {(r.path, r.modificationTime) for r in found.select("path", "modificationTime").collect()}
+
+
+def test_a_small_batch_leaves_stored_files_alone(spark, sf001):
+    deliveries = Deliveries(spark, sf001)
+    *earlier, last = deliveries.batch_dates()
+    lake = Lake.scratch(spark, "beside")
+    ingest.load_results_backlog(deliveries, lake, earlier)
+    latest = quality.latest_results(lake)
+    latest.add(quality.upsert_shape(deliveries.results_batches(earlier)), "earlier")
+    before = {path: _files(spark, path) for path in (lake.processed("results"), latest.path)}
+    ingest.load_results_batch(deliveries, lake, last, "merge")
+    latest.add(quality.upsert_shape(deliveries.results(last)), last)
+    for path, files in before.items():
+        assert files < _files(spark, path)
+
+
+def test_a_withdrawn_delivery_is_as_if_it_had_never_come(spark, duck, sf001):
+    got = pipeline.run_withdraw_delivery(spark, sf001)
+    assert_same(got, duck(sf001, pipeline.WITHDRAW_DELIVERY_SQL), ignore=("ingestion_date",))
+
+    deliveries = Deliveries(spark, sf001)
+    dates = deliveries.batch_dates()
+    faulty = dates[len(dates) // 2]
+    lake, without = Lake.scratch(spark, "withdraw"), Lake.scratch(spark, "never")
+    pipeline.load_all_deliveries(spark, deliveries, lake)
+    results, standings = _snapshot(spark, lake)
+    ingest.load_results_backlog(deliveries, without, [d for d in dates if d != faulty])
+    never = spark_rows(read_processed(spark, without, "results").drop("ingestion_date"))
+    for date in (faulty, faulty, "1999-01-01"):
+        assert_same(pipeline.withdraw_delivery(spark, lake, date).drop("ingestion_date"), never)
+    assert ingest.load_results_backlog(deliveries, lake, dates) == []
+    pipeline.load_delivery_batch(spark, deliveries, lake, faulty)
+    assert_same(read_processed(spark, lake, "results").drop("ingestion_date"), results)
+    assert_same(spark.read.parquet(lake.presentation("driver_standings")), standings)
+
+
+def test_sql_reads_the_rows_in_force(spark, sf001):
+    deliveries = Deliveries(spark, sf001)
+    lake = Lake.scratch(spark, "named")
+    ingest.load_results_backlog(deliveries, lake, deliveries.batch_dates())
+    log_event(spark, lake, [deliveries.batch_dates()[-1]], WITHDRAWN)
+    register_tables(spark, lake, "in_force")
+    assert_same(spark.table("in_force.results"), spark_rows(read_processed(spark, lake, "results")))
+    spark.sql("DROP DATABASE in_force CASCADE")

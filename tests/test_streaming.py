@@ -60,7 +60,7 @@ def test_upserts_do_not_depend_on_micro_batches_or_restarts(spark, sf001, split_
     # Run twice on the same checkpoint: the second run resumes and finds nothing new.
     result_streams.ingest_upserts(spark, stream, lake)
     target = result_streams.ingest_upserts(spark, stream, lake)
-    assert_same(quality.read_upserted(spark, target), spark_rows(whole))
+    assert_same(target.rows(spark), spark_rows(whole))
 
 
 def test_live_standings_with_one_delivery_per_micro_batch(spark, duck, sf001, split_results):
@@ -85,4 +85,4 @@ def test_continuous_run_keeps_going_and_resumes(spark, sf001, split_results):
     query = [q for q in spark.streams.active if q.name == name][0]
     query.processAllAvailable()
     query.stop()
-    assert_same(quality.read_upserted(spark, target), spark_rows(whole))
+    assert_same(target.rows(spark), spark_rows(whole))
