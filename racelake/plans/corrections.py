@@ -7,7 +7,7 @@ sequence, so the deliveries are never paired with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racelake.plans.model import Archive
@@ -47,8 +47,8 @@ def results_corrections(results: DataFrame) -> DataFrame:
                 F.col(f"{driver}.driver_id").alias("driver_id"),
                 F.lit(kind).alias("change"),
                 side(old, "position", "int").alias("old_position"),
-                side(old, "points", "float").alias("old_points"),
                 side(new, "position", "int").alias("new_position"),
+                side(old, "points", "float").alias("old_points"),
                 side(new, "points", "float").alias("new_points"),
             ),
         )
@@ -68,14 +68,16 @@ def season_leaders_as_delivered(results: DataFrame, races: DataFrame) -> DataFra
 
     Every delivery of a race adds its points and takes back those of the
     delivery before. Running sums per driver then hold from one date to the
-    driver's next, and are looked up on the dates that touched the season.
+    driver's next. Each such period is split into aligned ranges of 1, 2, 4, ...
+    dates, of which only the best total is kept, so a date finds its leaders in a
+    few ranges instead of among all drivers.
     """
     rows = delivered_versions(results).join(races.select("race_id", "race_year"), "race_id")
     season = Window.partitionBy("race_year").orderBy("file_date")
     dates = (
         rows.groupBy("race_year", "file_date")
         .agg(F.countDistinct(F.when(F.col("delivery") == 1, F.col("race_id"))).alias("first_seen"))
-        .select("race_year", "file_date", F.sum("first_seen").over(season).alias("races_known"))
+        .select("race_year", "file_date", F.sum("first_seen").over(season).alias("races_known"), (F.row_number().over(season) - 1).alias("number"))
     )
     points = F.coalesce(F.col("points").cast("double"), F.lit(0.0))
     scored = (
@@ -107,16 +109,36 @@ def season_leaders_as_delivered(results: DataFrame, races: DataFrame) -> DataFra
         )
         .where(F.col("rows") > 0)
     )
-    holds = (F.col("file_date") >= F.col("since")) & (F.col("until").isNull() | (F.col("file_date") < F.col("until")))
-    known = dates.join(totals, "race_year").where(holds)
-    best = F.max("leader_points").over(Window.partitionBy("race_year", "file_date"))
+    levels = int(dates.agg(F.max("number")).first()[0] or 0).bit_length() + 1
+    numbers = dates.select("race_year", F.col("file_date").alias("since"), F.col("number").alias("first"))
+    ends = numbers.select("race_year", F.col("since").alias("until"), F.col("first").alias("end"))
+    periods = totals.join(numbers, ["race_year", "since"]).join(ends, ["race_year", "until"], "left")
+    periods = periods.withColumn("end", F.coalesce("end", F.lit(1 << levels)))
+    ranges = periods.select("race_year", "driver_id", "leader_points", F.explode(_aligned_ranges("first", "end", levels)).alias("range"))
+    best = F.max("leader_points").over(Window.partitionBy("race_year", "range"))
+    ranges = ranges.withColumn("best", best).where(F.col("leader_points") == F.col("best"))
+
+    around = F.explode(F.array(*(F.struct(F.lit(k).alias("level"), F.shiftright("number", k).alias("place")) for k in range(levels + 1))))
+    found = dates.select("race_year", "file_date", "races_known", around.alias("range")).join(ranges, ["race_year", "range"])
+    leading = F.max("leader_points").over(Window.partitionBy("race_year", "file_date"))
     return (
-        known.withColumn("best", best)
-        .where(F.col("leader_points") == F.col("best"))
+        found.withColumn("leading", leading)
+        .where(F.col("leader_points") == F.col("leading"))
         .select("file_date", "race_year", F.col("driver_id").alias("leader_driver_id"), "leader_points", "races_known")
     )
 
 
+def _aligned_ranges(first: str, end: str, levels: int) -> Column:
+    """The numbers from ``first`` to before ``end`` as ranges (level, place): 2**level numbers from place * 2**level on."""
+    ranges = []
+    for k in range(levels + 1):
+        low, high = F.shiftright(F.col(first) + (1 << k) - 1, k), F.shiftright(end, k)
+        odd = low % 2
+        for place, taken in ((low, (odd == 1) & (low < high)), (high - 1, (high % 2 == 1) & (low + odd < high))):
+            ranges.append(F.when(taken, F.struct(F.lit(k).alias("level"), place.cast("int").alias("place"))))
+    return F.array_compact(F.array(*ranges))
+
+
 # Jobs over a delivery folder.
 
 
@@ -148,7 +170,7 @@ SELECT coalesce(n.raceId, o.raceId) AS race_id, coalesce(n.resultId, o.resultId)
        coalesce(n.file_date, o.file_date) AS file_date,
        CASE WHEN n.raceId IS NULL THEN o.driverId ELSE n.driverId END AS driver_id,
        CASE WHEN n.raceId IS NULL THEN 'removed' WHEN o.raceId IS NULL THEN 'added' ELSE 'changed' END AS change,
-       o.position AS old_position, o.points AS old_points, n.position AS new_position, n.points AS new_points
+       o.position AS old_position, n.position AS new_position, o.points AS old_points, n.points AS new_points
 FROM new n FULL JOIN old o ON n.raceId = o.raceId AND n.resultId = o.resultId AND n.file_date = o.file_date
 WHERE n.raceId IS NULL OR o.raceId IS NULL OR n.driverId IS DISTINCT FROM o.driverId
    OR n.position IS DISTINCT FROM o.position OR n.points IS DISTINCT FROM o.points

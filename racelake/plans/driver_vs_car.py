@@ -26,47 +26,58 @@ def _key(name: str):
 def driver_vs_car(scored: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per driver name: scored finishes, mean score, driver_level and car_level.
 
-    The rows are first added up per driver and car. Then the drivers' numbers
-    are solved for given cars and the cars' for given drivers, in turn. Each
-    round shrinks the largest error at least by the factor ``shrink``, so the
-    last change bounds the error left and tells when to stop.
+    The rows are first added up per driver and car. The numbers then solve one
+    linear equation per driver and per car, by conjugate gradients: each round
+    is one join of the pairs with the current direction. No eigenvalue of the
+    equations is below the penalty, so the remainder divided by it bounds the
+    error left and tells when to stop.
     """
     pairs = (
         scored.groupBy("driver_name", "team_name", "race_year")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("calculated_points").alias("points"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("calculated_points").cast("double").alias("points"))
         .select("driver_name", _key("driver_name").alias("driver"), F.struct(_key("team_name"), "race_year").alias("car"), "n", "points")
         .checkpoint()
     )
     rows, points = pairs.agg(F.sum("n"), F.sum("points")).first()
     mean = points / rows if rows else 0.0
-    largest = lambda key: pairs.groupBy(key).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0] or 0
-    shrink = 1.0
-    for key in ("driver", "car"):
-        most = largest(key)
-        shrink *= most / (most + penalty)
-
-    def solve(key: str, given: DataFrame, value: str) -> DataFrame:
-        rest = F.sum(F.col("points") - F.col("n") * (mean + F.col(value)))
-        return pairs.join(given, "car" if key == "driver" else "driver").groupBy(key).agg((rest / (F.sum("n") + penalty)).alias(f"{key}_part"))
-
-    cars = pairs.select("car", F.lit(0.0).alias("car_part")).distinct()
-    while True:
-        drivers = solve("driver", cars, "car_part")
-        updated = solve("car", drivers, "driver_part").join(cars.withColumnRenamed("car_part", "old"), "car").checkpoint()
-        change = updated.agg(F.max(F.abs(F.col("car_part") - F.col("old")))).first()[0] or 0.0
-        cars = updated.drop("old")
-        if change * shrink <= TOLERANCE * (1 - shrink):
-            break
-
+    parts = _solve(pairs, mean, penalty)
+    drivers = parts.where(F.col("of.driver").isNotNull()).select("of.driver", F.col("value").alias("driver_part"))
+    cars = parts.where(F.col("of.car").isNotNull()).select("of.car", F.col("value").alias("car_part"))
     profile = pairs.join(cars, "car").groupBy("driver", "driver_name").agg(
         F.sum("n").alias("total_races"),
         (F.sum("points") / F.sum("n")).alias("avg_points"),
         (mean + F.sum(F.col("n") * F.col("car_part")) / F.sum("n")).alias("car_level"),
     )
-    return profile.join(solve("driver", cars, "car_part"), "driver").select(
+    return profile.join(drivers, "driver").select(
         "driver_name", "total_races", "avg_points", (mean + F.col("driver_part")).alias("driver_level"), "car_level"
     )
 
 
+def _solve(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
+    """of (driver, car), value: the number of each driver and car, ``of`` holding one of the two."""
+    nobody, no_car = F.lit(None).cast("string").alias("driver"), F.lit(None).cast(pairs.schema["car"].dataType).alias("car")
+    driver, car = F.struct("driver", no_car), F.struct(nobody, "car")
+    links = pairs.select(
+        F.inline(F.array(F.struct(driver.alias("of"), car.alias("to"), "n", "points"), F.struct(car.alias("of"), driver.alias("to"), "n", "points")))
+    ).checkpoint()
+    weight = F.sum("n") + penalty
+    rest = F.sum("points") - mean * F.sum("n")
+    state = links.groupBy("of").agg(weight.alias("weight"), rest.alias("rest")).select(
+        "of", "weight", F.lit(0.0).alias("value"), "rest", (F.col("rest") / F.col("weight")).alias("step")
+    ).checkpoint()
+    scaled = F.sum(F.col("rest") * F.col("rest") / F.col("weight"))
+    size = F.sum(F.col("rest") * F.col("rest"))
+    before, left = state.agg(scaled, size).first()
+    while left and left**0.5 > TOLERANCE * penalty:
+        pulled = links.join(state.select(F.col("of").alias("to"), "step"), "to").groupBy("of").agg(F.sum(F.col("n") * F.col("step")).alias("pull"))
+        state = state.join(pulled, "of").withColumn("pull", F.col("pull") + F.col("weight") * F.col("step")).checkpoint()
+        length = before / state.agg(F.sum(F.col("step") * F.col("pull"))).first()[0]
+        state = state.withColumns({"value": F.col("value") + length * F.col("step"), "rest": F.col("rest") - length * F.col("pull")}).drop("pull")
+        after, left = state.agg(scaled, size).first()
+        state = state.withColumn("step", F.col("rest") / F.col("weight") + after / before * F.col("step"))
+        before = after
+    return state.select("of", "value")
+
+
 def run_driver_vs_car(spark: SparkSession, source: str) -> DataFrame:
     return driver_vs_car(calculated_race_results(Archive(spark, source).race_results()))

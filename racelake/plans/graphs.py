@@ -17,8 +17,6 @@ executor loss.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +25,8 @@ from racelake.plans.model import CURRENT_RESULTS_SQL, Archive
 from racelake.sources.lake import stored
 
 DAMPING = 0.85
-# Largest total error of the scores. Each round shrinks the error, 2 at most, by the
-# damping factor, so this fixes the number of rounds that always suffices.
+# Largest total error of the scores.
 PAGERANK_TOLERANCE = 1e-12
-PAGERANK_ROUNDS = math.ceil(math.log(PAGERANK_TOLERANCE / 2) / math.log(DAMPING))
 
 
 def _current_in_races(archive: Archive) -> DataFrame:
@@ -67,52 +63,55 @@ def finish_places(current_with_year: DataFrame) -> DataFrame:
 
 
 def finish_order_pagerank(places: DataFrame, spark: SparkSession) -> DataFrame:
-    """PageRank over 'finished behind' edges, weights summed over races."""
+    """PageRank over 'finished behind' edges, weights summed over races.
+
+    The scores solve a linear system, here by stabilized biconjugate gradients,
+    which take a fraction of the rounds that following the links over and over
+    does. A remainder of ``r`` leaves an error of at most ``r / (1 - DAMPING)``.
+    """
     by_race = Window.partitionBy("race_id")
     # Out-weight of a: drivers strictly ahead of a, summed over a's races.
     ahead = places.withColumn(
         "__ahead", F.count(F.lit(1)).over(by_race.orderBy("place").rangeBetween(Window.unboundedPreceding, -1))
     )
-    out_weight = ahead.groupBy("driver_id").agg(F.sum("__ahead").alias("out_weight"))
+    weights = ahead.groupBy("driver_id").agg(F.sum("__ahead").alias("out_weight")).checkpoint(eager=True)
     table = places.repartition("race_id").checkpoint(eager=True)
-    weights = out_weight.checkpoint(eager=True)
     n = weights.count()
     if n == 0:
         return spark.createDataFrame([], "driver_id bigint, score double")
-
-    scores = weights.select("driver_id", F.lit(1.0 / n).alias("score"), "out_weight").checkpoint(eager=True)
-    dangling = scores.where(F.col("out_weight") == 0).agg(F.sum("score")).first()[0] or 0.0
     upto_place = by_race.orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
-    for _ in range(PAGERANK_ROUNDS):
-        share = scores.select(
-            "driver_id", F.when(F.col("out_weight") > 0, F.col("score") / F.col("out_weight")).otherwise(0.0).alias("x")
-        )
-        sent = (
-            table.join(share, "driver_id")
-            .withColumn("__behind", F.sum("x").over(by_race) - F.sum("x").over(upto_place))
-            .groupBy("driver_id")
-            .agg(F.sum("__behind").alias("received"))
-        )
-        base = (1.0 - DAMPING) / n + DAMPING * dangling / n
-        updated = (
-            scores.join(sent, "driver_id", "left")
-            .select(
-                "driver_id",
-                (F.lit(base) + DAMPING * F.coalesce(F.col("received"), F.lit(0.0))).alias("score"),
-                "out_weight",
-                F.col("score").alias("__old"),
-            )
-            .checkpoint(eager=True)
-        )
-        # One pass gives the change and the next iteration's dangling mass.
-        delta, dangling = updated.agg(
-            F.sum(F.abs(F.col("score") - F.col("__old"))),
-            F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("score"))), F.lit(0.0)),
-        ).first()
-        scores = updated.drop("__old")
-        if delta < PAGERANK_TOLERANCE:
-            break
-    return scores.select("driver_id", "score")
+
+    def total(state: DataFrame, *values) -> tuple[float, ...]:
+        return tuple(state.agg(*(F.coalesce(F.sum(value), F.lit(0.0)) for value in values)).first())
+
+    def without_links(state: DataFrame, column: str, name: str) -> DataFrame:
+        """``state`` with ``name``: ``column`` less what drivers pass on to each other of it, damped."""
+        (dangling,) = total(state, F.when(F.col("out_weight") == 0, F.col(column)))
+        share = state.select("driver_id", F.when(F.col("out_weight") > 0, F.col(column) / F.col("out_weight")).otherwise(0.0).alias("x"))
+        behind = F.sum("x").over(by_race) - F.sum("x").over(upto_place)
+        sent = table.join(share, "driver_id").withColumn("__behind", behind).groupBy("driver_id").agg(F.sum("__behind").alias("received"))
+        passed = F.coalesce("received", F.lit(0.0)) + dangling / n
+        return state.join(sent, "driver_id", "left").withColumn(name, F.col(column) - DAMPING * passed).drop("received").checkpoint(eager=True)
+
+    score, rest, first, step, pull, half, turn = map(F.col, ("score", "rest", "first", "step", "pull", "half", "turn"))
+    state = without_links(weights.withColumn("score", F.lit(1.0 / n)), "score", "linked")
+    state = state.withColumn("rest", (1.0 - DAMPING) / n - F.col("linked")).drop("linked").withColumns({"first": rest, "step": rest})
+    along, left = total(state, first * rest, F.abs(rest))
+    while left > PAGERANK_TOLERANCE * (1 - DAMPING):
+        state = without_links(state, "step", "pull")
+        length = along / total(state, first * pull)[0]
+        state = without_links(state.withColumn("half", rest - length * pull), "half", "turn")
+        common, size = total(state, turn * half, turn * turn)
+        bend = common / size if size else 0.0
+        state = state.withColumns({"score": score + length * step + bend * half, "rest": half - bend * turn})
+        before, (along, left) = along, total(state, first * rest, F.abs(rest))
+        if along and bend:
+            onward = rest + along / before * length / bend * (step - bend * pull)
+            state = state.withColumn("step", onward).drop("pull", "half", "turn")
+        else:  # no direction left from this start
+            state = state.withColumns({"first": rest, "step": rest}).drop("pull", "half", "turn")
+            (along,) = total(state, rest * rest)
+    return state.select("driver_id", "score")
 
 
 # Jobs over a delivery folder.

@@ -8,10 +8,9 @@ running average earlier in the same season and last season's average; the
 driver's and team's non-classification rate last season). Form windows are
 per (driver, season), never a driver's whole career in one partition.
 
-Models are Spark ML estimators trained on seasons up to ``TRAIN_LAST_YEAR``.
-Before the final fit each model is checked on the last two training seasons
-held out: if it does not beat its baseline there (the grid order, or the
-training share of non-classified cars), the baseline is used instead.
+Models are Spark ML estimators trained on seasons up to ``TRAIN_LAST_YEAR``, and
+every later entry is scored by them. Without any entry to learn from, fitting
+fails.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from racelake.plans.careers import calendar
 from racelake.plans.model import Archive
 
 TRAIN_LAST_YEAR = 2020
-HOLDOUT_SEASONS = 2
 ORDER_FEATURES = ["grid_slot", "qual_slot", "field", "season_form", "last_season_form"]
 RETIRE_FEATURES = ["grid_share", "qual_missing", "field", "driver_dnf_last", "team_dnf_last"]
 
@@ -92,56 +90,24 @@ def _split(entries: DataFrame, last_year: int) -> tuple[DataFrame, DataFrame]:
 
 
 def predict_finish_position(entries: DataFrame) -> DataFrame:
+    """race_id, driver_id, predicted_order: the expected finishing place of every later entry with a grid slot and a place."""
     usable = entries.where(F.col("position_order").isNotNull() & F.col("grid").isNotNull())
     assembler = VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features")
     train, scored = _split(usable, TRAIN_LAST_YEAR)
-    fit_part, holdout = _split(train, TRAIN_LAST_YEAR - HOLDOUT_SEASONS)
-
-    def mae(df: DataFrame, col: str) -> float:
-        return df.agg(F.avg(F.abs(F.col(col) - F.col("position_order")))).first()[0] or 0.0
-
     learner = LinearRegression(featuresCol="features", labelCol="position_order", regParam=0.01)
-    use_model = False
-    if fit_part.limit(1).count() and holdout.limit(1).count():
-        check = learner.fit(assembler.transform(fit_part)).transform(assembler.transform(holdout))
-        use_model = mae(check, "prediction") <= mae(check, "grid_slot")
-    if use_model:
-        model = learner.fit(assembler.transform(train))
-        out = model.transform(assembler.transform(scored)).withColumn("predicted_order", F.col("prediction"))
-    else:
-        out = scored.withColumn("predicted_order", F.col("grid_slot"))
-    return out.select("race_id", "driver_id", F.col("predicted_order").cast("double"))
+    out = learner.fit(assembler.transform(train)).transform(assembler.transform(scored))
+    return out.select("race_id", "driver_id", F.col("prediction").alias("predicted_order"))
 
 
 def predict_retirement(entries: DataFrame) -> DataFrame:
+    """race_id, driver_id, p_not_classified: the chance of every later entry not to be classified."""
     train, scored = _split(entries, TRAIN_LAST_YEAR)
     base_rate = train.agg(F.avg("not_classified")).first()[0] or 0.0
     filled = {c: base_rate for c in ("driver_dnf_last", "team_dnf_last")}
     assembler = VectorAssembler(inputCols=RETIRE_FEATURES, outputCol="features")
-    train, scored = train.fillna(filled), scored.fillna(filled)
-    fit_part, holdout = _split(train, TRAIN_LAST_YEAR - HOLDOUT_SEASONS)
-
-    def log_loss(df: DataFrame, col: str) -> float:
-        p = F.least(F.greatest(F.col(col), F.lit(1e-9)), F.lit(1 - 1e-9))
-        loss = -(F.col("not_classified") * F.log(p) + (1 - F.col("not_classified")) * F.log(1 - p))
-        return df.agg(F.avg(loss)).first()[0] or 0.0
-
     learner = LogisticRegression(featuresCol="features", labelCol="not_classified", regParam=0.01)
-    use_model = False
-    if fit_part.limit(1).count() and holdout.limit(1).count():
-        check = learner.fit(assembler.transform(fit_part)).transform(assembler.transform(holdout))
-        check = check.withColumn("__p", vector_to_array("probability")[1]).withColumn(
-            "__base", F.lit(fit_part.agg(F.avg("not_classified")).first()[0] or 0.0)
-        )
-        use_model = log_loss(check, "__p") <= log_loss(check, "__base")
-    if use_model:
-        model = learner.fit(assembler.transform(train))
-        out = model.transform(assembler.transform(scored)).withColumn(
-            "p_not_classified", vector_to_array("probability")[1]
-        )
-    else:
-        out = scored.withColumn("p_not_classified", F.lit(base_rate))
-    return out.select("race_id", "driver_id", F.col("p_not_classified").cast("double"))
+    out = learner.fit(assembler.transform(train.fillna(filled))).transform(assembler.transform(scored.fillna(filled)))
+    return out.select("race_id", "driver_id", vector_to_array("probability")[1].alias("p_not_classified"))
 
 
 # Jobs over a delivery folder.

@@ -65,7 +65,11 @@ def _clinch_brute_force(progression):
 
 def test_clinch_round_matches_brute_force(spark, sf01, duck):
     progression = duck(sf01, seasons.CHAMPIONSHIP_PROGRESSION_SQL)
-    want = _clinch_brute_force(progression)
+    # A season with races still to come has no champion yet.
+    planned = duck(sf01, "SELECT year, count(DISTINCT raceId) AS races FROM races GROUP BY year")
+    held = progression.groupby("race_year").race_id.nunique()
+    finished = {r.year for r in planned.itertuples() if held.get(r.year) == r.races}
+    want = {year: clinched for year, clinched in _clinch_brute_force(progression).items() if year in finished}
     got = {
         r.race_year: (r.driver_id, r.clinch_race_id, r.races_remaining, r.lead_points)
         for r in seasons.run_championship_clinch_round(spark, sf01).collect()
