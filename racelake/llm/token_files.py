@@ -40,11 +40,8 @@ SAMPLE_IDS = 1_024
 DICTIONARY_BYTES = 64 << 10
 BLOCK_DOCUMENTS = 512
 BLOCK_BYTES = 8 << 20
-#: Documents sorted together in one part of the id range.
-PART_DOCUMENTS = 4_000
 LEVEL = 3
 
-_FRAMES = "part int, doc_id long, n_tokens long, frame binary"
 _BLOCKS = (
     "part int, block int, first_id long, last_id long, block_tokens long, dictionary_sha256 string, "
     "doc_ids array<long>, n_tokens array<long>, frame_ends array<long>, frames binary"
@@ -92,34 +89,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     sha256 = hashlib.sha256(trained).hexdigest()
     spark.createDataFrame([(sha256, trained)], "sha256 string, dictionary binary").coalesce(1).write.parquet(f"{folder}/dictionary")
 
-    parts = max(1, rows // PART_DOCUMENTS)
-    bounds = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    cuts = np.unique(np.array(bounds, np.int64))
     end = np.array([end_id], "<u4").tobytes()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(tokenizer).ids
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(trained))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                piece = batch.slice(at, 1000)
-                counts, frames = [], []
-                for text in piece["text"]:
-                    whole = ids(text.as_py()) + end
-                    counts.append(len(whole) // ID_BYTES)
-                    frames.append(compressor.compress(whole))
-                keys = piece["doc_id"].to_pylist()
-                part = [0 if key is None else int(np.searchsorted(cuts, key, "right")) for key in keys]
-                yield pa.record_batch(
-                    {
-                        "part": pa.array(part, pa.int32()),
-                        "doc_id": piece["doc_id"],
-                        "n_tokens": pa.array(counts, pa.int64()),
-                        "frame": pa.array(frames, pa.binary()),
-                    }
-                )
-
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, held, size = None, 0, [], 0
 
         def block() -> pa.RecordBatch:
@@ -133,20 +107,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             return pa.RecordBatch.from_pylist([row], schema=_arrow(_BLOCKS))
 
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and (row[0] != part or len(held) == BLOCK_DOCUMENTS or size > BLOCK_BYTES):
+            for at in range(batch.num_rows):
+                part, key, text = (batch.column(name)[at].as_py() for name in ("part", "doc_id", "text"))
+                whole = ids(text) + end
+                held.append((key, len(whole) // ID_BYTES, compressor.compress(whole)))
+                size += len(held[-1][-1])
+                if len(held) == BLOCK_DOCUMENTS or size > BLOCK_BYTES:
                     yield block()
                     number, held, size = number + 1, [], 0
-                if row[0] != part:
-                    part, number = row[0], 0
-                held.append(row[1:])
-                size += len(row[3])
         if held:
             yield block()
 
-    frames = docs.mapInArrow(encode, _FRAMES)
-    in_order = frames.repartition(F.col("part")).sortWithinPartitions("part", "doc_id", "n_tokens", "frame")
-    in_order.mapInArrow(to_blocks, _BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks")
+    # Every task holds one range of ids, so it numbers its own blocks.
+    in_order = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
+    in_order.mapInArrow(blocks, _BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
 def _arrow(schema: str) -> pa.Schema:

@@ -15,8 +15,10 @@ from itertools import pairwise
 
 import numpy as np
 
-#: Pieces remembered per Python worker (about 200 bytes each); common words come early, later ones are encoded again.
-REMEMBERED = 1_200_000
+#: Memory for known pieces per Python worker. Common words come early; those met after it is full are encoded again.
+REMEMBERED_BYTES = 40 << 20
+#: What a piece takes beside its text and ids, and the length up to which pieces are remembered.
+PIECE_BYTES, PIECE_LENGTH = 120, 100
 ID_BYTES = 4
 
 # A space with white space before it, and white space or the end after it.
@@ -45,7 +47,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._known: dict[str, bytes] = {}  # pieces that follow a space
-        self._start = lru_cache(1 << 16)(self._whole)  # pieces that follow none
+        self._free = REMEMBERED_BYTES
+        self._short = lru_cache(1 << 15)(self._whole)  # pieces that follow none
         # Each word has one token that opens it with its space, or one that closes it.
         vocabulary = self._tokenizer.get_vocab()
         closing = any(token.endswith("</w>") for token in vocabulary)
@@ -56,6 +59,9 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _start(self, text: str) -> bytes:
+        return self._short(text) if len(text) <= PIECE_LENGTH else self._whole(text)
+
     def _words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words of letters, each after a space, from one call."""
         ids = np.frombuffer(self._whole("".join(f" {word}" for word in words)), "<u4")
@@ -80,9 +86,11 @@ class Encoder:
                     found[piece] += self._start("\n") + self._start(line)
             else:
                 found[piece] = self._whole(f" {piece}")
-        if len(self._known) < REMEMBERED:
-            self._known |= words
-            self._known |= {p: ids for p, ids in found.items() if p and not p[0].isspace() and "\n" not in p}
+        if self._free > 0:
+            new = words | {p: ids for p, ids in found.items() if p and not p[0].isspace() and "\n" not in p}
+            new = {p: ids for p, ids in new.items() if len(p) <= PIECE_LENGTH}
+            self._known |= new
+            self._free -= sum(len(p) + len(ids) + PIECE_BYTES for p, ids in new.items())
         return found
 
     def ids(self, text: str | None) -> bytes:
