@@ -5,18 +5,18 @@ most ``eps = sqrt(2 - 2c)``. Vectors are sorted by label and by the cells of a
 grid of width ``eps`` over their leading principal dimensions, and cut into
 blocks of ``BLOCK_ROWS``. The sequence is joined with itself from the top down:
 a pair of intervals splits into the pairs of their parts, unless the boxes
-around the two are over ``eps`` apart. The block pairs that remain are compared
-by exact cosine. Results are counted per vector and links are reduced to one
-per vector and block pair, so dense groups never turn into all their pairs.
+around the two are over ``eps`` apart. Each pair of blocks that remains is one
+group, in which the recursion goes on down to runs of ``RUN_ROWS`` vectors. There
+the distance in ``BOUND`` dimensions, which is never more than the whole one,
+rules out nearly all pairs before the exact cosine is taken. Results are counted
+per vector and links are reduced to one per vector and pair of runs, so dense
+groups never turn into all their pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +26,24 @@ from racelake.operators.numbering import numbered
 from racelake.sources.lake import stored
 
 SIMILARITY = 0.93
-BLOCK_ROWS = 512
+BLOCK_ROWS = 4096
+RUN_ROWS = 256
 #: Parts into which an interval of the sequence splits at each step.
 PARTS = 8
 LEADING = 6
+#: Leading principal dimensions in which pairs of vectors are compared first.
+BOUND = 16
 #: The principal dimensions are fitted on at most about this many vectors; they only steer the order.
 FIT_ROWS = 5_000
 
 _LINKS = "row long, links long, other long"
 
 
-def _unit(vectors) -> np.ndarray:
+def _unit(vectors: pa.Array) -> np.ndarray:
     """Unit vectors in double precision, shorter ones padded with zeros."""
-    width = max(map(len, vectors), default=0)
-    out = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        out[i, : len(v)] = v
+    lengths = np.diff(vectors.offsets.to_numpy())
+    out = np.zeros((len(vectors), lengths.max(initial=0)))
+    out[np.arange(out.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
     out /= np.abs(out).max(1, keepdims=True)  # keeps squares of extreme values finite
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
@@ -52,21 +54,24 @@ def principal_dimensions(vectors: DataFrame, rows: int) -> np.ndarray:
     drawn = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < share * (1 << 20)).select("embedding").limit(2 * FIT_ROWS)
     sample = [r.embedding for r in drawn.collect()]
     if not sample:
-        return np.zeros((0, LEADING))
-    units = _unit(sample)
+        return np.zeros((0, BOUND))
+    units = _unit(pa.array(sample, pa.list_(pa.float64())))
     _, directions = np.linalg.eigh(np.cov(units.T).reshape(units.shape[1], -1) if len(sample) > 1 else np.eye(units.shape[1]))
-    return directions[:, ::-1][:, :LEADING]
+    return directions[:, ::-1][:, :BOUND]
+
+
+def _project(units: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Coordinates along the directions; two projections are never farther apart than their vectors."""
+    width = min(units.shape[1], len(directions))
+    return units[:, :width] @ directions[:width]
 
 
-def _blocks(vectors: DataFrame, eps: float) -> DataFrame:
-    """Sorted rows (row, label, embedding, copies, ...) with their coordinates and block."""
-    directions = principal_dimensions(vectors, vectors.count())
+def _blocks(vectors: DataFrame, eps: float, directions: np.ndarray) -> DataFrame:
+    """Sorted rows (row, label, embedding, copies, ...) with their leading coordinates and block."""
 
-    @F.pandas_udf("array<double>")
-    def project(embeddings: pd.Series) -> pd.Series:
-        units = _unit(embeddings)
-        width = min(units.shape[1], len(directions))
-        return pd.Series(list(units[:, :width] @ directions[:width]))
+    @F.arrow_udf("array<double>")
+    def project(embeddings: pa.Array) -> pa.Array:
+        return pa.array(list(_project(_unit(embeddings), directions[:, :LEADING])), pa.list_(pa.float64()))
 
     placed = vectors.withColumn("at", project("embedding"))
     cells = F.transform("at", lambda x: F.floor(x / eps))
@@ -97,40 +102,51 @@ def _near_intervals(leaves: DataFrame, eps: float) -> DataFrame:
     return pairs
 
 
-def _compare(similarity: float):
-    """Links of two blocks, per vector: how many vectors (copies counted) it links to, and its group's first row."""
-
-    def side(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        number, label, copies, size, vectors = zip(*(r.values() for r in rows), strict=True)
-        return np.array(number), np.stack([label, size], 1), np.array(copies), _unit(vectors)
-
-    def links(left, right, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        (rows_a, kind_a, copies_a, a), (rows_b, kind_b, copies_b, b) = left, right
-        width = min(a.shape[1], b.shape[1])
-        linked = (a[:, :width] @ b[:, :width].T >= similarity) & (kind_a[:, None] == kind_b[None]).all(2)
-        if same:
-            np.fill_diagonal(linked, False)
-        some_a, some_b = linked.any(1), linked.any(0)
-        linked = linked[some_a][:, some_b]
-        if not linked.size:
-            return
-        low_a, low_b = rows_a[some_a], rows_b[some_b]
+def _compare(similarity: float, eps: float, directions: np.ndarray):
+    """Links between two blocks, per vector: how many vectors (copies counted) it links to, and its group's first row."""
+
+    def groups(linked: np.ndarray, low_a: np.ndarray, low_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest row that each vector reaches through these links."""
         while True:
             to_a = np.minimum(low_a, np.where(linked, low_b[None], np.iinfo(np.int64).max).min(1))
             to_b = np.minimum(low_b, np.where(linked, to_a[:, None], np.iinfo(np.int64).max).min(0))
             if (to_a == low_a).all() and (to_b == low_b).all():
-                break
+                return to_a, to_b
             low_a, low_b = to_a, to_b
-        yield rows_a[some_a], linked @ copies_b[some_b], low_a
-        if not same:
-            yield rows_b[some_b], copies_a[some_a] @ linked, low_b
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                a, b, left, right = batch.slice(i, 1).to_pylist()[0].values()
-                for columns in links(side(left), side(right), a == b):
-                    yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["row", "links", "other"])
+    def compare(pair: pa.Table) -> pa.Table:
+        pair = pair.sort_by([("side", "ascending"), ("row", "ascending")]).combine_chunks()
+        side, row, label, copies = (pair.column(name).to_numpy() for name in ("side", "row", "label", "copies"))
+        vectors = pair.column("embedding").combine_chunks()
+        units, size = _unit(vectors), np.diff(vectors.offsets.to_numpy())
+        lead = _project(units, directions)
+        inside = np.square(lead).sum(1)
+        runs = [[slice(i, i + RUN_ROWS) for i in range(*np.searchsorted(side, [s, s + 1]), RUN_ROWS)] for s in (0, 1)]
+        runs = [[slice(x.start, min(x.stop, np.searchsorted(side, s + 1))) for x in part] for s, part in enumerate(runs)]
+        same = not runs[1]  # a block with itself
+        boxes = {x.start: (lead[x].min(0), lead[x].max(0), label[x].min(), label[x].max()) for part in runs for x in part}
+        found = []
+        for x in runs[0]:
+            for y in runs[0] if same else runs[1]:
+                (low_x, high_x, first_x, last_x), (low_y, high_y, first_y, last_y) = boxes[x.start], boxes[y.start]
+                gap = np.maximum(np.maximum(low_x - high_y, low_y - high_x), 0)
+                if (same and y.start < x.start) or first_x > last_y or first_y > last_x or gap @ gap > eps * eps + 1e-9:
+                    continue
+                near = inside[x, None] + inside[y] - 2 * lead[x] @ lead[y].T <= eps * eps + 1e-9
+                i, j = np.nonzero(near & (label[x, None] == label[y]) & (size[x, None] == size[y]))
+                linked = np.zeros(near.shape, bool)
+                linked[i, j] = np.einsum("ij,ij->i", units[x][i], units[y][j]) >= similarity
+                if x == y:
+                    np.fill_diagonal(linked, False)
+                some_x, some_y = linked.any(1), linked.any(0)
+                linked = linked[some_x][:, some_y]
+                if linked.size:
+                    of_x, of_y = groups(linked, row[x][some_x], row[y][some_y])
+                    found.append((row[x][some_x], linked @ copies[y][some_y], of_x))
+                    if x != y:
+                        found.append((row[y][some_y], copies[x][some_x] @ linked, of_y))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+        return pa.table(columns, names=["row", "links", "other"])
 
     return compare
 
@@ -156,8 +172,10 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     distinct = marked.where(F.col("key").isNotNull()).groupBy("label", "key").agg(
         F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id")
     )
-    rows = stored(_blocks(stored(distinct), eps))
-    boxes = {f"{side}{d}": pick(F.col("at")[d]) for d in range(LEADING) for side, pick in (("low", F.min), ("high", F.max))}
+    distinct = stored(distinct)
+    directions = principal_dimensions(distinct, distinct.count())
+    rows = stored(_blocks(distinct, eps, directions))
+    boxes = {f"{side}{d}": pick(F.get("at", F.lit(d))) for d in range(LEADING) for side, pick in (("low", F.min), ("high", F.max))}
     leaves = stored(
         rows.groupBy("block").agg(
             F.min("label").alias("label_low"),
@@ -165,13 +183,10 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
             *(F.coalesce(box, F.lit(0.0)).alias(name) for name, box in boxes.items()),
         )
     )
-    held = F.struct("row", "label", "copies", F.size("embedding").alias("size"), "embedding")
-    blocks = stored(rows.groupBy("block").agg(F.collect_list(held).alias("held")))  # BLOCK_ROWS at most
     pairs = _near_intervals(leaves, eps)
-    sides = pairs.join(blocks.select(F.col("block").alias("a"), F.col("held").alias("left")), "a").join(
-        blocks.select(F.col("block").alias("b"), F.col("held").alias("right")), "b"
-    )
-    links = stored(sides.select("a", "b", "left", "right").mapInArrow(_compare(similarity), _LINKS))
+    sides = F.array_distinct(F.array(F.struct(F.lit(0).alias("side"), F.col("a").alias("block")), F.struct((F.col("a") != F.col("b")).cast("int").alias("side"), F.col("b").alias("block"))))
+    held = pairs.select("a", "b", F.inline(sides)).join(rows.select("block", "row", "label", "copies", "embedding"), "block")
+    links = stored(held.drop("block").groupBy("a", "b").applyInArrow(_compare(similarity, eps, directions), _LINKS))
 
     counts = links.groupBy("row").agg(F.sum("links").alias("links"))
     roots = connected_components(links, "row", "other").withColumnRenamed("node", "row")

@@ -43,3 +43,20 @@ def test_links_and_components(spark, monkeypatch, block_rows, parts):
 
 def test_empty_table(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 5])
+def test_vectors_with_few_components(spark, size):
+    rng = np.random.default_rng(size)
+    rows = [(i, np.float32(rng.normal(size=size)).tolist(), i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert sorted(map(tuple, vectors.near_vectors(df).collect())) == brute(rows, vectors.SIMILARITY)
+
+
+def test_runs_within_a_block(spark):
+    """More vectors than one run holds, most of them near copies of a few."""
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(5, 20))
+    rows = [(i, np.float32(centres[i % 5] + rng.normal(size=20) * (0.05 if i % 3 else 0.5)).tolist(), 0) for i in range(700)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert sorted(map(tuple, vectors.near_vectors(df).collect())) == brute(rows, vectors.SIMILARITY)
