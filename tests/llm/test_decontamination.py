@@ -58,6 +58,22 @@ def test_matches_equal_a_plain_search(spark, tables, monkeypatch, part_bytes):
     assert sorted(r.doc_id for r in clean.collect()) == sorted(i for i, t in docs if not brute(t, items)[2])
 
 
+def test_matches_are_the_longest_and_verbatim(spark, tables, monkeypatch):
+    docs, items, df = tables
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    read = lambda: {(r.doc_id, r.n_words): {tuple(m) for m in r.matches} for r in find_contamination(df, benchmark).collect()}
+    whole = read()
+    own = [WORD.findall(lower(text)) for _, text in items]
+    for i, text in docs:
+        words = WORD.findall(lower(text))
+        for a, b in whole[i, len(words)]:
+            occurs = lambda a, b: any(w[k : k + b - a + 1] == words[a : b + 1] for w in own for k in range(len(w) - (b - a)))
+            assert occurs(a, b)
+    assert whole[200, len(WORD.findall(docs[120][1]))] >= {(5, 4 + len(own[0]))}
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 500)
+    assert read() == whole
+
+
 def test_empty_tables(spark, tables):
     _, items, df = tables
     none = spark.createDataFrame([], "item_id long, text string")
