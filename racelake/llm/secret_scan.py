@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 _ISSUERS = r"AKIA|ASIA|AIza|gh[opsu]_|glpat-|xox[abp]-|sk-|sk_live_"
 # A credential word with what may follow it in a name, and the sign or word that assigns a value.
 _ASSIGNED = (
-    r"(?=[PpSsTtAaCcBb])(?i:pass(?:word|wd|phrase|code)|(?<![a-z])pass|pwd|secret|token|(?:api|access|private)[_. \-]?key|credential|(?<![a-z])auth(?:orization)?|bearer)"
-    r"(?:[sS]?(?:[_.\-0-9][\w.\-]{0,30}+)?|(?<=[a-z])[A-Z]\w{0,30}+)[\"'\])]{0,2}"
+    r"(?=[PpSsTtAaCcBbKkMmJj])(?i:pass(?:word|wd|phrase|code|wort)|(?<![a-z])pass|pwd|secret|token|(?:api|access|private)[_. \-]?key|credential"
+    r"|(?<![a-z])auth(?:orization)?|bearer|kennwort|mot de passe|contrase[ñÑ]a|(?<![a-z])(?:clave|jeton))"
+    r"(?:[sS]?(?:[_.\-0-9][\w.\-]*+)?|(?<=[a-z])[A-Z]\w*+)[\"'\])]{0,2}"
     r"(?:\s{0,3}(?::=|=>|={1,3}|:)\s{0,3}|\s{1,3}is:?\s{1,3})(?:(?i:bearer|basic)\s{1,3})?"
 )
 _VALUE = (
-    r"(?:(?<=\")[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+){0,50}+(?<!\")(?=\")|(?<=')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+){0,50}+(?<!')(?=')"
+    r"(?:(?<=\")[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+)*+(?<!\")(?=\")|(?<=')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+)*+(?<!')(?=')"
     r"|(?![\"'])\S*[^\s.,;:)\]}>\"'])"
 )
 # A run needs a digit, a capital inside or an issuer's prefix, and is not itself the name that a value is assigned to.
@@ -37,10 +38,14 @@ _RUN = (
     rf"(?<![\w+/\-])(?=[A-Za-z0-9_+/\-]{{12}})(?=[A-Za-z_+/\-]*+[0-9]|[A-Za-z][a-z_+/\-]*+[A-Z]|{_ISSUERS})"
     rf"(?![\w+/\-]{{0,200}}?{_ASSIGNED}[\"']?[^\s\"'])[A-Za-z0-9_+/\-]{{12,}}+={{0,2}}"
 )
+# A user's name before a password, in an address and on a command line.
+_IN_ADDRESS = r"://[^\s:@/\"']*+:"
+_ON_COMMAND = r"(?<![\w\-])(?:-u|--user)[ =][\"']?[^\s:@/\"']++:"
 #: An assigned value is matched together with the name before it.
-CANDIDATE = rf"{_ASSIGNED}[\"']?{_VALUE}|{_RUN}"
+CANDIDATE = rf"{_ASSIGNED}[\"']?{_VALUE}|{_IN_ADDRESS}[^\s@/\"']++(?=@)|{_ON_COMMAND}{_VALUE}|{_RUN}"
+_NAME = rf"^({_ASSIGNED}[\"']?|{_IN_ADDRESS}|{_ON_COMMAND})(?s:.)"
 REPLACEMENT = "[SECRET]"
-#: Characters of context kept before and after a candidate.
+#: Characters of context judged before and after a candidate, or its whole name if that is longer.
 BEFORE, AFTER = 40, 20
 TREES, DEPTH = 25, 6
 SECRET_FROM = 0.5
@@ -56,11 +61,14 @@ DICTIONARY = (
     "state step stop store string style sub table tag task team temp test text the time title top track tree two type update user "
     "value version video view web week west white with word work world year zone"
 )
-_SECRET = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)s?"
+_SECRET = (
+    r"(?:pass(?:word|wd|phrase|code|wort)?|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer"
+    r"|kennwort|mot de passe|contrase[ñÑ]a|clave|jeton)s?"
+)
 _HARMLESS = r"(?:sha-?\d*|md5|commit|checksum|digest|hash|uuid|guid|isbn|version|phone|tel|card|build|revision|etag|order|invoice|id|no|ref)"
 # A word in closed brackets belongs to the value before it, unless a sign assigns the next one.
 _GAP = r"(?:[^\w)]{0,6}|\W{0,3}[=:]\W{0,4})$"
-SECRET_WORDS = rf"(?i){_SECRET}(?:[_.\-0-9][\w.\-]{{0,30}})?(?:\W{{1,3}}is)?{_GAP}"
+SECRET_WORDS = rf"(?i){_SECRET}(?:[_.\-0-9][\w.\-]*)?(?:\W{{1,3}}is)?{_GAP}|{_IN_ADDRESS}$|{_ON_COMMAND}$"
 HARMLESS_WORDS = rf"(?i){_HARMLESS}{_GAP}"
 SECRET_AFTER, HARMLESS_AFTER = (rf"(?i)^\W{{0,4}}(?:\w+\W){{0,2}}{words}\b" for words in (_SECRET, _HARMLESS))
 #: The last word before a candidate, which tells of that one and not of the candidate before.
@@ -96,6 +104,8 @@ EXAMPLES = [
     ("my password is ", "", _TYPED, 8, 14, "wiki/setup", True),
     ("PASSWORD: ", "", _MIXED, 8, 12, "conf/login", True),
     ("login password=", "", _DIGITS, 7, 12, "web/page", True),
+    ("Passwort: ", "", _MIXED, 8, 14, "web/page", True),
+    ("curl -u admin:", "", _TYPED, 8, 16, "wiki/setup", True),
     ('db.password = "', "", _SMALL, 8, 16, "src/db", True),
     ("call us on ", "", _DIGITS, 12, 14, "web/page", False),
     ("paid with card ", "", _DIGITS, 15, 16, "web/page", False),
@@ -126,6 +136,7 @@ EXAMPLES = [
 ]
 # The same with the text after the value, which tells more than the text before or is beside the point.
 FOLLOWED_EXAMPLES = [
+    ("mysql://app:", "", _MIXED, 8, 20, "src/db", True, "@db.example.com"),
     ("", "", _HEX, 40, 40, "web/page", True, " (access token)"),
     ("", "", _HEX, 40, 40, "web/page", False, " (commit)"),
     ("use ", "", _MIXED, 20, 40, "wiki/setup", True, " as password"),
@@ -210,7 +221,7 @@ def _with_findings(docs: DataFrame, model: RandomForestClassificationModel, path
     text = F.coalesce("text", F.lit(""))
     split = docs.withColumn("__matches", F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
     split = split.withColumn("__between", F.when(F.size("__matches") > 0, F.split(text, CANDIDATE, -1)))
-    split = split.withColumn("__names", F.transform("__matches", lambda m: F.regexp_extract(m, rf"^({_ASSIGNED}[\"']?)(?s:.)", 1)))
+    split = split.withColumn("__names", F.transform("__matches", lambda m: F.regexp_extract(m, _NAME, 1)))
     number = F.size("__matches")
     after = F.transform(
         F.slice("__between", 2, number),
@@ -226,6 +237,7 @@ def _with_findings(docs: DataFrame, model: RandomForestClassificationModel, path
         lambda p: F.struct(
             F.substr(p["match"], F.length(p["name"]) + 1).alias("candidate"),
             F.concat(p["before"], p["name"]).alias("before"),
+            F.greatest(F.length(p["name"]), F.lit(BEFORE)).alias("seen"),
             F.left(p["after"], F.lit(AFTER)).alias("after"),
         ),
     )
@@ -234,7 +246,7 @@ def _with_findings(docs: DataFrame, model: RandomForestClassificationModel, path
         lambda p: F.struct(
             p["candidate"].alias("candidate"),
             p["before"].alias("before"),
-            _features(p["candidate"], F.right(p["before"], F.lit(BEFORE)), p["after"], where).alias("features"),
+            _features(p["candidate"], F.right(p["before"], p["seen"]), p["after"], where).alias("features"),
         ),
     )
     scored = F.transform(judged, lambda p: F.struct(p["candidate"], p["before"], _score(model, p["features"]).alias("score")))
