@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 
 #: Memory for known pieces per Python worker. Common words come early; those met after it is full are encoded again.
-REMEMBERED_BYTES = 40 << 20
+REMEMBERED_BYTES = 80 << 20
 #: What a piece takes beside its text and ids, and the length up to which pieces are remembered.
 PIECE_BYTES, PIECE_LENGTH = 120, 100
 ID_BYTES = 4
@@ -81,7 +81,9 @@ class Encoder:
         for piece, parts in cut.items():
             if parts:
                 word, marks, line = parts
-                found[piece] = (self._known.get(word) or words[word]) + self._start(marks)
+                found[piece] = self._known.get(word) or words[word]
+                if marks:
+                    found[piece] += self._start(marks)
                 if line:
                     found[piece] += self._start("\n") + self._start(line)
             else:
