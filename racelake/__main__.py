@@ -1,12 +1,13 @@
 """Command line: run the delivery pipeline or write any report.
 
     python -m racelake load --source DELIVERIES --lake LAKE [--date YYYY-MM-DD | --all]
-    python -m racelake report NAME --source DELIVERIES --out FOLDER [--format parquet|csv]
+    python -m racelake report NAME --source DELIVERIES_OR_LAKE --out FOLDER [--format parquet|csv]
     python -m racelake list
 
 ``load`` runs one delivery date (default: the latest) or catches up on every
 date into the lake's processed and presentation tables, and prints the batch
-audit. ``report`` runs one named job over the deliveries and writes its rows.
+audit. ``report`` runs one named job over the deliveries, or over the tables of
+a loaded lake, and writes its rows.
 Under ``spark-submit`` the cluster's session settings apply; set
 ``spark.checkpoint.dir`` to shared storage.
 """
@@ -58,14 +59,14 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load", help="load deliveries into a lake")
     load.add_argument("--source", required=True)
     load.add_argument("--lake", required=True)
-    load.add_argument("--layout", default="tables", choices=["tables", "raw"])
+    load.add_argument("--layout", choices=["tables", "raw"], help="told from the files by default")
     load.add_argument("--date")
     load.add_argument("--all", action="store_true")
     load.add_argument("--data-source", default="archive")
     load.add_argument("--database", help="name the loaded tables database.table in the session's catalog")
     report = sub.add_parser("report", help="write one report")
     report.add_argument("name")
-    report.add_argument("--source", required=True)
+    report.add_argument("--source", "--lake", required=True, help="a folder of deliveries or a loaded lake")
     report.add_argument("--out", required=True)
     report.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     sub.add_parser("list", help="list report names")

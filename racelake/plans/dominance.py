@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.operators.ranking import leaders, rank_all
-from racelake.plans.model import CALCULATED_RACE_RESULTS_SQL, Archive, calculated_race_results
+from racelake.plans.model import CALCULATED_RACE_RESULTS_SQL, Archive
 
 
 def profile(scored: DataFrame, keys: list[str]) -> DataFrame:
@@ -147,7 +147,7 @@ DOMINANT_TEAMS_BY_YEAR_SQL = _by_year_sql("team_name", "team_rank", 5)
 
 
 def _scored(spark: SparkSession, source: str) -> DataFrame:
-    return calculated_race_results(Archive(spark, source).race_results())
+    return Archive(spark, source).scored_results()
 
 
 def run_dominant_drivers(spark: SparkSession, source: str, min_races: int = 50) -> DataFrame:

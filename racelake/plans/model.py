@@ -1,9 +1,8 @@
 """The presentation model: race_results, season standings and scored finishes.
 
-``Archive`` gives the processed shape of every dataset straight from the raw
-deliveries, so reports can run without a load; the pipeline jobs instead read
-the same shapes back from the processed layer of a lake. The presentation
-functions are pure DataFrame plans over those shapes.
+``Archive`` gives the processed shape of every dataset, from a loaded lake or
+straight from the deliveries, so every report runs with or without a load. The
+presentation functions are pure DataFrame plans over those shapes.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 from racelake.operators.current import current_results
 from racelake.operators.ranking import rank_within
 from racelake.sources.deliveries import Deliveries
-from racelake.sources.lake import Lake, overwrite
-from racelake.sources.processed import to_processed
+from racelake.sources.lake import PRESENTATION, Lake, overwrite, path_exists, stored
+from racelake.sources.processed import processed_columns, to_processed
+from racelake.sources.stored import read_processed
 
 # Modern championship points by finishing position (1st to 10th).
 MODERN_POINTS = {1: 25, 2: 18, 3: 15, 4: 12, 5: 10, 6: 8, 7: 6, 8: 4, 9: 2, 10: 1}
@@ -39,13 +39,27 @@ RACE_RESULTS_COLUMNS = [
 
 
 class Archive:
-    """Processed-shape views of the raw deliveries under one root."""
+    """Processed-shape views of what one folder holds: a loaded lake, tables, or raw delivery files.
 
-    def __init__(self, spark: SparkSession, source: str, layout: str = "tables"):
+    Reports that go by race dates need the deliveries: a processed race has
+    only a start time, which is NULL where the delivered one was unreadable.
+    """
+
+    def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
-        self.deliveries = Deliveries(spark, source, layout)
+        self._deliveries = Deliveries(spark, source)
+        self.lake = Lake(source) if path_exists(spark, Lake(source).processed("results")) else None
+
+    @property
+    def deliveries(self) -> Deliveries:
+        if self.lake:
+            raise ValueError(f"this report needs delivered fields that the lake {self.lake.root} does not keep")
+        return self._deliveries
 
     def table(self, name: str) -> DataFrame:
+        if self.lake:
+            dated = ["file_date"] if name == "results" else []
+            return read_processed(self.spark, self.lake, name).select(*processed_columns(name), *dated)
         if name == "results":
             return to_processed("results", self.deliveries.results(), keep=("file_date",))
         return to_processed(name, self.deliveries.read(name))
@@ -53,7 +67,19 @@ class Archive:
     def current_results(self) -> DataFrame:
         return current_results(self.table("results"))
 
+    def _built(self, table: str) -> DataFrame | None:
+        """A presentation table that the lake already holds."""
+        if self.lake and self.lake.exists(self.spark, PRESENTATION, table):
+            return self.lake.read(self.spark, PRESENTATION, table)
+        return None
+
+    def scored_results(self) -> DataFrame:
+        """``calculated_race_results``, stored once: the dominance reports read it several times."""
+        return self._built("calculated_race_results") or stored(calculated_race_results(self.race_results()))
+
     def race_results(self) -> DataFrame:
+        if built := self._built("race_results"):
+            return built
         return race_results(
             self.current_results(),
             self.table("races"),

@@ -33,8 +33,8 @@ from racelake.plans.model import (
     race_results,
 )
 from racelake.sources.deliveries import Deliveries
-from racelake.sources.lake import Lake, overwrite, write_csv_report
-from racelake.sources.stored import WITHDRAWN, log_event, read_processed
+from racelake.sources.lake import PRESENTATION, Lake, overwrite, write_csv_report
+from racelake.sources.stored import WITHDRAWN, log_event, read_processed, register_tables
 
 REFERENCE_DATASETS = ("circuits", "races", "constructors", "drivers", "pit_stops", "lap_times", "qualifying")
 
@@ -140,6 +140,34 @@ def withdraw_delivery(spark: SparkSession, lake: Lake, file_date: str) -> DataFr
     return read_processed(spark, lake, "results")
 
 
+def load_dominance_reports(spark: SparkSession, deliveries: Deliveries, lake: Lake, database: str) -> DataFrame:
+    """Load all deliveries and report the leaders' seasons from the stored tables alone.
+
+    Every table gets a name in ``database``, among them the all-time rankings
+    ``dominant_drivers`` and ``dominant_teams``.
+    """
+    load_all_deliveries(spark, deliveries, lake)
+    scored = lake.read(spark, PRESENTATION, "calculated_race_results")
+    overwrite(dominance.dominant_drivers(scored), lake.presentation("dominant_drivers"))
+    overwrite(dominance.dominant_teams(scored), lake.presentation("dominant_teams"))
+    register_tables(spark, lake, database)
+    return dominance_reports(spark, database)
+
+
+def dominance_reports(spark: SparkSession, database: str, drivers: int = 10, teams: int = 5) -> DataFrame:
+    """The yearly profiles of the leading drivers and teams, from the named tables of a loaded lake."""
+
+    def leaders(report: str, entity: str, top: int) -> str:
+        return f"""
+            SELECT '{report}' AS report, {entity} AS name, race_year, {report}_rank AS overall_rank, count(*) AS total_races,
+                   CAST(sum(calculated_points) AS BIGINT) AS total_points, avg(calculated_points) AS avg_points
+            FROM {database}.calculated_race_results
+            JOIN (SELECT {entity}, {report}_rank FROM {database}.dominant_{report}s WHERE {report}_rank <= {top}) USING ({entity})
+            GROUP BY {entity}, race_year, {report}_rank"""
+
+    return spark.sql(f"{leaders('driver', 'driver_name', drivers)} UNION ALL {leaders('team', 'team_name', teams)}")
+
+
 def export_dominance_reports(scored: DataFrame, folder: str) -> tuple[str, str]:
     """Write the driver (top 10) and team (top 5) yearly trends as CSV with headers."""
     drivers_path = f"{folder.rstrip('/')}/dominant_drivers_by_year"
@@ -185,7 +213,7 @@ def run_withdraw_delivery(spark: SparkSession, source: str, file_date: str | Non
 def run_export_dominance_reports(spark: SparkSession, source: str) -> DataFrame:
     """Write both trend reports and return the driver trend as read back from its file."""
     lake = Lake.scratch(spark, "reports")
-    scored = calculated_race_results(Archive(spark, source).race_results())
+    scored = Archive(spark, source).scored_results()
     drivers_path, _ = export_dominance_reports(scored, f"{lake.root}/reports")
     return spark.read.schema(DRIVER_TREND_SCHEMA).option("header", "true").csv(drivers_path)
 
@@ -207,3 +235,14 @@ WITH results AS (SELECT * FROM results WHERE file_date < (SELECT max(file_date)
 """
 
 EXPORT_DOMINANCE_REPORTS_SQL = dominance.DOMINANT_DRIVERS_BY_YEAR_SQL
+
+DOMINANCE_REPORTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{report}' AS report, {entity} AS name, race_year, {report}_rank AS overall_rank, y.total_races, y.total_points, y.avg_points
+    FROM ({by_year}) y JOIN (SELECT {entity}, {report}_rank FROM ({ranking})) USING ({entity})
+    """
+    for report, entity, by_year, ranking in (
+        ("driver", "driver_name", dominance.DOMINANT_DRIVERS_BY_YEAR_SQL, dominance.DOMINANT_DRIVERS_SQL),
+        ("team", "team_name", dominance.DOMINANT_TEAMS_BY_YEAR_SQL, dominance.DOMINANT_TEAMS_SQL),
+    )
+)

@@ -10,7 +10,7 @@ Two layouts are supported:
   lap times and qualifying sit at the root as a multi-line JSON document, a
   folder of headerless CSV files and a folder of multi-line JSON documents.
 
-Either way a dataset is read with its declared schema (``schemas.RAW``) and
+The layout is told from the files unless it is given. Either way a dataset is read with its declared schema (``schemas.RAW``) and
 Spark's permissive parsing: a value of the wrong type becomes NULL and the rest
 of the row survives.
 """
@@ -50,7 +50,7 @@ RAW_FORMATS = {
 
 
 def read_files(
-    spark: SparkSession, path: str, schema: StructType, fmt: str, options: dict | None = None
+    spark: SparkSession, path: str | list[str], schema: StructType, fmt: str, options: dict | None = None
 ) -> DataFrame:
     """Read a file, or every file of a folder, with a declared schema.
 
@@ -64,12 +64,13 @@ def read_files(
 class Deliveries:
     """Access to the raw datasets of one source root."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: str = "tables"):
-        if layout not in ("tables", "raw"):
+    def __init__(self, spark: SparkSession, root: str, layout: str | None = None):
+        if layout not in (None, "tables", "raw"):
             raise ValueError(f"unknown delivery layout {layout!r}")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.layout = layout
+        raw_files = {"pit_stops.json", "lap_times", "qualifying"}
+        self.layout = layout or ("raw" if raw_files & set(list_names(spark, self.root)) else "tables")
         # Jobs store intermediate results with DataFrame.checkpoint; make sure
         # the session has its checkpoint folder before any job plans.
         checkpoint_root(spark)
@@ -88,34 +89,28 @@ class Deliveries:
                 df = df.where(F.col("file_date") == F.lit(file_date))
             return df
         spec = RAW_FORMATS[name]
-        if name == "results" and file_date is None:
-            every = read_files(self.spark, f"{self.root}/*/{spec.path}", schemas.RESULT_FIELDS, spec.fmt, spec.options)
-            folder = F.regexp_extract("_metadata.file_path", rf"([^/]+)/{spec.path}(/[^/]*)?$", 1)
-            return every.select("*", folder.alias("file_date"))
+        if name == "results":
+            return self._dated_results([file_date or "*"])
         if spec.dated:
             if file_date is None:
                 file_date = max(self._dated_folders(spec.path))
             path = f"{self.root}/{file_date}/{spec.path}"
         else:
             path = f"{self.root}/{spec.path}"
-        read_schema = schemas.RESULT_FIELDS if name == "results" else schema
-        df = read_files(self.spark, path, read_schema, spec.fmt, spec.options)
-        if name == "results":
-            df = df.withColumn("file_date", F.lit(file_date))
-        return df
+        return read_files(self.spark, path, schema, spec.fmt, spec.options)
 
-    def results_batches(self, dates: list[str]) -> DataFrame:
-        """The results rows of several delivery dates, each row with its date.
+    def _dated_results(self, folders: list[str]) -> DataFrame:
+        """Raw results of some dated folders, each row with its folder's date."""
+        spec = RAW_FORMATS["results"]
+        rows = read_files(self.spark, [f"{self.root}/{folder}/{spec.path}" for folder in folders], schemas.RESULT_FIELDS, spec.fmt, spec.options)
+        folder = F.regexp_extract("_metadata.file_path", rf"([^/]+)/{spec.path}(/[^/]*)?$", 1)
+        return rows.select("*", folder.alias("file_date"))
 
-        One filtered scan of a results table, or one read per dated folder.
-        """
+    def results_batches(self, dates: list[str]) -> DataFrame:
+        """The results rows of several delivery dates, each row with its date, in one scan."""
         if self.layout == "tables":
             return self.read("results").where(F.col("file_date").isin(list(dates)))
-        frames = [self.read("results", d) for d in dates]
-        combined = frames[0]
-        for frame in frames[1:]:
-            combined = combined.unionByName(frame)
-        return combined
+        return self._dated_results(list(dates))
 
     def batch_dates(self) -> list[str]:
         """Delivery dates of results, oldest first.
