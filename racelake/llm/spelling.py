@@ -33,10 +33,10 @@ MIN_LENGTH = 7
 MIN_COUNT = 2
 #: A variant's usual form is at least this many times as frequent.
 RATIO = 10
-CELL_WORDS = 1 << 16
+CELL_WORDS = 1 << 14
 LEAF_WORDS = 256
-#: Most halvings of one length, and so 2,048 cells; beyond that, cells grow with the words.
-MAX_SPLITS = 11
+#: Most halvings of one length, and so 8,192 cells; beyond that, cells grow with the words.
+MAX_SPLITS = 13
 
 #: a-z are counted apart and accented letters share 16 counters, which never raises a distance.
 COUNTERS = 42

@@ -55,7 +55,7 @@ def test_tree_search_finds_all_pairs(monkeypatch, length, other):
     assert got == {(p, q) for p, a in enumerate(held) for q, b in enumerate(asking) if _near(a, b)} and got
 
 
-@pytest.mark.parametrize("cell", [1 << 16, 20])
+@pytest.mark.parametrize("cell", [1 << 14, 20])
 def test_matches_a_comparison_of_all_pairs(spark, monkeypatch, cell):
     monkeypatch.setattr(spelling, "CELL_WORDS", cell)
     found = _made_up(3, "abc", 60) + _made_up(4, "abcdefghßéÿ", 150) + ["", None, "short", "x" * 3000, "x" * 3000, "x" * 3001, "x" * 3001]
