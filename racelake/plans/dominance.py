@@ -146,8 +146,8 @@ DOMINANT_TEAMS_BY_YEAR_SQL = _by_year_sql("team_name", "team_rank", 5)
 # Jobs: scored finishes built from the deliveries under ``source``.
 
 
-def _scored(spark: SparkSession, source: str) -> DataFrame:
-    return Archive(spark, source).scored_results()
+def _scored(spark: SparkSession, source: str, reread: bool = False) -> DataFrame:
+    return Archive(spark, source).scored_results(reread)
 
 
 def run_dominant_drivers(spark: SparkSession, source: str, min_races: int = 50) -> DataFrame:
@@ -173,10 +173,10 @@ def run_dominant_teams_in_period(
 def run_dominant_drivers_by_year(
     spark: SparkSession, source: str, top_k: int = 10, min_races: int = 50
 ) -> DataFrame:
-    return dominant_drivers_by_year(_scored(spark, source), top_k, min_races)
+    return dominant_drivers_by_year(_scored(spark, source, reread=True), top_k, min_races)
 
 
 def run_dominant_teams_by_year(
     spark: SparkSession, source: str, top_k: int = 5, min_races: int = 50
 ) -> DataFrame:
-    return dominant_teams_by_year(_scored(spark, source), top_k, min_races)
+    return dominant_teams_by_year(_scored(spark, source, reread=True), top_k, min_races)

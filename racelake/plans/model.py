@@ -73,9 +73,12 @@ class Archive:
             return self.lake.read(self.spark, PRESENTATION, table)
         return None
 
-    def scored_results(self) -> DataFrame:
-        """``calculated_race_results``, stored once: the dominance reports read it several times."""
-        return self._built("calculated_race_results") or stored(calculated_race_results(self.race_results()))
+    def scored_results(self, reread: bool = False) -> DataFrame:
+        """``calculated_race_results``; stored first if a report is going to read them more than once."""
+        if built := self._built("calculated_race_results"):
+            return built
+        scored = calculated_race_results(self.race_results())
+        return stored(scored) if reread else scored
 
     def race_results(self) -> DataFrame:
         if built := self._built("race_results"):

@@ -213,7 +213,7 @@ def run_withdraw_delivery(spark: SparkSession, source: str, file_date: str | Non
 def run_export_dominance_reports(spark: SparkSession, source: str) -> DataFrame:
     """Write both trend reports and return the driver trend as read back from its file."""
     lake = Lake.scratch(spark, "reports")
-    scored = Archive(spark, source).scored_results()
+    scored = Archive(spark, source).scored_results(reread=True)
     drivers_path, _ = export_dominance_reports(scored, f"{lake.root}/reports")
     return spark.read.schema(DRIVER_TREND_SCHEMA).option("header", "true").csv(drivers_path)
 
