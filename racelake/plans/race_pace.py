@@ -1,4 +1,4 @@
-"""How a race developed: every car's gap to the leader, and its pace between pit stops.
+"""How a race developed: gaps to the leader, pace between pit stops and against the field, slowed periods.
 
 Lap timing is shuffled once in each job, by race or by (race, driver); the
 de-duplication, running sums and final grouping all use that partitioning.
@@ -64,6 +64,49 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
 
 
+def _timed_laps(lap_times: DataFrame) -> DataFrame:
+    """Every car's timed laps once, with all laps of a race in one partition."""
+    timed = lap_times.where(F.col("milliseconds") > 0)
+    return timed.select("race_id", "driver_id", "lap", "milliseconds").repartition("race_id").distinct()
+
+
+def race_pace(lap_times: DataFrame) -> DataFrame:
+    """Each car's median lap time relative to the field's median on the same laps; below 1 is faster than the field.
+
+    Laps that only one car was timed on are left out.
+    """
+    field = Window.partitionBy("race_id", "lap")
+    relative = _timed_laps(lap_times).select(
+        "race_id",
+        "driver_id",
+        (F.col("milliseconds") / F.median("milliseconds").over(field)).alias("relative"),
+        (F.min("driver_id").over(field) < F.max("driver_id").over(field)).alias("compared"),
+    )
+    return relative.where("compared").groupBy("race_id", "driver_id").agg(F.count(F.lit(1)).alias("laps"), F.median("relative").alias("pace"))
+
+
+def safety_car_periods(lap_times: DataFrame, factor: float = 1.2) -> DataFrame:
+    """Runs of successive laps on which the field took at least ``factor`` times the race's normal lap time.
+
+    The first lap, a standing start, is left out. slowdown is the mean lap time
+    of the period relative to the normal one.
+    """
+    race = Window.partitionBy("race_id")
+    laps = _timed_laps(lap_times).where(F.col("lap") > 1).groupBy("race_id", "lap").agg(F.median("milliseconds").alias("field_ms"))
+    slowed = laps.withColumn("normal_ms", F.median("field_ms").over(race)).where(F.col("field_ms") >= factor * F.col("normal_ms"))
+    runs = slowed.withColumn("run", F.col("lap") - F.row_number().over(race.orderBy("lap")))
+    return (
+        runs.groupBy("race_id", "run")
+        .agg(
+            F.min("lap").alias("first_lap"),
+            F.max("lap").alias("last_lap"),
+            F.count(F.lit(1)).alias("laps"),
+            (F.avg("field_ms") / F.first("normal_ms")).alias("slowdown"),
+        )
+        .drop("run")
+    )
+
+
 # Jobs over a delivery folder.
 
 
@@ -76,6 +119,14 @@ def run_stint_pace(spark: SparkSession, source: str) -> DataFrame:
     return stint_pace(archive.table("lap_times"), archive.table("pit_stops"))
 
 
+def run_race_pace(spark: SparkSession, source: str) -> DataFrame:
+    return race_pace(Archive(spark, source).table("lap_times"))
+
+
+def run_safety_car_periods(spark: SparkSession, source: str) -> DataFrame:
+    return safety_car_periods(Archive(spark, source).table("lap_times"))
+
+
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 
 RACE_GAP_BY_LAP_SQL = """
@@ -112,3 +163,34 @@ SELECT raceId AS race_id, driverId AS driver_id, stint, min(lap) AS first_lap, m
 FROM numbered
 GROUP BY raceId, driverId, stint
 """
+
+RACE_PACE_SQL = """
+WITH laps AS (
+    SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times WHERE milliseconds > 0
+), fields AS (
+    SELECT raceId, lap, median(milliseconds) AS field FROM laps GROUP BY raceId, lap HAVING count(DISTINCT driverId) > 1
+)
+SELECT l.raceId AS race_id, l.driverId AS driver_id, count(*) AS laps, median(l.milliseconds / f.field) AS pace
+FROM laps l JOIN fields f ON f.raceId = l.raceId AND f.lap = l.lap
+GROUP BY l.raceId, l.driverId
+"""
+
+SAFETY_CAR_PERIODS_SQL = """
+WITH fields AS (
+    SELECT raceId, lap, median(milliseconds) AS field
+    FROM (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times WHERE milliseconds > 0 AND lap > 1)
+    GROUP BY raceId, lap
+), slowed AS (
+    SELECT f.*, n.normal
+    FROM fields f JOIN (SELECT raceId, median(field) AS normal FROM fields GROUP BY raceId) n ON n.raceId = f.raceId
+    WHERE f.field >= 1.2 * n.normal
+), starts AS (
+    SELECT raceId, lap FROM slowed s
+    WHERE NOT EXISTS (SELECT 1 FROM slowed p WHERE p.raceId = s.raceId AND p.lap = s.lap - 1)
+), placed AS (
+    SELECT s.*, (SELECT max(b.lap) FROM starts b WHERE b.raceId = s.raceId AND b.lap <= s.lap) AS first_lap FROM slowed s
+)
+SELECT raceId AS race_id, first_lap, max(lap) AS last_lap, count(*) AS laps, avg(field) / any_value(normal) AS slowdown
+FROM placed
+GROUP BY raceId, first_lap
+"""

@@ -158,3 +158,7 @@ class Deliveries:
 
     def qualifying(self) -> DataFrame:
         return self.read("qualifying")
+
+    def status(self) -> DataFrame:
+        """The finish-status texts, kept as ``<root>/status.parquet`` in either layout."""
+        return read_files(self.spark, f"{self.root}/status.parquet", schemas.STATUS, "parquet")

@@ -123,6 +123,12 @@ QUALIFYING = _fields(
     ("q1", StringType()),
 )
 
+# What each statusId of a result stands for, a lookup table beside the datasets.
+STATUS = _fields(
+    ("statusId", LongType()),
+    ("status", StringType()),
+)
+
 RAW = {
     "circuits": CIRCUITS,
     "races": RACES,

@@ -1,4 +1,4 @@
-"""Corrections, leaders as delivered and race pace against reference SQL;
+"""Corrections, leaders as delivered, race pace, form and reliability against reference SQL;
 driver and car levels against a direct solution."""
 
 from __future__ import annotations
@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from racelake.plans import corrections, race_pace
+from racelake.plans import corrections, form, race_pace, reliability
 from racelake.plans.driver_vs_car import driver_vs_car, run_driver_vs_car
 from racelake.plans.model import CALCULATED_RACE_RESULTS_SQL
 from tests.compare import assert_same
@@ -16,6 +16,10 @@ JOBS = [
     (corrections.run_season_leaders_as_delivered, corrections.SEASON_LEADERS_AS_DELIVERED_SQL),
     (race_pace.run_race_gap_by_lap, race_pace.RACE_GAP_BY_LAP_SQL),
     (race_pace.run_stint_pace, race_pace.STINT_PACE_SQL),
+    (race_pace.run_race_pace, race_pace.RACE_PACE_SQL),
+    (race_pace.run_safety_car_periods, race_pace.SAFETY_CAR_PERIODS_SQL),
+    (reliability.run_retirement_causes, reliability.RETIREMENT_CAUSES_SQL),
+    (form.run_pre_race_features, form.PRE_RACE_FEATURES_SQL),
 ]
 
 
