@@ -6,9 +6,10 @@ sends a slice of ``SLICE`` tokens; credit left over carries to later windows.
 A queue's k-th slice is thus due at a time that follows from k and its share
 alone, so sorting the slices by due time gives the order of service at any
 scale, across all windows and partitions. Slices divide a sequence evenly.
-Every partition of the input cuts its share of a queue by itself; the unfinished
-slices at their ends are packed last, cut where a sequence is full, so only the
-last sequence needs padding.
+Every partition of the input cuts its share of a queue by itself. The unfinished
+slices at their ends are joined into full ones, which are served like all others.
+That leaves at most one unfinished slice per queue to be packed last, cut where a
+sequence is full, so only the last sequence needs padding.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racelake.llm.tokens import ID_BYTES, encoder, tokenizer_json
-from racelake.operators.numbering import numbered, with_running_totals
+from racelake.llm.numbering import numbered, with_running_totals
 from racelake.sources.lake import stored
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE = 2048
 SLICE = 256
+#: Stands for the partition of slices that were joined from several partitions' ends.
+_JOINED = -1
 
 _PIECES = (
     "part int, queue string, slice long, in_slice long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
@@ -84,26 +87,54 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def _pack_rest(rest: DataFrame, first: int) -> DataFrame:
-    """Pieces of unfinished slices one after the other from place ``first`` of the stream, cut where a sequence ends."""
-    order = [F.col("queue"), F.col("part"), F.col("in_slice")]
-    placed = with_running_totals(rest, order, {"before": F.col("length")}).withColumn("stream", F.col("before") + first)
+def _cut(placed: DataFrame, every: int) -> DataFrame:
+    """Pieces with their ``place`` in a stream, cut wherever ``every`` divides the place."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for *kept, start, length, _, tokens, ids, stream in _rows(batch):
+            for *kept, start, length, _, tokens, ids, place in _rows(batch):
                 done = 0
                 while done < length:
-                    size = min(length - done, SEQUENCE - (stream + done) % SEQUENCE)
+                    size = min(length - done, every - (place + done) % every)
                     piece = ids[done * ID_BYTES : (done + size) * ID_BYTES]
-                    rows.append((*kept, start + done, size, zlib.crc32(piece), tokens, piece, stream + done))
+                    rows.append((*kept, start + done, size, zlib.crc32(piece), tokens, piece, place + done))
                     done += size
             if rows:
                 columns = zip(zip(*rows, strict=True), [*_KINDS, pa.int64()], strict=True)
-                yield pa.record_batch([pa.array(c, t) for c, t in columns], names=[*_NAMES, "stream"])
+                yield pa.record_batch([pa.array(c, t) for c, t in columns], names=[*_NAMES, "place"])
 
-    return placed.select(*_NAMES, "stream").mapInArrow(cut, f"{_PIECES}, stream long")
+    return placed.select(*_NAMES, "place").mapInArrow(cut, f"{_PIECES}, place long")
+
+
+def _by_part(pieces: DataFrame) -> DataFrame:
+    """Per queue and part: the queue's weight, and its finished slices and unfinished tokens, before the part and in all."""
+    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("queue")
+    sizes = pieces.groupBy("queue", "part").agg(
+        F.sum("length").alias("tokens"),
+        F.coalesce(F.max("slice") + 1, F.lit(0)).alias("slices"),
+        F.sum(F.when(F.col("slice").isNull(), F.col("length")).otherwise(0)).alias("rest"),
+    )
+    return sizes.select(
+        "queue",
+        "part",
+        F.sum("tokens").over(whole).cast("double").alias("weight"),
+        F.coalesce(F.sum("slices").over(earlier), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("rest").over(earlier), F.lit(0)).alias("rest_before"),
+        F.sum("slices").over(whole).alias("all_slices"),
+        F.sum("rest").over(whole).alias("all_rest"),
+    )
+
+
+def _join_rest(rest: DataFrame, by_part: DataFrame) -> DataFrame:
+    """The unfinished slices of each queue put end to end and cut into new slices; ``full`` tells the finished ones."""
+    placed = rest.join(by_part.select("queue", "part", "rest_before"), ["queue", "part"])
+    cut = _cut(placed.withColumn("place", F.col("rest_before") + F.col("in_slice")), SLICE)
+    number = F.floor(F.col("place") / SLICE)
+    joined = cut.withColumns({"part": F.lit(_JOINED), "slice": number, "in_slice": F.col("place") % SLICE}).drop("place")
+    totals = by_part.select("queue", "all_rest").distinct()
+    return joined.join(totals, "queue").select(*_NAMES, ((F.col("slice") + 1) * SLICE <= F.col("all_rest")).alias("full"))
 
 
 def pack_documents(
@@ -119,26 +150,30 @@ def pack_documents(
     token count, which keeps the mix equal from the first window to the last.
     Sources without a weight keep their token count. Every id is in exactly
     one piece. A null or empty text is the end id alone, null sources form a
-    queue of their own, and rows with equal ids are packed each for itself.
+    queue of their own, and rows with equal ids are packed each for itself. A
+    very long text is cut like any other. No rows, no pieces. Columns other than
+    doc_id, text and source are ignored.
     """
     pieces = _pieces(docs, tokenizer, end_id, keep_ids)
-    by_part = pieces.groupBy("queue", "part").agg(F.sum("length").alias("tokens"), F.max("slice").alias("last"))
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.coalesce(F.col("last") + 1, F.lit(0))).over(earlier), F.lit(0))
-    weight = F.sum("tokens").over(Window.partitionBy("queue")).cast("double")
+    by_part = _by_part(pieces)
     for source, share in (shares or {}).items():
-        weight = F.when(F.col("queue") == f"s{source}", F.lit(float(share))).otherwise(weight)
-    by_part = stored(by_part.select("queue", "part", before.alias("before"), weight.alias("weight")))
-
-    # Each finished slice has exactly one piece at its start.
-    slices = pieces.where((F.col("in_slice") == 0) & F.col("slice").isNotNull()).select("queue", "part", "slice")
+        by_part = by_part.withColumn("weight", F.when(F.col("queue") == f"s{source}", F.lit(float(share))).otherwise(F.col("weight")))
+    by_part = stored(by_part)
+    joined = stored(_join_rest(pieces.where(F.col("slice").isNull()), by_part))
+    finished = pieces.where(F.col("slice").isNotNull()).unionByName(joined.where("full").drop("full"))
+
+    # Each finished slice has exactly one piece at its start. Joined slices follow all others of their queue.
+    slices = finished.where(F.col("in_slice") == 0).select("queue", "part", "slice")
+    after_all = by_part.select("queue", F.lit(_JOINED).alias("part"), F.col("all_slices").alias("before"), "weight").distinct()
+    before = by_part.select("queue", "part", "before", "weight").unionByName(after_all)
     due = (F.col("before") + F.col("slice") + 0.5) / F.col("weight")
-    slices = slices.join(by_part, ["queue", "part"]).select("queue", "part", "slice", due.alias("due"))
+    slices = slices.join(before, ["queue", "part"]).select("queue", "part", "slice", due.alias("due"))
     served = numbered(slices, [F.col("due"), F.col("queue")], "turn").select("queue", "part", "slice", "turn")
 
-    stream = pieces.join(served, ["queue", "part", "slice"]).withColumn("stream", F.col("turn") * SLICE + F.col("in_slice"))
-    rest = _pack_rest(pieces.where(F.col("slice").isNull()), served.count() * SLICE)
-    stream = stream.select(*_NAMES, "stream").unionByName(rest)
+    stream = finished.join(served, ["queue", "part", "slice"]).withColumn("place", F.col("turn") * SLICE + F.col("in_slice"))
+    ends = with_running_totals(joined.where("not full"), [F.col("queue"), F.col("in_slice")], {"before": F.col("length")})
+    ends = _cut(ends.withColumn("place", F.col("before") + served.count() * SLICE), SEQUENCE)
+    stream = stream.select(*_NAMES, "place").unionByName(ends)
     return stream.select(
         "doc_id",
         F.when(F.col("queue") != "null", F.substring("queue", 2, 1 << 30)).alias("source"),
@@ -147,8 +182,8 @@ def pack_documents(
         "ids_crc32",
         *(["ids"] if keep_ids else []),
         "doc_tokens",
-        F.floor(F.col("stream") / SEQUENCE).alias("sequence_id"),
-        (F.col("stream") % SEQUENCE).alias("offset"),
+        F.floor(F.col("place") / SEQUENCE).alias("sequence_id"),
+        (F.col("place") % SEQUENCE).alias("offset"),
     )
 
 

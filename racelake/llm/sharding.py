@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.operators.numbering import numbered
+from racelake.llm.numbering import numbered
 
 SHARDS = 16
 SEED = 42

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.llm.tokens import ID_BYTES, encoder, tokenizer_json
-from racelake.operators.numbering import with_running_totals
+from racelake.llm.numbering import with_running_totals
 
 TOKENIZER = "byte_bpe_50k.json"
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.operators.components import connected_components
-from racelake.operators.numbering import numbered
+from racelake.llm.numbering import numbered
 from racelake.sources.lake import stored
 
 SIMILARITY = 0.93

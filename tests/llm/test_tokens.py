@@ -98,6 +98,22 @@ def test_packing_places_every_id_once_and_keeps_the_mix(spark, docs):
             assert abs(seen[source] - sent * tokens / total) <= 3 * packing.SLICE
 
 
+def test_many_small_queues_keep_the_mix_to_the_last_window(spark):
+    # Made up for this test: each of 30 partitions holds less than a slice of every source.
+    rows = [(part * 100 + i, "lap time " * (20 + i), f"s{i}") for part in range(30) for i in range(6)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 30), "doc_id long, text string, source string")
+    pieces = packing.pack_documents(docs, tokenizer_json(None, packing.TOKENIZER), keep_ids=False).collect()
+    total, seen = sum(p.length for p in pieces), defaultdict(int)
+    shares = {source: sum(p.length for p in pieces if p.source == source) / total for source in {p.source for p in pieces}}
+    assert len(shares) == 6 and total > 3 * packing.SEQUENCE
+    for number in range(total // packing.SEQUENCE):
+        for p in pieces:
+            if p.sequence_id == number:
+                seen[p.source] += p.length
+        for source, share in shares.items():
+            assert abs(seen[source] - (number + 1) * packing.SEQUENCE * share) <= packing.SLICE
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     assert packing.pack_documents(none, tokenizer_json(None, packing.TOKENIZER)).count() == 0
