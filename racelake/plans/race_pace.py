@@ -1,6 +1,6 @@
 """How a race developed: gaps to the leader, pace between pit stops and against the field, slowed periods.
 
-Lap timing is shuffled once in each job, by race or by (race, driver); the
+Lap timing is shuffled once in each job, by race; the
 de-duplication, running sums and final grouping all use that partitioning.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from racelake.operators.partitions import spread
 from racelake.plans.model import Archive
 
 
@@ -34,24 +35,24 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     Stops count even on a lap without timing, so stops and laps are put
     together before stints are numbered.
     """
-    stopped = pit_stops.select("race_id").distinct()
-    laps = lap_times.join(stopped, "race_id", "left_semi").select(
+    laps = lap_times.where(F.col("race_id").isNotNull()).select(
         "race_id", "driver_id", "lap", "milliseconds", F.lit(1).alias("timed"), F.lit(0).alias("stop")
     )
     stops = pit_stops.select(
         "race_id", "driver_id", "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(0).alias("timed"), F.lit(1).alias("stop")
     )
     each = (
-        laps.unionByName(stops)
-        .repartition("race_id", "driver_id")
+        spread(laps.unionByName(stops), "race_id")
         .groupBy("race_id", "driver_id", "lap")
         .agg(F.max("milliseconds").alias("milliseconds"), F.max("timed").alias("timed"), F.max("stop").alias("stop"))
     )
     earlier = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
     numbered = each.withColumn("stint", (F.lit(1) + F.coalesce(F.sum("stop").over(earlier), F.lit(0))).cast("int"))
     clean = F.when((F.col("lap") != 1) & (F.col("stop") == 0), F.col("milliseconds"))
+    has_stops = F.max("stop").over(Window.partitionBy("race_id")) == 1
     return (
-        numbered.where(F.col("timed") == 1)
+        numbered.withColumn("has_stops", has_stops)
+        .where(F.col("has_stops") & (F.col("timed") == 1))
         .groupBy("race_id", "driver_id", "stint")
         .agg(
             F.min("lap").alias("first_lap"),

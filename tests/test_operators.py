@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from racelake.operators.components import connected_components
+from racelake.operators.partitions import spread
 
 
 def _components(pairs):
@@ -35,3 +38,10 @@ def test_components_of_chains_stars_and_random_links(spark):
 
 def test_components_without_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark):
+    for rows in (1_000, 8_000):
+        parts = spread(spark.range(rows).selectExpr("id % 500 AS race_id"), "race_id", rows=1_000).withColumn("part", F.spark_partition_id())
+        assert parts.groupBy("part").count().agg(F.max("count")).first()[0] <= 2_000
+        assert parts.distinct().count() == 500
