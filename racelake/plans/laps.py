@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from racelake.operators.partitions import spread
 from racelake.plans.careers import calendar
 from racelake.plans.model import Archive
 
@@ -75,12 +76,8 @@ def lap_time_consistency(lap_times: DataFrame) -> DataFrame:
 
 
 def lap_position_changes(lap_times: DataFrame) -> DataFrame:
-    laps = (
-        lap_times.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
-        .select("race_id", "driver_id", "lap", "position")
-        .repartition("race_id", "driver_id")
-        .distinct()
-    )
+    known = lap_times.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
+    laps = spread(known.select("race_id", "driver_id", "lap", "position"), "race_id", "driver_id").distinct()
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap", "position")
     prev_pos = F.lag("position").over(w)
     follows = F.lag("lap").over(w) == F.col("lap") - 1
