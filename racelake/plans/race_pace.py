@@ -68,7 +68,7 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 def _timed_laps(lap_times: DataFrame) -> DataFrame:
     """Every car's timed laps once, with all laps of a race in one partition."""
     timed = lap_times.where(F.col("milliseconds") > 0)
-    return timed.select("race_id", "driver_id", "lap", "milliseconds").repartition("race_id").distinct()
+    return spread(timed.select("race_id", "driver_id", "lap", "milliseconds"), "race_id").distinct()
 
 
 def race_pace(lap_times: DataFrame) -> DataFrame:
