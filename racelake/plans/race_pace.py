@@ -18,7 +18,7 @@ def race_gap_by_lap(lap_times: DataFrame) -> DataFrame:
 
     A car's elapsed time is unknown from its first missing or untimed lap on.
     """
-    laps = lap_times.select("race_id", "driver_id", "lap", "position", "milliseconds").repartition("race_id").distinct()
+    laps = spread(lap_times.select("race_id", "driver_id", "lap", "position", "milliseconds"), "race_id").distinct()
     so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rangeBetween(Window.unboundedPreceding, 0)
     counted = F.when(F.col("lap") >= 1, F.col("milliseconds"))
     complete = (F.col("lap") >= 1) & (F.count(counted).over(so_far) == F.col("lap"))
