@@ -22,6 +22,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from racelake.operators.partitions import spread
 from racelake.plans.model import Archive
 
 CLUSTERS = 4
@@ -32,15 +33,18 @@ FEATURES = ["trend", "spread", "slow_share", "late_vs_early", "stops"]
 
 def profile_features(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     key = ["race_id", "driver_id"]
-    laps = (
-        lap_times.where(F.col("milliseconds").isNotNull() & F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
-        .select(*key, "lap", "milliseconds")
-        .distinct()
-    )
-    stop_laps = pit_stops.where(F.col("driver_id").isNotNull()).select(*key, "lap").distinct()
-    stops = stop_laps.groupBy(*key).agg(F.count(F.lit(1)).alias("stops"))
-    clean = laps.join(stop_laps, [*key, "lap"], "left_anti")
+    known = F.col("race_id").isNotNull() & F.col("driver_id").isNotNull()
+    timed = lap_times.where(known & F.col("milliseconds").isNotNull()).select(*key, "lap", "milliseconds", F.lit(0).alias("__stop"))
+    stops = pit_stops.where(known).select(*key, "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("__stop"))
     per_car = Window.partitionBy(*key)
+    # Stops travel with the laps, so that one shuffle by car serves every step.
+    each = spread(timed.unionByName(stops), *key).distinct()
+    on_stop = F.col("lap").isNotNull() & (F.max("__stop").over(Window.partitionBy(*key, "lap")) == 1)
+    clean = (
+        each.withColumn("__on_stop", on_stop)
+        .withColumn("stops", F.sum("__stop").over(per_car).cast("double"))
+        .where((F.col("__stop") == 0) & ~F.col("__on_stop"))
+    )
     scaled = (
         clean.withColumn("__median", F.percentile_approx("milliseconds", 0.5, 1000).over(per_car))
         .withColumn("__rel", F.col("milliseconds") / F.col("__median"))
@@ -56,12 +60,9 @@ def profile_features(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
             F.avg(F.when(F.col("__frac") > 2 / 3, F.col("__rel")))
             / F.avg(F.when(F.col("__frac") <= 1 / 3, F.col("__rel")))
         ).alias("late_vs_early"),
+        F.first("stops").alias("stops"),
     )
-    return (
-        feats.join(stops, key, "left")
-        .withColumn("stops", F.coalesce(F.col("stops"), F.lit(0)).cast("double"))
-        .fillna(0.0, subset=["trend", "late_vs_early"])
-    )
+    return feats.fillna(0.0, subset=["trend", "late_vs_early"])
 
 
 def lap_profile_clusters(features: DataFrame) -> DataFrame:
