@@ -26,7 +26,7 @@ def timed_laps(lap_times: DataFrame) -> DataFrame:
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
     """One shuffle by race: the window and the de-duplication share it."""
-    laps = timed_laps(lap_times).select("race_id", "driver_id", "lap", "milliseconds").repartition("race_id")
+    laps = spread(timed_laps(lap_times).select("race_id", "driver_id", "lap", "milliseconds"), "race_id")
     best = F.min("milliseconds").over(Window.partitionBy("race_id"))
     return laps.withColumn("__best", best).where(F.col("milliseconds") == F.col("__best")).drop("__best").distinct()
 
@@ -57,13 +57,8 @@ def laps_led(lap_times: DataFrame) -> DataFrame:
 
 
 def lap_time_consistency(lap_times: DataFrame) -> DataFrame:
-    laps = (
-        timed_laps(lap_times)
-        .where(F.col("lap") > 1)
-        .select("race_id", "driver_id", "lap", "milliseconds")
-        .repartition("race_id", "driver_id")
-        .distinct()
-    )
+    timed = timed_laps(lap_times).where(F.col("lap") > 1).select("race_id", "driver_id", "lap", "milliseconds")
+    laps = spread(timed, "race_id", "driver_id").distinct()
     return (
         laps.groupBy("race_id", "driver_id")
         .agg(
