@@ -7,8 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from racelake.operators.partitions import run_together
 from racelake.plans.ingest import DEFAULT_SOURCE, PARTITION_KEYS, prepare
-from racelake.plans.pipeline import run_together
 from racelake.sources.deliveries import RAW_FORMATS, Deliveries
 from racelake.sources.lake import Lake
 from racelake.sources.processed import processed_columns
@@ -31,7 +31,8 @@ def load_raw_archive(deliveries: Deliveries, lake: Lake, database: str, data_sou
 
     def load(dataset: str) -> None:
         rows = prepare(dataset, deliveries.read(dataset), data_source, latest)
-        keys = PARTITION_KEYS.get(dataset, [])
+        # A folder per race would make results millions of tiny files, and no reader here asks for single races.
+        keys = [] if dataset == "results" else PARTITION_KEYS.get(dataset, [])
         writer = (rows.hint("rebalance", *keys) if keys else rows).write.mode("overwrite").partitionBy(*keys)
         writer.options(path=lake.processed(dataset), partitionOverwriteMode="static").saveAsTable(f"`{database}`.{dataset}")
 
