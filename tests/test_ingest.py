@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from racelake.plans import ingest, pipeline
+from racelake.sources import schemas
+from racelake.sources.deliveries import Deliveries
 from racelake.sources.lake import Lake
 from tests.compare import assert_same, spark_rows
 
@@ -76,3 +78,17 @@ def test_loads_into_one_lake_replace_its_tables(spark, sf001):
     assert_same(spark.table("lasting_tables.circuits"), spark_rows(circuits))
     assert races.count() == spark.read.parquet(f"{sf001}/races.parquet").count()
     spark.sql("DROP DATABASE lasting_tables CASCADE")
+
+
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_many_races_are_written_by_several_tasks(spark, mode):
+    root = f"{Lake.scratch(spark, 'many-races').root}/tables"
+    rows = spark.range(9_000).selectExpr("id AS resultId", "id % 90 AS raceId", "if(id < 8990, '2021-03-21', '2021-03-28') AS file_date")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RESULTS.fields if f.name not in rows.columns]
+    rows.select("*", *missing).select(*schemas.RESULTS.names).write.parquet(f"{root}/results.parquet")
+    lake = Lake.scratch(spark, "several-tasks")
+    assert ingest.load_results(Deliveries(spark, root), lake, mode) == ["2021-03-21", "2021-03-28"]
+    stored = ingest.read_processed(spark, lake, "results")
+    assert stored.count() == (9_000 if mode == "append" else 8_010)
+    tasks = spark.read.parquet(lake.processed("results")).select(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("task"))
+    assert tasks.distinct().count() > 1
