@@ -80,15 +80,35 @@ def test_loads_into_one_lake_replace_its_tables(spark, sf001):
     spark.sql("DROP DATABASE lasting_tables CASCADE")
 
 
+def _delivered(spark, rows):
+    """A folder of deliveries with these results rows; columns that they lack are null."""
+    root = f"{Lake.scratch(spark, 'delivered').root}/tables"
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RESULTS.fields if f.name not in rows.columns]
+    rows.select("*", *missing).select(*schemas.RESULTS.names).write.parquet(f"{root}/results.parquet")
+    return root
+
+
 @pytest.mark.parametrize("mode", ["append", "replace"])
 def test_many_races_are_written_by_several_tasks(spark, mode):
-    root = f"{Lake.scratch(spark, 'many-races').root}/tables"
     rows = spark.range(9_000).selectExpr("id AS resultId", "id % 90 AS raceId", "if(id < 8990, '2021-03-21', '2021-03-28') AS file_date")
-    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RESULTS.fields if f.name not in rows.columns]
-    rows.select("*", *missing).select(*schemas.RESULTS.names).write.parquet(f"{root}/results.parquet")
+    root = _delivered(spark, rows)
     lake = Lake.scratch(spark, "several-tasks")
     assert ingest.load_results(Deliveries(spark, root), lake, mode) == ["2021-03-21", "2021-03-28"]
     stored = ingest.read_processed(spark, lake, "results")
     assert stored.count() == (9_000 if mode == "append" else 8_010)
     tasks = spark.read.parquet(lake.processed("results")).select(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("task"))
     assert tasks.distinct().count() > 1
+
+
+def test_pending_deliveries_replace_their_races_in_one_write(spark):
+    first, second, third = "2021-03-21", "2021-03-28", "2021-04-04"
+    sent = [(1, 1, first), (2, 2, first), (3, 3, first), (4, None, first), (5, 1, second), (6, 2, third), (6, 2, third), (7, None, third)]
+    deliveries = Deliveries(spark, _delivered(spark, spark.createDataFrame(sent, "resultId bigint, raceId bigint, file_date string")))
+    lake = Lake.scratch(spark, "one-write")
+    assert ingest.load_results(deliveries, lake, "replace", dates=[second]) == [second]
+    assert ingest.load_results(deliveries, lake, "replace") == [first, third]
+    stored = ingest.read_processed(spark, lake, "results")
+    # The late first delivery leaves the correction of race 1 in place.
+    assert sorted(row.result_id for row in stored.collect()) == [3, 5, 6, 6, 7]
+    _one_load_time(stored.where(F.col("file_date") != second))
+    assert ingest.load_results(deliveries, lake, "replace") == []
